@@ -33,10 +33,18 @@ def _extract_num(text: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract(text, pattern, group).try_cast("double")
 
 
-def used_days(cell: Column) -> Column:
-    """Days in use from phrases like 3天, 2周, 1个月, 半年, 很久."""
+def stage(cell: Column) -> tuple[Column, Column]:
+    """(cleaned text, whole-cell number) of a raw cell.
+
+    Parsers below take these two as column references so that a projection
+    computes them once per row instead of once per rule branch.
+    """
     t = text_or_empty(cell)
-    n = parse_number(t)
+    return t, parse_number(t)
+
+
+def used_days(t: Column, n: Column) -> Column:
+    """Days in use from phrases like 3天, 2周, 1个月, 半年, 很久."""
     d = r"([0-9]+)" + S
     return (
         F.when(t == "", F.lit(0))
@@ -55,10 +63,8 @@ def _clamp_pct(v: Column) -> Column:
     return F.least(F.greatest(v, F.lit(0.0)), F.lit(100.0))
 
 
-def remaining_pct(cell: Column) -> Column:
+def remaining_pct(t: Column, n: Column) -> Column:
     """Remaining stock in percent, 0..100, from ratios, fractions and phrases."""
-    t = text_or_empty(cell)
-    n = parse_number(t)
     frac = r"([0-9]+)" + S + "/" + S + r"([0-9]+)"
     value = (
         F.when(t == "", F.lit(50.0))
@@ -88,10 +94,8 @@ def _per_period(t: Column, period: str) -> tuple[Column, Column]:
     return t.rlike(pattern), (first + second) / 2.0
 
 
-def weekly_use(cell: Column) -> Column:
+def weekly_use(t: Column, n: Column) -> Column:
     """Uses per week from phrases like 每天1-2次, 每周3次, 隔天, 偶尔."""
-    t = text_or_empty(cell)
-    n = parse_number(t)
     whole_times = "^" + NUM + S + "次$"
     week_hit, week_m = _per_period(t, "每周")
     day_hit, day_m = _per_period(t, "每天")
@@ -119,10 +123,8 @@ def weekly_use(cell: Column) -> Column:
     )
 
 
-def user_count(cell: Column) -> Column:
+def user_count(t: Column, n: Column) -> Column:
     """Number of users, at least 1, from 3, 2人, 寝室合用."""
-    t = text_or_empty(cell)
-    n = parse_number(t)
     people = r"([0-9]+)" + S + "人"
     return (
         F.when(n.isNotNull(), F.greatest(F.lit(1), F.coalesce(truncate_to_int(n), F.lit(1))))
@@ -133,11 +135,9 @@ def user_count(cell: Column) -> Column:
     )
 
 
-def is_shared(cell: Column) -> Column:
+def is_shared(t: Column, n: Column) -> Column:
     """Shared-item flag from the users cell; 不共用 still reads as shared."""
-    t = text_or_empty(cell)
     low = F.lower(t)
-    n = parse_number(t)
     return (
         F.when(n.isNotNull(), F.when(n > 0, F.lit(1)).otherwise(F.lit(0)))
         .when(low.isin(L.SHARED_TRUE_WORDS), F.lit(1))
@@ -151,13 +151,11 @@ SHELF_HINTS = ["需核对", "以包装", "注意", "有效期", "包装日期",
 DATE_PATTERN = r"([0-9]{4})[-/年]([0-9]{1,2})[-/月]([0-9]{1,2})"
 
 
-def shelf_life(cell: Column, as_of: Column) -> tuple[Column, Column]:
+def shelf_life(t: Column, n: Column, as_of: Column) -> tuple[Column, Column]:
     """(has_shelf_life, days_to_expire) from a date, a day count or a phrase.
 
     ``as_of`` is the date that day counts are measured from.
     """
-    t = text_or_empty(cell)
-    n = parse_number(t)
     no_shelf = (t == "") | t.isin("无", "无明显保质期压力", "0", "0.0")
     date_text = F.concat_ws(
         "-",
@@ -165,7 +163,7 @@ def shelf_life(cell: Column, as_of: Column) -> tuple[Column, Column]:
         F.regexp_extract(t, DATE_PATTERN, 2),
         F.regexp_extract(t, DATE_PATTERN, 3),
     )
-    expiry = F.try_to_date(date_text, F.lit("y-M-d"))
+    expiry = F.try_to_date(date_text, "y-M-d")
     months_left = "还有" + S + "([0-9]+)" + S + "个?月"
     days = (
         F.when(no_shelf, F.lit(999))
@@ -180,9 +178,13 @@ def shelf_life(cell: Column, as_of: Column) -> tuple[Column, Column]:
     return has, days
 
 
-def damage_flag(*cells: Column) -> Column:
-    """1 when the joined text names damage that none of its own negations cancel."""
-    joined = strip_all_ws(F.concat_ws(" ", *[text_or_empty(c) for c in cells]))
+def damage_text(*cells: Column) -> Column:
+    """The cells joined and stripped of all white space, as damage rules read them."""
+    return strip_all_ws(F.concat_ws(" ", *[text_or_empty(c) for c in cells]))
+
+
+def damage_flag(joined: Column) -> Column:
+    """1 when ``damage_text`` names damage that none of its own negations cancel."""
     cond = F.lit(False)
     for keyword, negations in L.DAMAGE_NEGATIONS:
         cond = cond | (joined.contains(keyword) & ~contains_any(joined, negations))

@@ -91,18 +91,22 @@ def to_double(c: Column | str, default: float) -> Column:
     return F.coalesce(parse_number(c), F.lit(float(default)))
 
 
-def to_flag(c: Column | str, default: int = 0) -> Column:
-    """Coerce a dirty cell to 0 or 1 from words like yes/no/是/否 or numbers."""
+def flag_from(c: Column | str, number: Column, default: int = 0) -> Column:
+    """0 or 1 from words like yes/no/是/否, or from ``number`` (the cell parsed)."""
     t = F.lower(trim_ws(c))
-    n = parse_number(c)
     return (
         F.when(t.isin(L.TRUE_WORDS), F.lit(1))
         .when(t.isin(L.FALSE_WORDS), F.lit(0))
-        .when(n.isNotNull(), F.when(n != 0, F.lit(1)).otherwise(F.lit(0)))
+        .when(number.isNotNull(), F.when(number != 0, F.lit(1)).otherwise(F.lit(0)))
         .otherwise(F.lit(default))
     )
 
 
+def to_flag(c: Column | str, default: int = 0) -> Column:
+    """Coerce a dirty cell to 0 or 1 from words like yes/no/是/否 or numbers."""
+    return flag_from(c, parse_number(c), default)
+
+
 def contains_any(text: Column, words: list[str]) -> Column:
     """True when ``text`` contains any of ``words`` as a substring."""
     cond = F.lit(False)

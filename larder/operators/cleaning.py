@@ -13,13 +13,13 @@ from larder.functions import lexicon as L
 from larder.functions.categories import category_or_null
 from larder.functions.text import (
     WS_CLASS,
+    flag_from,
     is_blank,
     null_if_token,
+    parse_number,
     regex_escape,
-    to_double,
-    to_flag,
-    to_int,
     trim_ws,
+    truncate_to_int,
 )
 
 UPLOAD_KEY = ["upload_id", "row_no"]
@@ -33,23 +33,37 @@ def normalize_nulls(df: DataFrame, columns: list[str], tokens: list[str] = L.UPL
     return df.withColumns({c: null_if_token(F.col(c), tokens) for c in columns})
 
 
-def feature_columns(defaults: dict | None = None) -> dict[str, Column]:
-    """Typed expressions for the eight feature columns of a dirty table."""
+def staged_numbers(columns: list[str] = L.FEATURES) -> dict[str, Column]:
+    """``_num_<c>``: each dirty cell read once as a finite number (or NULL)."""
+    return {f"_num_{c}": parse_number(F.col(c)) for c in columns}
+
+
+def feature_columns(defaults: dict | None = None, staged: bool = False) -> dict[str, Column]:
+    """Typed expressions for the eight feature columns of a dirty table.
+
+    With ``staged=True`` the expressions read the ``_num_<c>`` columns of
+    ``staged_numbers`` instead of parsing each cell again.
+    """
     d = dict(L.FEATURE_DEFAULTS, **(defaults or {}))
     out: dict[str, Column] = {}
     for name in L.FEATURES:
+        num = F.col(f"_num_{name}") if staged else parse_number(F.col(name))
         if name in L.FLAG_FEATURES:
-            out[name] = to_flag(F.col(name), d[name])
+            out[name] = flag_from(F.col(name), num, d[name])
         elif name in L.DOUBLE_FEATURES:
-            out[name] = to_double(F.col(name), d[name])
+            out[name] = F.coalesce(num, F.lit(float(d[name])))
         else:
-            out[name] = to_int(F.col(name), d[name])
+            out[name] = F.coalesce(truncate_to_int(num), F.lit(d[name]))
     return out
 
 
 def coerce_columns(df: DataFrame, defaults: dict | None = None) -> DataFrame:
-    """Cast the eight dirty feature columns to int, double and 0/1 flags."""
-    return df.withColumns(feature_columns(defaults))
+    """Cast the eight dirty feature columns to int, double and 0/1 flags.
+
+    Two projections: numbers are parsed once per cell, then typed.
+    """
+    staged = staged_numbers()
+    return df.withColumns(staged).withColumns(feature_columns(defaults, staged=True)).drop(*staged)
 
 
 def dedup_keyed_copies(df: DataFrame, key: list[str]) -> DataFrame:
@@ -68,11 +82,12 @@ def prepare_scoring_input(rows: DataFrame) -> DataFrame:
     days_to_expire at 999 without a shelf life, blanks null-like
     descriptions and nulls a category override that is not a category.
     """
-    typed = rows.filter(~is_blank(F.col("item_name"))).select(
+    staged = staged_numbers()
+    typed = rows.filter(~is_blank(F.col("item_name"))).withColumns(staged).select(
         *UPLOAD_KEY,
         trim_ws("item_name").alias("item_name"),
         F.coalesce(null_if_token(F.col("description")), F.lit("")).alias("description"),
-        *[e.alias(n) for n, e in feature_columns().items()],
+        *[e.alias(n) for n, e in feature_columns(staged=True).items()],
         category_or_null(F.col("category_override")).alias("category_override"),
     )
     return typed.withColumn(

@@ -1,9 +1,11 @@
-"""Exact global positions without a single-partition window.
+"""Exact positions without a single-partition window.
 
 ``row_number().over(Window.orderBy(...))`` with no partition key moves every
-row into one task. ``global_positions`` instead range-partitions the rows,
-numbers them inside each partition and adds each partition's offset, taken
-from a per-partition count (one small row per partition).
+row into one task, and a window partitioned by a low-cardinality label (4
+risk states, 7 categories) moves each label into one task. ``positions``
+instead range-partitions the rows on ``(group, order)``, numbers them inside
+each partition and adds each partition's offset within its group, taken from
+a per-partition count table of at most partitions x groups rows.
 """
 
 from __future__ import annotations
@@ -14,29 +16,35 @@ from pyspark.sql import functions as F
 from larder.sources.tables import ensure_checkpoint_dir
 
 
-def global_positions(df: DataFrame, order: list[Column], name: str = "position",
-                     partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position in ``order``; ``order`` must be a total order.
+def positions(df: DataFrame, order: list[Column], group: list[str] | None = None, name: str = "position",
+              partitions: int | None = None) -> DataFrame:
+    """Add a 1-based position in ``order`` within each ``group`` (or overall).
 
-    The range-partitioned, locally sorted rows are checkpointed to the shared
-    folder so that the partition counts and the numbering see the same rows
-    in the same partitions, and a lost executor recomputes nothing upstream.
+    ``order`` must be a total order within a group. The range-partitioned,
+    locally sorted rows are checkpointed to the shared folder so that the
+    partition counts and the numbering see the same rows in the same
+    partitions, and a lost executor recomputes nothing upstream.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    group = group or []
+    keys = [F.col(g) for g in group] + order
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a running sum over a table of at most n rows.
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_offset")
-    local = Window.partitionBy("_pid").orderBy(*order)
+    counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    local = Window.partitionBy(*group, "_pid").orderBy(*order)
+    # The offsets table has at most one row per (group, partition).
     return (
         ranged.withColumn("_local", F.row_number().over(local))
-        .join(F.broadcast(offsets), "_pid")
+        .join(F.broadcast(offsets), [*group, "_pid"])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_pid", "_local", "_offset")
     )
+
+
+def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based position in ``order`` over the whole table."""
+    return positions(df, order, None, name)

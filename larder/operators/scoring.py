@@ -103,7 +103,8 @@ def hybrid_category(joined: DataFrame) -> DataFrame:
     probability under 0.30, or under 0.40 when the fallback is specific)
     gives way to the keyword fallback.
     """
-    text = item_text(F.col("item_name"), F.col("description"))
+    staged = joined.withColumn("_text", item_text(F.col("item_name"), F.col("description")))
+    text = F.col("_text")
     c = F.round(D.top_probability(F.col("category_probs")), 4)
     k = keyword_category(text)
     b = fallback_category(text)
@@ -113,9 +114,9 @@ def hybrid_category(joined: DataFrame) -> DataFrame:
         .when(weak | F.col("model_category").isNull(), F.struct(b.alias("c"), F.lit("fallback").alias("s")))
         .otherwise(F.struct(F.col("model_category").alias("c"), F.lit("model").alias("s")))
     )
-    return joined.withColumn("_pick", pick).withColumns(
+    return staged.withColumn("_pick", pick).withColumns(
         {"category": F.col("_pick.c"), "category_source": F.col("_pick.s")}
-    ).drop("_pick")
+    ).drop("_pick", "_text")
 
 
 def hybrid_risk(joined: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import lexicon as L
+from larder.functions.text import is_blank, trim_ws
 from larder.operators import cleaning, scoring
 from larder.operators.cleaning import UPLOAD_KEY
 from larder.sources.tables import bounded_broadcast, load, output_dir
@@ -41,13 +42,16 @@ def rule_scored(spark: SparkSession, tables_dir: str, with_dorm: bool = False) -
 
 def normalize_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trimmed names, descriptions and overrides with null-like tokens as NULL."""
-    rows = load(spark, tables_dir, "upload_rows").select(*UPLOAD_KEY, "item_name", "description", "category_override")
+    rows = cleaning.dedup_keyed_copies(
+        load(spark, tables_dir, "upload_rows").select(*UPLOAD_KEY, "item_name", "description", "category_override"),
+        UPLOAD_KEY)
     return cleaning.normalize_nulls(rows, ["item_name", "description", "category_override"])
 
 
 def coerce_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight feature columns cast to int, double and 0/1 with defaults."""
-    rows = load(spark, tables_dir, "upload_rows").select(*UPLOAD_KEY, *L.FEATURES)
+    rows = cleaning.dedup_keyed_copies(load(spark, tables_dir, "upload_rows").select(*UPLOAD_KEY, *L.FEATURES),
+                                       UPLOAD_KEY)
     return cleaning.coerce_columns(rows)
 
 
@@ -209,10 +213,9 @@ def ingest_inventory_uploads(spark: SparkSession, tables_dir: str, cap: int = 50
     rows = upload_rows(spark, tables_dir).filter(F.col("row_no") <= cap)
     files = cleaning.dedup_keyed_copies(load(spark, tables_dir, "upload_files").select("upload_id", "dorm_code"),
                                         ["upload_id"])
-    typed = rows.filter(~cleaning.is_blank(F.col("item_name"))).select(
-        *UPLOAD_KEY,
-        cleaning.trim_ws("item_name").alias("item_name"),
-        *[e.alias(n) for n, e in cleaning.feature_columns().items()],
+    typed = cleaning.coerce_columns(
+        rows.filter(~is_blank(F.col("item_name"))).select(
+            *UPLOAD_KEY, trim_ws("item_name").alias("item_name"), *L.FEATURES)
     )
     valid = (
         (F.col("used_days") >= 0) & F.col("remaining_pct").between(0, 100)
