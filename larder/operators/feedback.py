@@ -114,11 +114,11 @@ def feedback_rows(scored: DataFrame, reviews: DataFrame, now: Column | None = No
     timestamp. Corrections default to the predictions; a verdict is 认可 only
     when the answer is 准了, else 不认可; a missing timestamp becomes ``now``.
     """
-    now = now if now is not None else F.current_timestamp()
+    now = now if now is not None else F.localtimestamp()
     joined = scored.join(reviews, "item_id")
     verdict = F.when(trim_ws("answer") == L.ACCEPT_ANSWER, F.lit(L.ACCEPTED)).otherwise(F.lit(L.REJECTED))
     cols = {
-        "timestamp": F.coalesce(F.col("review_timestamp").cast("timestamp"), now),
+        "timestamp": F.coalesce(F.col("review_timestamp").cast("timestamp_ntz"), now.cast("timestamp_ntz")),
         "item_name": F.col("item_name"),
         "description": F.col("description"),
         **{f: F.col(f).cast("string") for f in L.FEATURES},
@@ -130,3 +130,8 @@ def feedback_rows(scored: DataFrame, reviews: DataFrame, now: Column | None = No
         "risk_accepted": verdict,
     }
     return joined.select(*[cols[c].alias(c) for c in L.FEEDBACK_COLUMNS])
+
+
+def append_log(rows: DataFrame, log_dir: str) -> None:
+    """Append review rows to the log folder; a failed write raises, nothing is dropped."""
+    rows.write.mode("append").parquet(log_dir)
