@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import lexicon as L
 from larder.functions.text import is_blank, trim_ws
+from larder.plans import sql_parts as P
 from larder.operators import cleaning, scoring
 from larder.operators.cleaning import UPLOAD_KEY
 from larder.sources.tables import bounded_broadcast, load, output_dir
@@ -229,3 +230,152 @@ def ingest_inventory_uploads(spark: SparkSession, tables_dir: str, cap: int = 50
     written = spark.read.parquet(f"{out}/inventory")
     written.filter(~F.col("valid")).write.parquet(f"{out}/quarantine")
     return written
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the jobs above return; the tests compare each job with it.
+
+_TYPED = "WITH " + P.SCORING_INPUT.strip()
+
+PREPARE_SCORING_INPUT_SQL = _TYPED + """
+SELECT upload_id, row_no, item_name, description, used_days, remaining_pct, weekly_use_count, user_count,
+       is_shared, has_shelf_life, days_to_expire, is_damaged, category_override FROM typed"""
+
+COERCE_COLUMNS_SQL = f"""
+SELECT DISTINCT upload_id, row_no,
+  {P.typed_features()}
+FROM upload_rows"""
+
+NORMALIZE_NULLS_SQL = f"""
+SELECT DISTINCT upload_id, row_no, {P.null_token('item_name')} AS item_name,
+  {P.null_token('description')} AS description, {P.null_token('category_override')} AS category_override
+FROM upload_rows"""
+
+RULE_RISK_SQL = _TYPED + f"""
+SELECT upload_id, row_no, {P.rule_risk()} AS rule_risk FROM typed"""
+
+ESTIMATE_DAYS_LEFT_SQL = _TYPED + f"""
+SELECT upload_id, row_no, {P.days_left()} AS estimated_remaining_days FROM typed"""
+
+CAP_ROWS_SQL = """
+SELECT upload_id, row_no, item_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY row_no) AS rn
+  FROM (SELECT DISTINCT upload_id, row_no, item_name FROM upload_rows))
+WHERE rn <= 500"""
+
+VALIDATE_INVENTORY_SQL = _TYPED + """
+SELECT upload_id, row_no, v AS violations, len(v) = 0 AS valid FROM (
+  SELECT upload_id, row_no, list_filter([
+    CASE WHEN NOT used_days >= 0 THEN 'used_days' END,
+    CASE WHEN NOT remaining_pct BETWEEN 0 AND 100 THEN 'remaining_pct' END,
+    CASE WHEN NOT weekly_use_count >= 0 THEN 'weekly_use_count' END,
+    CASE WHEN NOT user_count >= 1 THEN 'user_count' END,
+    CASE WHEN is_shared NOT IN (0, 1) THEN 'is_shared' END,
+    CASE WHEN has_shelf_life NOT IN (0, 1) THEN 'has_shelf_life' END,
+    CASE WHEN is_damaged NOT IN (0, 1) THEN 'is_damaged' END], lambda x: x IS NOT NULL) AS v
+  FROM typed)"""
+
+SCORE_UPLOADS_RULE_ONLY_SQL = _TYPED + f""",
+cat AS (SELECT *, {P.fallback_category(P.item_text('item_name', 'description'))} AS predicted_category,
+               {P.rule_risk()} AS predicted_risk, {P.days_left()} AS estimated_remaining_days FROM typed),
+scored AS (SELECT *, coalesce(category_override, predicted_category) AS risk_category FROM cat)
+SELECT upload_id, row_no, predicted_category, risk_category, predicted_risk,
+  '{L.SOURCE_DEGRADED}' AS risk_decision_source, estimated_remaining_days,
+  CASE WHEN predicted_risk = '{L.RESTOCK}' THEN '建议尽快补充该物品，预计剩余可用约 ' || estimated_remaining_days || ' 天。'
+       WHEN predicted_risk = '{L.WATCH}' THEN '建议近期关注库存或状态，预计剩余可用约 ' || estimated_remaining_days || ' 天。'
+       WHEN predicted_risk = '{L.DANGER}' AND risk_category = '{L.ELEC}' THEN '{L.ADVICE_DANGER_ELEC}'
+       WHEN predicted_risk = '{L.DANGER}' THEN '{L.ADVICE_DANGER}'
+       ELSE '当前状态正常，预计剩余可用约 ' || estimated_remaining_days || ' 天，可暂不补货。' END AS advice,
+  0.0 AS category_confidence, 0.0 AS risk_confidence, true AS needs_category_review, true AS needs_risk_review
+FROM scored"""
+
+_JOINED = _TYPED + f""",
+scores AS (SELECT DISTINCT upload_id, row_no, model_version, model_category, category_probs, forest_risk, risk_probs
+           FROM model_scores),
+joined AS (SELECT t.*, s.model_version, s.model_category, s.category_probs, s.forest_risk, s.risk_probs
+           FROM typed t JOIN scores s USING (upload_id, row_no)),
+hybrid AS (
+  SELECT *,
+    CASE WHEN has_shelf_life = 1 AND days_to_expire <= 30 THEN '{L.DANGER}'
+         WHEN {P.rule_risk()} = '{L.RESTOCK}' THEN '{L.RESTOCK}'
+         WHEN forest_risk = '{L.DANGER}' AND has_shelf_life = 1 AND days_to_expire <= 90 THEN '{L.DANGER}'
+         WHEN forest_risk = '{L.DANGER}' THEN '{L.WATCH}'
+         ELSE coalesce(forest_risk, '{L.OK}') END AS risk,
+    CASE WHEN has_shelf_life = 1 AND days_to_expire <= 30 THEN '{L.SOURCE_HARD}'
+         WHEN {P.rule_risk()} = '{L.RESTOCK}' THEN '{L.SOURCE_STOCK}'
+         WHEN forest_risk = '{L.DANGER}' AND has_shelf_life = 1 AND days_to_expire <= 90 THEN '{L.SOURCE_MODEL}'
+         WHEN forest_risk = '{L.DANGER}' AND is_damaged = 1 THEN '{L.SOURCE_DAMAGE_CAL}'
+         WHEN forest_risk = '{L.DANGER}' THEN '{L.SOURCE_SAFETY_CAL}'
+         ELSE '{L.SOURCE_MODEL}' END AS decision_source
+  FROM joined)"""
+
+HYBRID_RISK_SQL = _JOINED + """
+SELECT upload_id, row_no, risk, decision_source FROM hybrid"""
+
+MODEL_VS_RULE_RISK_AGREEMENT_SQL = _JOINED + f"""
+SELECT model_version, count(*) AS rows,
+  count(*) FILTER (WHERE forest_risk = {P.rule_risk()}) AS rule_agree,
+  count(*) FILTER (WHERE decision_source <> '{L.SOURCE_MODEL}') AS hybrid_overrides
+FROM hybrid WHERE forest_risk IS NOT NULL GROUP BY model_version"""
+
+_TEXT = P.item_text("item_name", "description")
+
+HYBRID_CATEGORY_SQL = _JOINED + f""",
+c AS (SELECT *, round(coalesce(list_max(category_probs), 0.0), 4) AS top,
+             {P.keyword_category(_TEXT)} AS k, {P.fallback_category(_TEXT)} AS b FROM joined)
+SELECT upload_id, row_no,
+  CASE WHEN k IS NOT NULL THEN k
+       WHEN top < 0.30 OR (top < 0.40 AND b <> '{L.OTHER}') OR model_category IS NULL THEN b
+       ELSE model_category END AS category,
+  CASE WHEN k IS NOT NULL THEN 'keyword'
+       WHEN top < 0.30 OR (top < 0.40 AND b <> '{L.OTHER}') OR model_category IS NULL THEN 'fallback'
+       ELSE 'model' END AS category_source
+FROM c"""
+
+RANK_PROBABILITIES_SQL = f"""
+WITH s AS (SELECT DISTINCT upload_id, row_no, category_probs FROM model_scores WHERE len(category_probs) > 0),
+e AS (SELECT upload_id, row_no, unnest(category_probs) AS probability,
+             unnest(range(1, len(category_probs) + 1)) AS pos FROM s)
+SELECT upload_id, row_no, ([{P.in_list(L.CATEGORIES)}])[pos] AS label, probability,
+  CAST(row_number() OVER (PARTITION BY upload_id, row_no ORDER BY probability DESC, pos) AS INTEGER) AS rank
+FROM e"""
+
+SUMMARIZE_INVENTORY_SQL = _TYPED + f"""
+SELECT u.upload_id,
+  count(*) FILTER (WHERE {P.null_token('u.item_name')} IS NOT NULL) AS scored,
+  count(*) FILTER (WHERE {P.rule_risk('t.remaining_pct', 't.weekly_use_count', 't.days_to_expire',
+                                      't.has_shelf_life', 't.is_damaged')} IN ('{L.DANGER}', '{L.RESTOCK}')
+                   AND t.upload_id IS NOT NULL) AS priority,
+  count(*) FILTER (WHERE {P.rule_risk('t.remaining_pct', 't.weekly_use_count', 't.days_to_expire',
+                                      't.has_shelf_life', 't.is_damaged')} = '{L.WATCH}'
+                   AND t.upload_id IS NOT NULL) AS watch,
+  0 AS exceptions,
+  count(*) FILTER (WHERE {P.null_token('u.item_name')} IS NULL) AS skipped
+FROM upload_rows_unique u LEFT JOIN typed t USING (upload_id, row_no)
+GROUP BY u.upload_id"""
+
+_RULE_SCORED = _TYPED + f""",
+files AS (SELECT DISTINCT upload_id, dorm_code FROM upload_files),
+r AS (SELECT t.*, f.dorm_code, {P.rule_risk()} AS rule_risk, {P.days_left()} AS estimated_remaining_days,
+             {P.fallback_category(_TEXT)} AS rule_category
+      FROM typed t LEFT JOIN files f USING (upload_id))"""
+
+RESTOCK_LIST_SQL = _RULE_SCORED + f"""
+SELECT row_number() OVER (ORDER BY CASE rule_risk WHEN '{L.DANGER}' THEN 0 ELSE 1 END,
+                                   estimated_remaining_days, upload_id, row_no) AS position,
+  upload_id, row_no, dorm_code, item_name, rule_risk, estimated_remaining_days
+FROM r WHERE rule_risk IN ('{L.DANGER}', '{L.RESTOCK}')"""
+
+DORM_PRIORITY_TOP_SQL = _RULE_SCORED + f"""
+SELECT CAST(row_number() OVER (ORDER BY priority_items DESC, dorm_code NULLS LAST) AS INTEGER) AS rank,
+  dorm_code, items, priority_items FROM (
+  SELECT dorm_code, count(*) AS items,
+    count(*) FILTER (WHERE rule_risk IN ('{L.DANGER}', '{L.RESTOCK}')) AS priority_items
+  FROM r GROUP BY dorm_code)
+ORDER BY priority_items DESC, dorm_code NULLS LAST LIMIT 10"""
+
+INVENTORY_ROLLUP_SQL = _RULE_SCORED + """
+SELECT CASE grouping(dorm_code, rule_category, rule_risk) WHEN 0 THEN 'dcr' WHEN 3 THEN 'd' WHEN 5 THEN 'c'
+            ELSE 'all' END AS level,
+  dorm_code, rule_category AS category, rule_risk AS risk, count(*) AS items
+FROM r GROUP BY GROUPING SETS ((dorm_code, rule_category, rule_risk), (dorm_code), (rule_category), ())"""
