@@ -134,3 +134,123 @@ typed AS (
   CASE WHEN has_shelf_life = 0 THEN 999 ELSE days_to_expire_raw END AS days_to_expire
   FROM scoring_input
 )"""
+
+
+# RE2 pieces for the phrase parsers.
+S = "[" + "".join(f"\\x{{{ord(c):04x}}}" for c in L.WHITESPACE) + "]*"
+NUM = r"([0-9]+(?:\.[0-9]+)?)"
+
+
+def text_or_empty(col: str) -> str:
+    return f"coalesce({null_token(col, L.CORE_NULL_TOKENS)}, '')"
+
+
+def _x(t: str, pattern: str, group: int = 1) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({t}, {quote(pattern)}, {group}), '') AS DOUBLE)"
+
+
+def _m(t: str, pattern: str) -> str:
+    return f"regexp_matches({t}, {quote(pattern)})"
+
+
+def _int(expr: str, default: int) -> str:
+    return f"coalesce(TRY_CAST(trunc({expr}) AS INTEGER), {default})"
+
+
+def used_days(t: str) -> str:
+    n = number(t)
+    d = "([0-9]+)" + S
+    return (f"CASE WHEN {t} = '' THEN 0 WHEN {n} IS NOT NULL THEN {_int(n, 0)} "
+            f"WHEN {_m(t, d + '天')} THEN {_int(_x(t, d + '天'), 0)} "
+            f"WHEN {_m(t, d + '周')} THEN {_int(_x(t, d + '周') + ' * 7', 0)} "
+            f"WHEN {_m(t, d + '个?月')} THEN {_int(_x(t, d + '个?月') + ' * 30', 0)} "
+            f"WHEN {contains_any(t, ['较久', '很久'])} THEN 120 WHEN contains({t}, '半年') THEN 180 "
+            f"WHEN contains({t}, '一年') THEN 365 ELSE 0 END")
+
+
+def remaining_pct(t: str) -> str:
+    n = number(t)
+    frac = "([0-9]+)" + S + "/" + S + "([0-9]+)"
+    v = (f"CASE WHEN {t} = '' THEN 50.0 WHEN {n} IS NOT NULL THEN CASE WHEN {n} > 0 AND {n} <= 1 THEN {n} * 100 "
+         f"ELSE {n} END "
+         f"WHEN {_m(t, NUM + S + '%')} THEN {_x(t, NUM + S + '%')} "
+         f"WHEN {_m(t, frac)} THEN {_x(t, frac, 1)} / greatest({_x(t, frac, 2)}, 1.0) * 100.0 "
+         f"WHEN contains({t}, '半') THEN 50.0 WHEN contains({t}, '三分之一') THEN 33.0 "
+         f"WHEN contains({t}, '三分之二') THEN 67.0 WHEN contains({t}, '四分之三') THEN 75.0 "
+         f"WHEN contains({t}, '四分之一') THEN 25.0 "
+         f"WHEN {contains_any(t, ['可继续', '仍可', '较多', '尚可', '充足'])} THEN 70.0 "
+         f"WHEN {contains_any(t, ['较少', '不多', '快用完'])} OR {_m(t, '剩约?1')} THEN 20.0 "
+         f"WHEN {_m(t, '剩约?[23]')} THEN 25.0 WHEN {_m(t, '剩约?[568]')} THEN 35.0 ELSE 50.0 END")
+    return f"least(greatest({v}, 0.0), 100.0)"
+
+
+def _period(t: str, period: str) -> tuple[str, str]:
+    pattern = period + S + NUM + "(?:" + S + "[-~到]" + S + NUM + ")?" + S + "次"
+    first = _x(t, pattern, 1)
+    second = f"coalesce({_x(t, pattern, 2)}, {first})"
+    return _m(t, pattern), f"(({first} + {second}) / 2.0)"
+
+
+def weekly_use(t: str) -> str:
+    n = number(t)
+    whole = "^" + NUM + S + "次$"
+    wk_hit, wk = _period(t, "每周")
+    day_hit, day = _period(t, "每天")
+    mo_hit, mo = _period(t, "每月")
+    numerals = [("一", 1), ("二", 2), ("三", 3), ("四", 4), ("五", 5), ("六", 6), ("七", 7), ("八", 8), ("九", 9), ("十", 10)]
+    nums = " ".join(f"WHEN contains({t}, '每周{c}次') THEN {v}.0 WHEN contains({t}, '每天{c}次') THEN {v * 7}.0"
+                    for c, v in numerals)
+    return (f"CASE WHEN {t} = '' THEN 1.0 WHEN {n} IS NOT NULL THEN {n} "
+            f"WHEN {_m(t, whole)} THEN {_x(t, whole)} WHEN {wk_hit} THEN {wk} WHEN {day_hit} THEN {day} * 7 "
+            f"{nums} WHEN contains({t}, '每天多次') THEN 14.0 WHEN contains({t}, '每天或隔天') THEN 5.0 "
+            f"WHEN contains({t}, '每天') THEN 7.0 WHEN contains({t}, '隔天') THEN 3.5 "
+            f"WHEN {contains_any(t, ['每周多次', '每周数次'])} THEN 3.0 WHEN {mo_hit} THEN {mo} / 4.0 "
+            f"WHEN contains({t}, '每月') THEN 0.5 WHEN {contains_any(t, ['偶尔', '低频'])} THEN 0.5 ELSE 1.0 END")
+
+
+def user_count(t: str) -> str:
+    n = number(t)
+    people = "([0-9]+)" + S + "人"
+    return (f"CASE WHEN {n} IS NOT NULL THEN greatest(1, {_int(n, 1)}) "
+            f"WHEN {_m(t, people)} THEN greatest(1, {_int(_x(t, people), 1)}) "
+            f"WHEN {contains_any(t, ['全寝', '寝室', '宿舍'])} THEN 4 ELSE 1 END")
+
+
+def is_shared(t: str) -> str:
+    n = number(t)
+    return (f"CASE WHEN {n} IS NOT NULL THEN CASE WHEN {n} > 0 THEN 1 ELSE 0 END "
+            f"WHEN lower({t}) IN ({in_list(L.SHARED_TRUE_WORDS)}) THEN 1 "
+            f"WHEN lower({t}) IN ({in_list(L.SHARED_FALSE_WORDS)}) THEN 0 "
+            f"WHEN {contains_any(t, ['共用', '全寝', '寝室', '宿舍'])} THEN 1 ELSE 0 END")
+
+
+SHELF_HINTS = ["需核对", "以包装", "注意", "有效期", "包装日期", "开封后", "建议", "个月内"]
+DATE_RE = "([0-9]{4})[-/年]([0-9]{1,2})[-/月]([0-9]{1,2})"
+
+
+def shelf_life(t: str, as_of: str) -> tuple[str, str]:
+    n = number(t)
+    none = f"({t} = '' OR {t} IN ('无', '无明显保质期压力', '0', '0.0'))"
+    expiry = (f"TRY_CAST(regexp_extract({t}, {quote(DATE_RE)}, 1) || '-' || lpad(regexp_extract({t}, {quote(DATE_RE)}, 2), 2, '0')"
+              f" || '-' || lpad(regexp_extract({t}, {quote(DATE_RE)}, 3), 2, '0') AS DATE)")
+    months = "还有" + S + "([0-9]+)" + S + "个?月"
+    days = (f"CASE WHEN {none} THEN 999 WHEN {_m(t, DATE_RE)} THEN coalesce(CAST(({expiry} - DATE {quote(as_of)}) AS INTEGER), 90) "
+            f"WHEN {n} IS NOT NULL THEN {_int(n, 90)} "
+            f"WHEN {contains_any(t, SHELF_HINTS)} THEN CASE WHEN {contains_any(t, ['12个月', '12 个月'])} THEN 365 ELSE 90 END "
+            f"WHEN {_m(t, months)} THEN {_int(_x(t, months) + ' * 30', 90)} ELSE 90 END")
+    return f"CASE WHEN {none} THEN 0 ELSE 1 END", days
+
+
+def damage(*cols: str) -> str:
+    parts = ", ".join(text_or_empty(c) for c in cols)
+    ws = "[" + "".join(f"\\x{{{ord(c):04x}}}" for c in L.WHITESPACE) + "]"
+    joined = f"regexp_replace(concat_ws(' ', {parts}), {quote(ws)}, '', 'g')"
+    cond = " OR ".join(f"(contains({joined}, {quote(k)}) AND NOT {contains_any(joined, negs)})"
+                       for k, negs in L.DAMAGE_NEGATIONS)
+    return f"CASE WHEN {cond} THEN 1 ELSE 0 END"
+
+
+def risk_label(col: str) -> str:
+    j = trim(col)
+    maps = " ".join(f"WHEN {j} = {quote(k)} THEN {quote(v)}" for k, v in L.JUDGMENT_TO_RISK.items())
+    return f"CASE WHEN {j} IN ({in_list(L.RISKS)}) THEN {j} {maps} ELSE {quote(L.WATCH)} END"

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from larder.operators import cleaning, datasets, survey
 from larder.operators.survey import DEFAULT_AS_OF
+from larder.functions import lexicon as L
+from larder.plans import sql_parts as P
 from larder.sources.tables import load, output_dir
 
 SURVEY_COLUMNS = ["row_uid", "seq_cell", "item_name", "description", "category_cell", "used_time_cell",
@@ -186,3 +188,86 @@ def require_passed(audit: DataFrame) -> None:
             f"(positions {list(row['offending_positions'])}), {row['bad_category_rows']} unknown categories, "
             f"{row['bad_risk_rows']} unknown risk labels"
         )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_AS_OF = DEFAULT_AS_OF.isoformat()
+_T = {c: P.text_or_empty(c) for c in ["used_time_cell", "remaining_cell", "frequency_cell", "users_cell",
+                                       "shelf_life_cell"]}
+_SHELF_HAS, _SHELF_DAYS = P.shelf_life(_T["shelf_life_cell"], _AS_OF)
+_SURVEY_TEXT = P.item_text("item_name", "description")
+
+EXTRACT_USED_DAYS_SQL = f"SELECT row_uid, {P.used_days(_T['used_time_cell'])} AS used_days FROM survey_rows"
+EXTRACT_REMAINING_PCT_SQL = f"SELECT row_uid, {P.remaining_pct(_T['remaining_cell'])} AS remaining_pct FROM survey_rows"
+EXTRACT_WEEKLY_USE_SQL = f"SELECT row_uid, {P.weekly_use(_T['frequency_cell'])} AS weekly_use_count FROM survey_rows"
+EXTRACT_USER_COUNT_SQL = f"SELECT row_uid, {P.user_count(_T['users_cell'])} AS user_count FROM survey_rows"
+EXTRACT_IS_SHARED_SQL = f"SELECT row_uid, {P.is_shared(_T['users_cell'])} AS is_shared FROM survey_rows"
+EXTRACT_SHELF_LIFE_SQL = f"SELECT row_uid, {_SHELF_HAS} AS has_shelf_life, {_SHELF_DAYS} AS days_to_expire FROM survey_rows"
+FLAG_DAMAGE_SQL = (f"SELECT row_uid, {P.damage('item_name', 'description', 'remaining_cell', 'shelf_life_cell', 'notes_cell')}"
+                   f" AS is_damaged FROM survey_rows")
+NORMALIZE_CATEGORIES_SQL = (f"SELECT row_uid, {P.normalize_category('category_cell', _SURVEY_TEXT)} AS category "
+                            f"FROM survey_rows")
+TAG_KEYWORD_CATEGORY_SQL = f"SELECT row_uid, {P.keyword_category(_SURVEY_TEXT)} AS keyword_category FROM survey_rows"
+NORMALIZE_RISK_LABELS_SQL = f"SELECT row_uid, {P.risk_label('judgment_cell')} AS risk_label FROM survey_rows"
+
+MASK_PROFILE_FIELDS_SQL = """
+SELECT DISTINCT workbook, field,
+  CASE field WHEN '姓名或称呼' THEN '目标用户A' WHEN '联系方式' THEN '[已脱敏]' ELSE value END AS value
+FROM profile_fields"""
+
+EXPAND_TERMS_SQL = f"""
+WITH pieces AS (
+  SELECT DISTINCT {P.trim('type')} AS type, {P.trim('piece')} AS term
+  FROM (SELECT type, unnest(string_split(term, '/')) AS piece FROM holdout_terms)
+  WHERE {P.trim('type')} IN ('holdout', 'similar') AND {P.trim('piece')} <> ''),
+defaults AS (SELECT * FROM (VALUES {', '.join(f"('holdout', {P.quote(t)})" for t in L.DEFAULT_HOLDOUT_TERMS)},
+                                   {', '.join(f"('similar', {P.quote(t)})" for t in L.DEFAULT_SIMILAR_TERMS)}) v(type, term))
+SELECT * FROM pieces
+UNION
+SELECT * FROM defaults WHERE type NOT IN (SELECT type FROM pieces)"""
+
+_TERMS = "terms AS (" + EXPAND_TERMS_SQL.replace("WITH pieces AS", "SELECT * FROM (WITH pieces AS", 1) + "))"
+
+FILTER_LEAKAGE_SQL = f"""
+WITH {_TERMS}
+SELECT position FROM blueprints b
+WHERE NOT EXISTS (SELECT 1 FROM terms t WHERE t.type = 'similar'
+                  AND contains(replace(b.item_name, ' ', ''), t.term))"""
+
+_KEPT_INTERVIEW = (f"{P.null_token('item_name', L.CORE_NULL_TOKENS)} IS NOT NULL "
+                   f"AND NOT coalesce(contains(seq_cell, '示例'), false) "
+                   f"AND NOT coalesce(starts_with({P.trim('item_name')}, '示例'), false)")
+
+SPLIT_HOLDOUT_SQL = f"""
+WITH {_TERMS}
+SELECT row_uid, CASE WHEN EXISTS (SELECT 1 FROM terms t WHERE t.type = 'holdout'
+                                   AND contains({P.trim('s.item_name')}, t.term)) THEN 'test' ELSE 'train' END AS split
+FROM survey_rows s WHERE {_KEPT_INTERVIEW}"""
+
+BUILD_INTERVIEW_SAMPLES_SQL = f"""
+SELECT 'real_' || row_uid AS sample_id, {P.trim('item_name')} AS item_name,
+  {P.normalize_category('category_cell', _SURVEY_TEXT)} AS category, {P.risk_label('judgment_cell')} AS risk_label,
+  {P.used_days(_T['used_time_cell'])} AS used_days, {P.remaining_pct(_T['remaining_cell'])} AS remaining_pct,
+  {P.weekly_use(_T['frequency_cell'])} AS weekly_use_count, {P.user_count(_T['users_cell'])} AS user_count,
+  {P.is_shared(_T['users_cell'])} AS is_shared, {_SHELF_HAS} AS has_shelf_life, {_SHELF_DAYS} AS days_to_expire,
+  {P.damage('item_name', 'description', 'remaining_cell', 'shelf_life_cell', 'notes_cell')} AS is_damaged,
+  'real_user' AS source, 'user_interview' AS label_source,
+  category_cell AS original_category, judgment_cell AS original_user_judgment
+FROM survey_rows WHERE {_KEPT_INTERVIEW}"""
+
+AUDIT_TRAINING_SET_SQL = f"""
+SELECT
+  count(*) FILTER (WHERE {P.trim('label_source')} = 'rule_initial') AS rule_initial_rows,
+  count(*) FILTER (WHERE {P.trim('category')} IS NULL OR {P.trim('category')} NOT IN ({P.in_list(L.CATEGORIES)}))
+    AS bad_category_rows,
+  count(*) FILTER (WHERE {P.trim('risk_label')} IS NULL OR {P.trim('risk_label')} NOT IN ({P.in_list(L.RISKS)}))
+    AS bad_risk_rows,
+  coalesce((SELECT list(position ORDER BY position) FROM (
+     SELECT position FROM blueprints WHERE {P.trim('label_source')} = 'rule_initial' ORDER BY position LIMIT 10)),
+     []) AS offending_positions,
+  count(*) FILTER (WHERE {P.trim('label_source')} = 'rule_initial') = 0
+    AND count(*) FILTER (WHERE {P.trim('category')} IS NULL OR {P.trim('category')} NOT IN ({P.in_list(L.CATEGORIES)})) = 0
+    AND count(*) FILTER (WHERE {P.trim('risk_label')} IS NULL OR {P.trim('risk_label')} NOT IN ({P.in_list(L.RISKS)})) = 0
+    AS passed
+FROM blueprints"""
