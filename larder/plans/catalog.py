@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import lexicon as L
 from larder.operators import catalog, datasets
+from larder.plans import sql_parts as P
 from larder.sources.tables import load, output_dir
 
 DEFAULT_K = 7000
@@ -99,3 +100,39 @@ def catalog_train_rows(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
 
 
 SOURCE_TAG = L.CATALOG_SOURCE_TAG
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_PARSED = f"""
+WITH raw AS (SELECT line_id, decode(line, 'ignore') AS text FROM catalog_lines),
+parts AS (SELECT line_id, string_split(text, ',') AS p FROM raw),
+parsed AS (
+  SELECT line_id, {P.trim('p[1]')} AS level2, {P.trim('p[2]')} AS level3,
+    substring({P.trim("regexp_replace(" + P.trim("array_to_string(p[3:], ',')") + ", '" + P.S[:-1] + "+', ' ', 'g')")}, 1, 180)
+      AS title
+  FROM parts WHERE len(p) >= 3),
+kept AS (SELECT * FROM parsed WHERE level2 <> '' AND level3 <> '' AND length(title) >= 2),
+tax AS (SELECT DISTINCT level, map_key, category FROM taxonomy_map),
+mapped AS (
+  SELECT k.*, coalesce(t3.category, t2.category) AS category FROM kept k
+  LEFT JOIN tax t3 ON t3.level = 3 AND t3.map_key = k.level3
+  LEFT JOIN tax t2 ON t2.level = 2 AND t2.map_key = k.level2
+  WHERE coalesce(t3.category, t2.category) IS NOT NULL),
+keyed AS (SELECT *, regexp_replace(lower(title), '[^0-9a-z\\x{{4e00}}-\\x{{9fff}}]+', '', 'g') AS k FROM mapped),
+deduped AS (
+  SELECT substring(sha256(k), 1, 16) AS source_id, line_id, title AS item_name, category,
+         level2 AS source_category_2, level3 AS source_category_3
+  FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY line_id) AS rn FROM keyed) WHERE rn = 1)"""
+
+INGEST_CATALOG_LINES_SQL = _PARSED + "\nSELECT line_id, level2, level3, title FROM kept"
+MAP_TAXONOMY_SQL = _PARSED + "\nSELECT line_id, level2, level3, title, category FROM mapped"
+DEDUP_TITLES_SQL = _PARSED + "\nSELECT * FROM deduped"
+
+PROFILE_SPLITS_SQL = _PARSED + f""",
+domain AS (SELECT unnest([{P.in_list(L.CATEGORIES)}]) AS category)
+SELECT 'read' AS stage, NULL AS category, (SELECT count(*) FROM catalog_lines) AS rows
+UNION ALL SELECT 'parsed', NULL, (SELECT count(*) FROM kept)
+UNION ALL SELECT 'mapped', d.category, (SELECT count(*) FROM mapped m WHERE m.category = d.category) FROM domain d
+UNION ALL SELECT 'deduplicated', d.category, (SELECT count(*) FROM deduped x WHERE x.category = d.category)
+  FROM domain d"""

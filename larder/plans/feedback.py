@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import lexicon as L
 from larder.operators import cleaning, feedback
+from larder.plans import sql_parts as P
 from larder.sources.tables import load, output_dir
 
 
@@ -62,3 +63,29 @@ def export_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     header.unionByName(body).orderBy("_part", "event_seq").select("md_line").write.text(f"{out}/markdown")
     spark.createDataFrame([(json.dumps({"rows": rows}),)], "value string").coalesce(1).write.text(f"{out}/count")
     return lines
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_UNIQUE = "WITH ev AS (SELECT DISTINCT ON (event_seq) * FROM feedback_log ORDER BY event_seq)"
+
+CONFORM_SCHEMA_SQL = f"""
+SELECT event_seq, {', '.join(L.FEEDBACK_COLUMNS)} FROM feedback_log"""
+
+CORRECTION_FLOWS_SQL = _UNIQUE + f"""
+SELECT predicted_category, {P.trim('corrected_category')} AS corrected_category, count(*) AS corrections
+FROM ev WHERE {P.trim('category_accepted')} = '{L.REJECTED}'
+  AND {P.trim('corrected_category')} IN ({P.in_list(L.CATEGORIES)})
+  AND {P.trim('corrected_category')} <> predicted_category
+GROUP BY 1, 2"""
+
+FEEDBACK_ACCEPTANCE_BY_WEEK_SQL = _UNIQUE + f""",
+v AS (SELECT timestamp, predicted_category, NULLIF({P.trim('category_accepted')}, '') AS cat,
+             NULLIF({P.trim('risk_accepted')}, '') AS risk FROM ev)
+SELECT CAST(date_trunc('week', timestamp) AS DATE) AS week, predicted_category, count(*) AS reviewed,
+  CASE WHEN count(cat) = 0 THEN NULL ELSE (count(*) FILTER (WHERE cat = '{L.ACCEPTED}')) / count(cat) END
+    AS category_accept_rate,
+  CASE WHEN count(risk) = 0 THEN NULL ELSE (count(*) FILTER (WHERE risk = '{L.ACCEPTED}')) / count(risk) END
+    AS risk_accept_rate
+FROM v WHERE timestamp IS NOT NULL AND (cat IS NOT NULL OR risk IS NOT NULL)
+GROUP BY 1, 2"""
