@@ -17,22 +17,15 @@ from pyspark.sql import functions as F
 
 from larder.functions import lexicon as L
 from larder.functions.text import collapse_ws, trim_ws
-from larder.sources.tables import bounded_broadcast
+from larder.sources.tables import bounded_broadcast, ensure_checkpoint_dir
 
 TITLE_MAX_CHARS = 180
 # Characters a title key keeps after lower-casing: digits, a-z, CJK ideographs.
 TITLE_KEY_DROP = "[^0-9a-z\\u4e00-\\u9fff]+"
 
 
-def parse_catalog_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Catalog lines ``level2,level3,title`` split into typed columns.
-
-    Bytes are decoded as UTF-8 with invalid sequences dropped; the line is
-    split at its first two commas; parts are trimmed; title white-space
-    runs collapse to one space and the title keeps its first 180 code
-    points. Lines with fewer than 3 parts, an empty level or a title under
-    2 characters are dropped.
-    """
+def _annotated_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every line split into level2, level3 and title, with ``_ok`` true when it parses."""
     text = F.replace(F.make_valid_utf8(F.col(line_col).cast("string")), F.lit("\ufffd"), F.lit(""))
     parts = F.split(text, ",", 3)
     title = F.substring(trim_ws(collapse_ws(trim_ws(F.get(parts, 2)))), 1, TITLE_MAX_CHARS)
@@ -43,15 +36,27 @@ def parse_catalog_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         trim_ws(F.get(parts, 1)).alias("level3"),
         title.alias("title"),
     )
-    return parsed.filter(
-        (F.col("_n") >= 3) & (F.col("level2") != "") & (F.col("level3") != "") & (F.length("title") >= 2)
-    ).drop("_n")
+    ok = (F.col("_n") >= 3) & (F.col("level2") != "") & (F.col("level3") != "") & (F.length("title") >= 2)
+    return parsed.withColumn("_ok", F.coalesce(ok, F.lit(False))).drop("_n")
+
+
+def parse_catalog_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Catalog lines ``level2,level3,title`` split into typed columns.
+
+    Bytes are decoded as UTF-8 with invalid sequences dropped; the line is
+    split at its first two commas; parts are trimmed; title white-space
+    runs collapse to one space and the title keeps its first 180 code
+    points. Lines with fewer than 3 parts, an empty level or a title under
+    2 characters are dropped.
+    """
+    return _annotated_lines(lines, line_col).filter(F.col("_ok")).drop("_ok")
 
 
-def map_taxonomy(parsed: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def map_taxonomy(parsed: DataFrame, taxonomy: DataFrame, keep_unmapped: bool = False) -> DataFrame:
     """Adds ``category`` from the (level, key) map, level 3 before level 2.
 
-    Lines matching neither level are dropped. The map is a fixed lookup of
+    Lines matching neither level are dropped unless ``keep_unmapped`` (then
+    their category is NULL). The map is a fixed lookup of
     tens of rows, broadcast after a row-count check.
     """
     tax = taxonomy.select("level", "map_key", "category").dropDuplicates(["level", "map_key"])
@@ -63,9 +68,8 @@ def map_taxonomy(parsed: DataFrame, taxonomy: DataFrame) -> DataFrame:
         parsed.join(l3, F.col("level3") == F.col("_k3"), "left")
         .join(l2, F.col("level2") == F.col("_k2"), "left")
     )
-    return joined.withColumn("category", F.coalesce("_c3", "_c2")).filter(
-        F.col("category").isNotNull()
-    ).drop("_k3", "_c3", "_k2", "_c2")
+    mapped = joined.withColumn("category", F.coalesce("_c3", "_c2")).drop("_k3", "_c3", "_k2", "_c2")
+    return mapped if keep_unmapped else mapped.filter(F.col("category").isNotNull())
 
 
 def title_key(title: Column) -> Column:
@@ -116,6 +120,10 @@ def sample_balanced(deduped: DataFrame, k: int = 7000, seed: int = 42,
     with its count, when some category has fewer than ``k`` rows. Adds
     ``sample_rank`` (1..k within the category, in draw order).
     """
+    # The draw reads its input up to three times (sizes, threshold check,
+    # ranking): cut the lineage once so parsing and dedup run only once.
+    ensure_checkpoint_dir(deduped.sparkSession)
+    deduped = deduped.checkpoint(eager=True)
     counts = {r["category"]: r["n"] for r in
               deduped.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
     short = {c: counts.get(c, 0) for c in categories if counts.get(c, 0) < k}
@@ -168,24 +176,39 @@ def split_stratified(sample: DataFrame, e: int = 1000, k: int | None = None,
     ).orderBy("dataset_split", "category", "source_id")
 
 
-def profile_splits(lines: DataFrame, parsed: DataFrame, mapped: DataFrame, deduped: DataFrame,
-                   categories: list[str] = L.CATEGORIES) -> DataFrame:
-    """Row counts per curation stage and category, zero-filled over the domain."""
+def profile_splits(lines: DataFrame, taxonomy: DataFrame, categories: list[str] = L.CATEGORIES) -> DataFrame:
+    """Row counts per curation stage (read, parsed, mapped, deduplicated) and category.
+
+    One scan: every line is tagged (parsed or not, its category when mapped,
+    its title key) and aggregated once by (key, category) with map-side
+    partial aggregation. All four stages are derived from that aggregate,
+    so the plan shuffles the catalog once and reuses the exchange.
+    Categories are zero-filled over the domain.
+    """
     spark = lines.sparkSession
-    domain = spark.createDataFrame([(c,) for c in categories], "category string")
-    read = lines.agg(F.count(F.lit(1)).alias("rows")).select(
+    tagged = map_taxonomy(_annotated_lines(lines), taxonomy, keep_unmapped=True)
+    category = F.when(F.col("_ok"), F.col("category"))
+    key = F.when(category.isNotNull(), title_key(F.col("title")))
+    per_key = tagged.select("line_id", "_ok", category.alias("category"), key.alias("_key")).groupBy(
+        "_key", "category").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_if("_ok").alias("_parsed"), F.min("line_id").alias("_first"))
+    read = per_key.agg(F.sum("_lines").alias("rows")).select(
         F.lit("read").alias("stage"), F.lit(None).cast("string").alias("category"), "rows")
-    parsed_n = parsed.agg(F.count(F.lit(1)).alias("rows")).select(
+    parsed = per_key.agg(F.sum("_parsed").alias("rows")).select(
         F.lit("parsed").alias("stage"), F.lit(None).cast("string").alias("category"), "rows")
+    mapped = per_key.filter(F.col("category").isNotNull()).groupBy("category").agg(F.sum("_lines").alias("rows"))
+    firsts = per_key.filter(F.col("_key").isNotNull()).groupBy("_key").agg(
+        F.min_by("category", "_first").alias("category"))
+    deduped = firsts.groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
+    domain = spark.createDataFrame([(c,) for c in categories], "category string")
 
-    def per_category(df: DataFrame, stage: str) -> DataFrame:
-        counts = df.groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
+    def zero_filled(counts: DataFrame, stage: str) -> DataFrame:
         # The domain holds one row per category.
         return F.broadcast(domain).join(counts, "category", "full").select(
             F.lit(stage).alias("stage"), "category", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
-    return read.unionByName(parsed_n).unionByName(per_category(mapped, "mapped")).unionByName(
-        per_category(deduped, "deduplicated"))
+    return read.unionByName(parsed).unionByName(zero_filled(mapped, "mapped")).unionByName(
+        zero_filled(deduped, "deduplicated"))
 
 
 def approx_distinct_titles(mapped: DataFrame, rsd: float = 0.01) -> DataFrame:

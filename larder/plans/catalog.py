@@ -75,11 +75,7 @@ def curate_catalog_sample(spark: SparkSession, tables_dir: str, k: int = DEFAULT
 
 def profile_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog row counts per curation stage and category."""
-    lines = _lines(spark, tables_dir)
-    parsed = catalog.parse_catalog_lines(lines)
-    mapped = catalog.map_taxonomy(parsed, load(spark, tables_dir, "taxonomy_map"))
-    deduped = catalog.dedup_titles(mapped)
-    return catalog.profile_splits(lines, parsed, mapped, deduped)
+    return catalog.profile_splits(_lines(spark, tables_dir), load(spark, tables_dir, "taxonomy_map"))
 
 
 def approx_distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
