@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,7 +119,7 @@ def train_all(spark: SparkSession, tables_dir: str, per_class: int | None = None
     enhanced = models.train_category(docs)
     baseline_docs = _text_docs(train_local.withColumn("description", F.lit("")), "sample_id").dropDuplicates(["doc_id"])
     baseline = models.train_category_baseline(baseline_docs)
-    forest = models.train_risk(train_local.dropDuplicates(["sample_id"]))
+    forest, risk_grid = models.train_risk(train_local.dropDuplicates(["sample_id"]))
     predictions = evaluate_all(spark, tables_dir, enhanced, baseline, forest, test_local, split)
     metrics = evaluation.accuracy_macro_f1(predictions).collect()
     manifest = {
@@ -129,6 +130,8 @@ def train_all(spark: SparkSession, tables_dir: str, per_class: int | None = None
         "metrics": {r["arm"]: {"accuracy": r["accuracy"], "macro_f1": r["macro_f1"], "rows": r["rows"]}
                     for r in metrics},
         "source": tables_dir,
+        "risk_grid": risk_grid,
+        "baseline_grid": baseline.info["grid"],
     }
     path = _store_path(spark, tables_dir)
     models.save_models(path, enhanced, forest, manifest)
@@ -230,23 +233,19 @@ def train_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tune_by_macro_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-validated macro F1 of each risk-forest setting (trees x depth)."""
-    prepared = training_data._assembled(spark, tables_dir).filter(F.col("dataset") == "train")
-    data = models.risk_features(prepared.dropDuplicates(["sample_id"])).withColumn(
-        "label", models.label_index(L.RISKS, F.col("risk_label"))).filter(F.col("label").isNotNull())
-    data = models.folds_by_label(data, "label", "sample_id").persist()
-    rows = []
-    evaluator = models.MacroF1Evaluator()
-    for trees in (100, 200):
-        for depth in (models.UNLIMITED_DEPTH, 10):
-            scores = []
-            for fold in range(3):
-                rf = models.RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=42, minInstancesPerNode=2,
-                                                   featureSubsetStrategy="sqrt", maxBins=64)
-                fitted = rf.fit(data.filter(F.col("fold") != fold))
-                scores.append(evaluator.evaluate(fitted.transform(data.filter(F.col("fold") == fold))))
-            rows.append((trees, depth, float(sum(scores) / len(scores))))
-    return spark.createDataFrame(rows, "num_trees int, max_depth int, macro_f1 double")
+    """Cross-validated macro F1 of every grid point of the tuned models.
+
+    Training tunes the risk forest over trees x depth and the baseline
+    classifier over its penalty C by 3-fold stratified cross-validation on
+    macro F1 and refits the best; this reports that search from the model
+    store (training first when the store is empty). One row per
+    (model, setting); ``best`` marks the refitted one.
+    """
+    manifest = trained(spark, tables_dir)["manifest"]
+    rows = [(model, json.dumps(point["settings"], sort_keys=True), point["macro_f1"], point["best"])
+            for model, key in (("risk_forest", "risk_grid"), ("baseline_category", "baseline_grid"))
+            for point in manifest.get(key, [])]
+    return spark.createDataFrame(rows, "model string, settings string, macro_f1 double, best boolean")
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
