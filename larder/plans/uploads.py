@@ -320,17 +320,71 @@ FROM hybrid WHERE forest_risk IS NOT NULL GROUP BY model_version"""
 
 _TEXT = P.item_text("item_name", "description")
 
-HYBRID_CATEGORY_SQL = _JOINED + f""",
+_HYBRID_CATEGORY = _JOINED + f""",
 c AS (SELECT *, round(coalesce(list_max(category_probs), 0.0), 4) AS top,
-             {P.keyword_category(_TEXT)} AS k, {P.fallback_category(_TEXT)} AS b FROM joined)
-SELECT upload_id, row_no,
+             {P.keyword_category(_TEXT)} AS k, {P.fallback_category(_TEXT)} AS b FROM joined),
+hc AS (SELECT *,
   CASE WHEN k IS NOT NULL THEN k
        WHEN top < 0.30 OR (top < 0.40 AND b <> '{L.OTHER}') OR model_category IS NULL THEN b
        ELSE model_category END AS category,
   CASE WHEN k IS NOT NULL THEN 'keyword'
        WHEN top < 0.30 OR (top < 0.40 AND b <> '{L.OTHER}') OR model_category IS NULL THEN 'fallback'
        ELSE 'model' END AS category_source
-FROM c"""
+  FROM c)"""
+
+HYBRID_CATEGORY_SQL = _HYBRID_CATEGORY + """
+SELECT upload_id, row_no, category, category_source FROM hc"""
+
+# Scored rows with the rebalanced category vector (cp) and the calibrated risk vector (rp).
+_PROBS = _HYBRID_CATEGORY + f""",
+decided AS (SELECT hc.*, h.risk, h.decision_source FROM hc JOIN hybrid h USING (upload_id, row_no)),
+ci AS (SELECT *, category_probs[list_position([{P.in_list(L.CATEGORIES)}], category)] AS pc,
+              list_reduce(list_prepend(0.0, list_transform(range(1, len(category_probs) + 1), lambda i: CASE
+                WHEN i = list_position([{P.in_list(L.CATEGORIES)}], category) THEN 0.0 ELSE category_probs[i] END)),
+                lambda a, b: a + b) AS co,
+              list_position([{P.in_list(L.CATEGORIES)}], category) AS ic,
+              risk_probs[list_position([{P.in_list(L.RISKS)}], risk)] AS pr,
+              list_reduce(list_prepend(0.0, list_transform(range(1, len(risk_probs) + 1), lambda i: CASE
+                WHEN i = list_position([{P.in_list(L.RISKS)}], risk) THEN 0.0 ELSE risk_probs[i] END)),
+                lambda a, b: a + b) AS ro,
+              list_position([{P.in_list(L.RISKS)}], risk) AS ir,
+              CASE decision_source WHEN '{L.SOURCE_HARD}' THEN 0.98 WHEN '{L.SOURCE_STOCK}' THEN 0.90
+                   WHEN '{L.SOURCE_DAMAGE_CAL}' THEN 0.75 ELSE 0.70 END AS conf
+       FROM decided),
+cn AS (SELECT *, CASE category_source WHEN 'keyword' THEN greatest(pc, 0.90)
+                                     ELSE greatest(pc, list_max(category_probs) + 0.01) END AS pn FROM ci),
+pv AS (SELECT *,
+  CASE WHEN category_source NOT IN ('keyword', 'fallback') OR len(category_probs) = 0 THEN category_probs
+       ELSE list_transform(range(1, len(category_probs) + 1), lambda i: CASE WHEN i = ic THEN pn WHEN co = 0 THEN 0.0
+                                                                        ELSE category_probs[i] * ((1 - pn) / co) END)
+  END AS cp,
+  CASE WHEN decision_source = '{L.SOURCE_MODEL}' OR len(risk_probs) = 0 THEN risk_probs
+       ELSE list_transform(range(1, len(risk_probs) + 1), lambda i: CASE WHEN i = ir THEN conf WHEN ro = 0 THEN (1 - conf) / 3
+                                                                    ELSE round_even(risk_probs[i] * ((1 - conf) / ro), 4) END)
+  END AS rp
+  FROM cn)"""
+
+REBALANCE_CATEGORY_PROBS_SQL = _PROBS + """
+SELECT upload_id, row_no, cp AS probs FROM pv"""
+
+CALIBRATE_RISK_PROBS_SQL = _PROBS + """
+SELECT upload_id, row_no, rp AS probs FROM pv"""
+
+FLAG_FOR_REVIEW_SQL = _PROBS + """
+SELECT upload_id, row_no, coalesce(list_max(cp), 0.0) AS category_confidence,
+  coalesce(list_max(rp), 0.0) AS risk_confidence,
+  coalesce(list_max(cp), 0.0) < 0.45 AS needs_category_review, coalesce(list_max(rp), 0.0) < 0.50 AS needs_risk_review
+FROM pv"""
+
+ADVISE_SQL = _PROBS + f""",
+n AS (SELECT *, {P.days_left()} AS d FROM pv)
+SELECT upload_id, row_no,
+  CASE WHEN risk = '{L.RESTOCK}' THEN '建议尽快补充该物品，预计剩余可用约 ' || d || ' 天。'
+       WHEN risk = '{L.WATCH}' THEN '建议近期关注库存或状态，预计剩余可用约 ' || d || ' 天。'
+       WHEN risk = '{L.DANGER}' AND category = '{L.ELEC}' THEN '{L.ADVICE_DANGER_ELEC}'
+       WHEN risk = '{L.DANGER}' THEN '{L.ADVICE_DANGER}'
+       ELSE '当前状态正常，预计剩余可用约 ' || d || ' 天，可暂不补货。' END AS advice
+FROM n"""
 
 RANK_PROBABILITIES_SQL = f"""
 WITH s AS (SELECT DISTINCT upload_id, row_no, category_probs FROM model_scores WHERE len(category_probs) > 0),

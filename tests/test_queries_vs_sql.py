@@ -22,6 +22,10 @@ CASES = {
     "estimate_days_left": (uploads.estimate_days_left, uploads.ESTIMATE_DAYS_LEFT_SQL),
     "hybrid_risk": (uploads.hybrid_risk, uploads.HYBRID_RISK_SQL),
     "hybrid_category": (uploads.hybrid_category, uploads.HYBRID_CATEGORY_SQL),
+    "rebalance_category_probs": (uploads.rebalance_category_probs, uploads.REBALANCE_CATEGORY_PROBS_SQL),
+    "calibrate_risk_probs": (uploads.calibrate_risk_probs, uploads.CALIBRATE_RISK_PROBS_SQL),
+    "flag_for_review": (uploads.flag_for_review, uploads.FLAG_FOR_REVIEW_SQL),
+    "advise": (uploads.advise, uploads.ADVISE_SQL),
     "score_uploads_rule_only": (uploads.score_uploads_rule_only, uploads.SCORE_UPLOADS_RULE_ONLY_SQL),
     "model_vs_rule_risk_agreement": (uploads.model_vs_rule_risk_agreement,
                                      uploads.MODEL_VS_RULE_RISK_AGREEMENT_SQL),
