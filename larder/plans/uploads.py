@@ -348,8 +348,8 @@ ci AS (SELECT *, category_probs[list_position([{P.in_list(L.CATEGORIES)}], categ
                 WHEN i = list_position([{P.in_list(L.RISKS)}], risk) THEN 0.0 ELSE risk_probs[i] END)),
                 lambda a, b: a + b) AS ro,
               list_position([{P.in_list(L.RISKS)}], risk) AS ir,
-              CASE decision_source WHEN '{L.SOURCE_HARD}' THEN 0.98 WHEN '{L.SOURCE_STOCK}' THEN 0.90
-                   WHEN '{L.SOURCE_DAMAGE_CAL}' THEN 0.75 ELSE 0.70 END AS conf
+              CAST(CASE decision_source WHEN '{L.SOURCE_HARD}' THEN 0.98 WHEN '{L.SOURCE_STOCK}' THEN 0.90
+                   WHEN '{L.SOURCE_DAMAGE_CAL}' THEN 0.75 ELSE 0.70 END AS DOUBLE) AS conf
        FROM decided),
 cn AS (SELECT *, CASE category_source WHEN 'keyword' THEN greatest(pc, 0.90)
                                      ELSE greatest(pc, list_max(category_probs) + 0.01) END AS pn FROM ci),
@@ -360,7 +360,7 @@ pv AS (SELECT *,
   END AS cp,
   CASE WHEN decision_source = '{L.SOURCE_MODEL}' OR len(risk_probs) = 0 THEN risk_probs
        ELSE list_transform(range(1, len(risk_probs) + 1), lambda i: CASE WHEN i = ir THEN conf WHEN ro = 0 THEN (1 - conf) / 3
-                                                                    ELSE round_even(risk_probs[i] * ((1 - conf) / ro), 4) END)
+                                                                    ELSE CAST(round_even(CAST(risk_probs[i] * ((1 - conf) / ro) AS DECIMAL(38, 18)), 4) AS DOUBLE) END)
   END AS rp
   FROM cn)"""
 
