@@ -36,11 +36,16 @@ def positions(df: DataFrame, order: list[Column], group: list[str] | None = None
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     local = Window.partitionBy(*group, "_pid").orderBy(*order)
+    # A NULL group value is a group of its own: match group keys null-safely.
+    renamed = offsets.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_pid", "_offset")
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    cond = [numbered["_pid"] == renamed["_pid"]] + [
+        numbered[g].eqNullSafe(renamed[f"_g{i}"]) for i, g in enumerate(group)]
     # The offsets table has at most one row per (group, partition).
     return (
-        ranged.withColumn("_local", F.row_number().over(local))
-        .join(F.broadcast(offsets), [*group, "_pid"])
+        numbered.join(F.broadcast(renamed), cond)
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop(renamed["_pid"]).drop(*[f"_g{i}" for i in range(len(group))])
         .drop("_pid", "_local", "_offset")
     )
 

@@ -84,16 +84,17 @@ def score_rule_only(scoring_input: DataFrame) -> DataFrame:
 def join_stored_scores(scoring_input: DataFrame, model_scores: DataFrame, how: str = "inner") -> DataFrame:
     """Scoring input joined to stored model outputs on ``(upload_id, row_no)``.
 
-    Both sides are de-duplicated on the key first; the two aggregations
-    leave both sides hash-partitioned on the key, so the join adds no
-    further exchange.
+    ``scoring_input`` holds one row per key (it is built from de-duplicated
+    upload rows). Stored outputs are de-duplicated on the key here; that
+    aggregation leaves them hash-partitioned on the key, so a shuffle join
+    only has to move the input side.
     """
     scores = dedup_keyed_copies(
         model_scores.select(*UPLOAD_KEY, "model_version", "model_category", "category_probs",
                             "forest_risk", "risk_probs"),
         UPLOAD_KEY,
     )
-    return dedup_keyed_copies(scoring_input, UPLOAD_KEY).join(scores, UPLOAD_KEY, how)
+    return scoring_input.join(scores, UPLOAD_KEY, how)
 
 
 def hybrid_category(joined: DataFrame) -> DataFrame:

@@ -89,3 +89,34 @@ SELECT CAST(date_trunc('week', timestamp) AS DATE) AS week, predicted_category,
     AS risk_accept_rate
 FROM v WHERE timestamp IS NOT NULL AND (cat IS NOT NULL OR risk IS NOT NULL)
 GROUP BY 1, 2"""
+
+_RUN_STAMP = feedback.DEFAULT_RUN_TS.strftime("%Y%m%d_%H%M%S")
+_RAW_CATEGORY = (f"(CASE WHEN coalesce({P.trim('corrected_category')}, '') <> '' THEN corrected_category "
+                 f"ELSE predicted_category END)")
+
+
+def _risk_or_null(col: str) -> str:
+    return f"CASE WHEN {P.trim(col)} IN ({P.in_list(L.RISKS)}) THEN {P.trim(col)} END"
+
+
+COLLECT_FEEDBACK_CANDIDATES_SQL = _UNIQUE + f""",
+ranked AS (SELECT *, row_number() OVER (ORDER BY event_seq) AS position FROM ev)
+SELECT printf('feedback_{_RUN_STAMP}_%03d', position) AS sample_id, {P.trim('item_name')} AS item_name,
+  {P.normalize_category(_RAW_CATEGORY, P.item_text('item_name', 'description'))} AS category,
+  coalesce({_risk_or_null('corrected_risk')}, {_risk_or_null('predicted_risk')}, '{L.OK}') AS risk_label,
+  predicted_category AS original_category, predicted_risk AS original_user_judgment,
+  '{L.SOURCE_FEEDBACK}' AS source, '{L.LABEL_FEEDBACK}' AS label_source
+FROM ranked
+WHERE coalesce({P.trim('item_name')}, '') <> ''
+  AND ({P.trim('category_accepted')} = '{L.REJECTED}' OR {P.trim('risk_accepted')} = '{L.REJECTED}')"""
+
+
+def _md_cell(value: str) -> str:
+    return f"regexp_replace(replace(coalesce({value}, ''), '|', '\\|'), '\\r\\n|\\n|\\r', '<br>', 'g')"
+
+
+EXPORT_FEEDBACK_SQL = f"""
+SELECT event_seq, '| ' || concat_ws(' | ', {', '.join(
+    _md_cell("strftime(timestamp, '%Y-%m-%d %H:%M:%S')" if c == 'timestamp' else c) for c in L.FEEDBACK_COLUMNS)})
+  || ' |' AS md_line
+FROM feedback_log"""

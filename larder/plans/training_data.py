@@ -271,3 +271,49 @@ SELECT
     AND count(*) FILTER (WHERE {P.trim('risk_label')} IS NULL OR {P.trim('risk_label')} NOT IN ({P.in_list(L.RISKS)})) = 0
     AS passed
 FROM blueprints"""
+
+COMPLETE_MANUAL_SAMPLES_SQL = f"""
+SELECT CASE WHEN coalesce({P.trim('sample_id')}, '') = '' THEN printf('expanded_%03d', position)
+            ELSE {P.trim('sample_id')} END AS sample_id,
+  position, {P.trim('item_name')} AS item_name,
+  {P.normalize_category('category', P.item_text('item_name', 'user_description'))} AS category,
+  {P.trim('risk_label')} AS risk_label,
+  {P.typed_features()},
+  CASE WHEN coalesce({P.trim('source')}, '') = '' THEN '{L.SOURCE_MANUAL}' ELSE {P.trim('source')} END AS source,
+  CASE WHEN coalesce({P.trim('label_source')}, '') = '' THEN '{L.LABEL_MANUAL}' ELSE {P.trim('label_source')} END
+    AS label_source
+FROM blueprints"""
+
+# Training rows: interview samples split train, plus hand-written samples kept by the leakage filter.
+_TRAIN_ROWS = f"""
+WITH {_TERMS},
+inter AS (SELECT 'real_' || s.row_uid AS sample_id, {P.trim('s.item_name')} AS item_name,
+                 {P.risk_label('s.judgment_cell')} AS risk_label,
+                 EXISTS (SELECT 1 FROM terms t WHERE t.type = 'holdout'
+                         AND contains({P.trim('s.item_name')}, t.term)) AS is_test
+          FROM survey_rows s WHERE {_KEPT_INTERVIEW}),
+manual AS (SELECT CASE WHEN coalesce({P.trim('sample_id')}, '') = '' THEN printf('expanded_%03d', position)
+                       ELSE {P.trim('sample_id')} END AS sample_id,
+                  item_name, {P.trim('risk_label')} AS risk_label
+           FROM blueprints b WHERE NOT EXISTS (SELECT 1 FROM terms t WHERE t.type = 'similar'
+                                                AND contains(replace(b.item_name, ' ', ''), t.term))),
+train AS (SELECT sample_id, item_name, risk_label, 'interview' AS origin FROM inter WHERE NOT is_test
+          UNION ALL SELECT sample_id, item_name, risk_label, 'manual' AS origin FROM manual),
+test AS (SELECT sample_id FROM inter WHERE is_test)"""
+
+STRATIFIED_FOLDS_SQL = _TRAIN_ROWS + """
+SELECT sample_id, risk_label,
+  CAST((row_number() OVER (PARTITION BY risk_label ORDER BY sample_id) - 1) % 3 AS INTEGER) AS fold
+FROM train"""
+
+SPLIT_DISJOINTNESS_AUDIT_SQL = _TRAIN_ROWS + f""",
+hits AS (SELECT count(*) AS n FROM train r WHERE
+  (origin = 'interview' AND EXISTS (SELECT 1 FROM terms t WHERE t.type = 'holdout'
+                                    AND contains({P.trim('r.item_name')}, t.term)))
+  OR (origin = 'manual' AND EXISTS (SELECT 1 FROM terms t WHERE t.type = 'similar'
+                                    AND contains(replace(r.item_name, ' ', ''), t.term)))),
+shared AS (SELECT count(*) AS n FROM (SELECT DISTINCT sample_id FROM train
+                                      INTERSECT SELECT DISTINCT sample_id FROM test))
+SELECT (SELECT count(*) FROM train) AS train_rows, (SELECT count(*) FROM test) AS test_rows,
+  (SELECT n FROM shared) AS shared_samples, (SELECT n FROM hits) AS train_names_with_holdout_terms,
+  (SELECT n FROM shared) = 0 AND (SELECT n FROM hits) = 0 AS passed"""

@@ -433,3 +433,11 @@ SELECT CASE grouping(dorm_code, rule_category, rule_risk) WHEN 0 THEN 'dcr' WHEN
             ELSE 'all' END AS level,
   dorm_code, rule_category AS category, rule_risk AS risk, count(*) AS items
 FROM r GROUP BY GROUPING SETS ((dorm_code, rule_category, rule_risk), (dorm_code), (rule_category), ())"""
+
+INGEST_INVENTORY_UPLOADS_SQL = f"""
+WITH r AS (SELECT DISTINCT upload_id, row_no, item_name, {', '.join(L.FEATURES)} FROM upload_rows
+           WHERE row_no <= 500 AND {P.null_token('item_name')} IS NOT NULL),
+t AS (SELECT upload_id, row_no, {P.trim('item_name')} AS item_name, {P.typed_features()} FROM r)
+SELECT t.upload_id, t.row_no, f.dorm_code, t.item_name, {', '.join('t.' + c for c in L.FEATURES)},
+  used_days >= 0 AND remaining_pct BETWEEN 0 AND 100 AND weekly_use_count >= 0 AND user_count >= 1 AS valid
+FROM t LEFT JOIN (SELECT DISTINCT upload_id, dorm_code FROM upload_files) f USING (upload_id)"""

@@ -18,6 +18,7 @@ CASES = {
     "prepare_scoring_input": (uploads.prepare_scoring_input, uploads.PREPARE_SCORING_INPUT_SQL),
     "validate_inventory": (uploads.validate_inventory, uploads.VALIDATE_INVENTORY_SQL),
     "cap_rows": (uploads.cap_rows, uploads.CAP_ROWS_SQL),
+    "ingest_inventory_uploads": (uploads.ingest_inventory_uploads, uploads.INGEST_INVENTORY_UPLOADS_SQL),
     "rule_risk": (uploads.rule_risk, uploads.RULE_RISK_SQL),
     "estimate_days_left": (uploads.estimate_days_left, uploads.ESTIMATE_DAYS_LEFT_SQL),
     "hybrid_risk": (uploads.hybrid_risk, uploads.HYBRID_RISK_SQL),
@@ -50,8 +51,13 @@ CASES = {
     "split_holdout": (training_data.split_holdout, training_data.SPLIT_HOLDOUT_SQL),
     "build_interview_samples": (training_data.build_interview_samples, training_data.BUILD_INTERVIEW_SAMPLES_SQL),
     "audit_training_set": (training_data.audit_training_set, training_data.AUDIT_TRAINING_SET_SQL),
+    "complete_manual_samples": (training_data.complete_manual_samples, training_data.COMPLETE_MANUAL_SAMPLES_SQL),
+    "stratified_folds": (training_data.stratified_folds, training_data.STRATIFIED_FOLDS_SQL),
+    "split_disjointness_audit": (training_data.split_disjointness_audit, training_data.SPLIT_DISJOINTNESS_AUDIT_SQL),
     "conform_schema": (feedback.conform_schema, feedback.CONFORM_SCHEMA_SQL),
     "correction_flows": (feedback.correction_flows, feedback.CORRECTION_FLOWS_SQL),
+    "collect_feedback_candidates": (feedback.collect_feedback_candidates, feedback.COLLECT_FEEDBACK_CANDIDATES_SQL),
+    "export_feedback": (feedback.export_feedback, feedback.EXPORT_FEEDBACK_SQL),
     "feedback_acceptance_by_week": (feedback.feedback_acceptance_by_week, feedback.FEEDBACK_ACCEPTANCE_BY_WEEK_SQL),
     "ingest_catalog_lines": (catalog.ingest_catalog_lines, catalog.INGEST_CATALOG_LINES_SQL),
     "map_taxonomy": (catalog.map_taxonomy, catalog.MAP_TAXONOMY_SQL),
