@@ -41,12 +41,20 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, glob: str
 
 
 def review_rows(log: DataFrame) -> DataFrame:
-    """Review rows with verdicts trimmed (blank as NULL), writer retries dropped."""
+    """Review rows with verdicts trimmed (blank as NULL), writer retries dropped.
+
+    Works on a stream (retries dropped within the arrival-time watermark)
+    and on a finished log (retries dropped outright), so batch reports and
+    the streaming jobs share one definition.
+    """
     rows = log.select(
         "event_seq", "timestamp", "written_at", "item_name", "predicted_category", "predicted_risk",
         null_if_token(F.col("category_accepted"), [""]).alias("category_accepted"),
         null_if_token(F.col("risk_accepted"), [""]).alias("risk_accepted"),
     )
+    if not log.isStreaming:
+        # A finished log: every retry is already there to be collapsed.
+        return rows.dropDuplicates(["event_seq"])
     # Watermarks need a zoned timestamp; the log's times carry no zone.
     arrived = rows.withColumn("_arrived", F.col("written_at").cast("timestamp"))
     return arrived.withWatermark("_arrived", RETRY_WINDOW).dropDuplicatesWithinWatermark(["event_seq"]).drop("_arrived")
