@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions import lexicon as L
+from larder.plans import sql_parts as P
 from larder.sources.tables import load, output_dir
 from larder.streaming import feedback_stream as S
 
@@ -43,3 +45,29 @@ def score_uploads_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = S.rule_scores_stream(_stream_of(spark, tables_dir, "upload_rows"), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/table")
+
+
+# Reference SQL (DuckDB) stating the final table each stream maintains.
+
+def _verdict(c: str) -> str:
+    return f"NULLIF({P.trim(c)}, '')"
+
+
+INGEST_FEEDBACK_STREAM_SQL = f"""
+SELECT DISTINCT ON (event_seq) event_seq, timestamp, written_at, item_name, predicted_category, predicted_risk,
+  {_verdict('category_accepted')} AS category_accepted, {_verdict('risk_accepted')} AS risk_accepted
+FROM feedback_log ORDER BY event_seq"""
+
+FEEDBACK_REJECTIONS_BY_DAY_STREAM_SQL = f"""
+WITH ev AS (SELECT DISTINCT ON (event_seq) * FROM feedback_log ORDER BY event_seq),
+v AS (SELECT CAST(timestamp AS DATE) AS day, predicted_category, {_verdict('category_accepted')} AS cat,
+             {_verdict('risk_accepted')} AS risk FROM ev WHERE timestamp IS NOT NULL)
+SELECT day, predicted_category, count(*) FILTER (WHERE cat IS NOT NULL OR risk IS NOT NULL) AS reviewed,
+  count(*) FILTER (WHERE cat = '{L.REJECTED}') AS category_rejected,
+  count(*) FILTER (WHERE risk = '{L.REJECTED}') AS risk_rejected
+FROM v GROUP BY day, predicted_category"""
+
+SCORE_UPLOADS_STREAM_SQL = "WITH " + P.SCORING_INPUT.strip() + f"""
+SELECT upload_id, row_no, {P.rule_risk()} AS rule_risk, '{L.SOURCE_DEGRADED}' AS decision_source,
+  {P.days_left()} AS estimated_remaining_days
+FROM typed"""

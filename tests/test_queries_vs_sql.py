@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from larder.plans import catalog, evaluation, feedback, training_data, uploads
+from larder.plans import catalog, evaluation, feedback, streams, training_data, uploads
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -68,6 +68,10 @@ CASES = {
     "confusion_matrix": (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     "compare_strategies": (evaluation.compare_strategies, evaluation.COMPARE_STRATEGIES_SQL),
     "prediction_audit": (evaluation.prediction_audit, evaluation.PREDICTION_AUDIT_SQL),
+    "ingest_feedback_stream": (streams.ingest_feedback_stream, streams.INGEST_FEEDBACK_STREAM_SQL),
+    "feedback_rejections_by_day_stream": (streams.feedback_rejections_by_day_stream,
+                                          streams.FEEDBACK_REJECTIONS_BY_DAY_STREAM_SQL),
+    "score_uploads_stream": (streams.score_uploads_stream, streams.SCORE_UPLOADS_STREAM_SQL),
 }
 
 
