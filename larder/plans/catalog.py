@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from larder.functions import lexicon as L
 from larder.operators import catalog, datasets
 from larder.plans import sql_parts as P
+from larder.plans import training_data
 from larder.sources.tables import load, output_dir
 
 DEFAULT_K = 7000
@@ -132,3 +133,8 @@ UNION ALL SELECT 'parsed', NULL, (SELECT count(*) FROM kept)
 UNION ALL SELECT 'mapped', d.category, (SELECT count(*) FROM mapped m WHERE m.category = d.category) FROM domain d
 UNION ALL SELECT 'deduplicated', d.category, (SELECT count(*) FROM deduped x WHERE x.category = d.category)
   FROM domain d"""
+
+CATALOG_LEAKAGE_CHECK_SQL = _PARSED + f""",
+{training_data._TERMS}
+SELECT DISTINCT d.source_id, t.term, d.category
+FROM deduped d JOIN terms t ON t.type IN ('holdout', 'similar') AND contains(replace(d.item_name, ' ', ''), t.term)"""

@@ -288,13 +288,15 @@ FROM blueprints"""
 _TRAIN_ROWS = f"""
 WITH {_TERMS},
 inter AS (SELECT 'real_' || s.row_uid AS sample_id, {P.trim('s.item_name')} AS item_name,
-                 {P.risk_label('s.judgment_cell')} AS risk_label,
+                 {P.risk_label('s.judgment_cell')} AS risk_label, '{L.SOURCE_INTERVIEW}' AS source,
                  EXISTS (SELECT 1 FROM terms t WHERE t.type = 'holdout'
                          AND contains({P.trim('s.item_name')}, t.term)) AS is_test
           FROM survey_rows s WHERE {_KEPT_INTERVIEW}),
 manual AS (SELECT CASE WHEN coalesce({P.trim('sample_id')}, '') = '' THEN printf('expanded_%03d', position)
                        ELSE {P.trim('sample_id')} END AS sample_id,
-                  item_name, {P.trim('risk_label')} AS risk_label
+                  item_name, {P.trim('risk_label')} AS risk_label,
+                  CASE WHEN coalesce({P.trim('source')}, '') = '' THEN '{L.SOURCE_MANUAL}' ELSE {P.trim('source')} END
+                    AS source
            FROM blueprints b WHERE NOT EXISTS (SELECT 1 FROM terms t WHERE t.type = 'similar'
                                                 AND contains(replace(b.item_name, ' ', ''), t.term))),
 train AS (SELECT sample_id, item_name, risk_label, 'interview' AS origin FROM inter WHERE NOT is_test
@@ -317,3 +319,10 @@ shared AS (SELECT count(*) AS n FROM (SELECT DISTINCT sample_id FROM train
 SELECT (SELECT count(*) FROM train) AS train_rows, (SELECT count(*) FROM test) AS test_rows,
   (SELECT n FROM shared) AS shared_samples, (SELECT n FROM hits) AS train_names_with_holdout_terms,
   (SELECT n FROM shared) = 0 AND (SELECT n FROM hits) = 0 AS passed"""
+
+ASSEMBLE_DATASETS_SQL = _TRAIN_ROWS + """
+SELECT 'all' AS dataset, sample_id, source FROM inter
+UNION ALL SELECT 'all', sample_id, source FROM manual
+UNION ALL SELECT 'train', sample_id, source FROM inter WHERE NOT is_test
+UNION ALL SELECT 'train', sample_id, source FROM manual
+UNION ALL SELECT 'test', sample_id, source FROM inter WHERE is_test"""

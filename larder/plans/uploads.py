@@ -441,3 +441,20 @@ t AS (SELECT upload_id, row_no, {P.trim('item_name')} AS item_name, {P.typed_fea
 SELECT t.upload_id, t.row_no, f.dorm_code, t.item_name, {', '.join('t.' + c for c in L.FEATURES)},
   used_days >= 0 AND remaining_pct BETWEEN 0 AND 100 AND weekly_use_count >= 0 AND user_count >= 1 AS valid
 FROM t LEFT JOIN (SELECT DISTINCT upload_id, dorm_code FROM upload_files) f USING (upload_id)"""
+
+_KNOWN_HEADERS = f"[{P.in_list([h for h, _ in L.UPLOAD_HEADERS])}]"
+_RENAMES = " ".join(f"WHEN h = {P.quote(legacy)} AND NOT list_contains(raw, {P.quote(target)}) THEN {P.quote(target)}"
+                    for legacy, target in L.LEGACY_HEADERS)
+
+CANONICALIZE_COLUMNS_SQL = f"""
+WITH h AS (SELECT upload_id, list_transform(string_split(header_line, ','), lambda x: {P.trim('x')}) AS raw
+           FROM upload_files),
+r AS (SELECT upload_id, list_transform(raw, lambda h: CASE {_RENAMES} ELSE h END) AS renamed FROM h),
+c AS (SELECT upload_id, renamed,
+        list_transform(list_filter(range(1, len(renamed) + 1), lambda i: list_contains({_KNOWN_HEADERS}, renamed[i])
+                                   AND list_position(renamed, renamed[i]) = i), lambda i: renamed[i]) AS columns
+      FROM r)
+SELECT upload_id, columns,
+  list_filter([{P.in_list(L.REQUIRED_HEADERS)}], lambda x: NOT list_contains(columns, x)) AS missing,
+  list_filter(renamed, lambda x: NOT list_contains({_KNOWN_HEADERS}, x)) AS extra
+FROM c"""

@@ -18,6 +18,7 @@ CASES = {
     "prepare_scoring_input": (uploads.prepare_scoring_input, uploads.PREPARE_SCORING_INPUT_SQL),
     "validate_inventory": (uploads.validate_inventory, uploads.VALIDATE_INVENTORY_SQL),
     "cap_rows": (uploads.cap_rows, uploads.CAP_ROWS_SQL),
+    "canonicalize_columns": (uploads.canonicalize_columns, uploads.CANONICALIZE_COLUMNS_SQL),
     "ingest_inventory_uploads": (uploads.ingest_inventory_uploads, uploads.INGEST_INVENTORY_UPLOADS_SQL),
     "rule_risk": (uploads.rule_risk, uploads.RULE_RISK_SQL),
     "estimate_days_left": (uploads.estimate_days_left, uploads.ESTIMATE_DAYS_LEFT_SQL),
@@ -52,6 +53,7 @@ CASES = {
     "build_interview_samples": (training_data.build_interview_samples, training_data.BUILD_INTERVIEW_SAMPLES_SQL),
     "audit_training_set": (training_data.audit_training_set, training_data.AUDIT_TRAINING_SET_SQL),
     "complete_manual_samples": (training_data.complete_manual_samples, training_data.COMPLETE_MANUAL_SAMPLES_SQL),
+    "assemble_datasets": (training_data.assemble_datasets, training_data.ASSEMBLE_DATASETS_SQL),
     "stratified_folds": (training_data.stratified_folds, training_data.STRATIFIED_FOLDS_SQL),
     "split_disjointness_audit": (training_data.split_disjointness_audit, training_data.SPLIT_DISJOINTNESS_AUDIT_SQL),
     "conform_schema": (feedback.conform_schema, feedback.CONFORM_SCHEMA_SQL),
@@ -62,6 +64,7 @@ CASES = {
     "ingest_catalog_lines": (catalog.ingest_catalog_lines, catalog.INGEST_CATALOG_LINES_SQL),
     "map_taxonomy": (catalog.map_taxonomy, catalog.MAP_TAXONOMY_SQL),
     "dedup_titles": (catalog.dedup_titles, catalog.DEDUP_TITLES_SQL),
+    "catalog_leakage_check": (catalog.catalog_leakage_check, catalog.CATALOG_LEAKAGE_CHECK_SQL),
     "profile_splits": (catalog.profile_splits, catalog.PROFILE_SPLITS_SQL),
     "accuracy_macro_f1": (evaluation.accuracy_macro_f1, evaluation.ACCURACY_MACRO_F1_SQL),
     "class_report": (evaluation.class_report, evaluation.CLASS_REPORT_SQL),
