@@ -201,7 +201,9 @@ def redact_contacts(text: Column) -> Column:
     for label, mask in L.REDACT_AFTER_COLON:
         out = F.regexp_replace(out, f"(?d)({regex_escape(label)}[：:]{space})(.+)", "$1" + mask)
     handles = "|".join(regex_escape(h) for h in L.REDACT_HANDLES)
-    out = F.regexp_replace(out, f"({handles})([：:\\s\\u3000]*)([^\\n\\r]*)", "$1$2" + L.REDACTION_MASK)
+    # Colons and any white space (line breaks included) may follow a handle.
+    gap = "[：:" + WS_CLASS[1:-1] + "]*"
+    out = F.regexp_replace(out, f"({handles})({gap})([^\\n\\r]*)", "$1$2" + L.REDACTION_MASK)
     return F.regexp_replace(out, L.MOBILE_PATTERN, L.REDACTION_MASK)
 
 

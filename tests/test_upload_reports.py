@@ -34,6 +34,8 @@ def test_redact_contacts(spark):
         (3, "微信 abc_123\nQQ：99887766\n电话13912345678"),
         (4, "编号 2213912345678901 结束"),
         (5, None),
+        (6, "微信\u00a0abc\n手机 13９１２３４５６７８"),
+        (7, "电话\n下一行"),
     ]
     df = spark.createDataFrame(notes, "row_uid bigint, notes_cell string")
     got = {r[0]: r[1] for r in df.select("row_uid", cleaning.redact_contacts(F.col("notes_cell"))).collect()}
@@ -42,6 +44,10 @@ def test_redact_contacts(spark):
     assert got[3] == "微信 [已脱敏]\nQQ：[已脱敏]\n电话[已脱敏]"
     assert got[4] == "编号 22[已脱敏]901 结束"
     assert got[5] is None
+    # Any white space may follow a handle; the nine digits after 1 and 3-9 may be full-width.
+    assert got[6] == "微信\u00a0[已脱敏]\n手机 [已脱敏]"
+    # A handle ending its line masks the next line: the white space after it includes the line break.
+    assert got[7] == "电话\n[已脱敏]"
 
 
 def test_scored_uploads_laws(spark, small):
