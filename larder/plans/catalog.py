@@ -99,7 +99,7 @@ def catalog_train_rows(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
 SOURCE_TAG = L.CATALOG_SOURCE_TAG
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL (DuckDB) stating what the jobs above return.
 
 _PARSED = f"""
 WITH raw AS (SELECT line_id, decode(line, 'ignore') AS text FROM catalog_lines),

@@ -42,7 +42,7 @@ def prediction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.prediction_audit(_preds(spark, tables_dir), items)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL (DuckDB) stating what the jobs above return.
 
 _CAT_ARM = "(starts_with(arm, 'baseline_') OR starts_with(arm, 'enhanced_'))"
 _DOMAIN = (f"CASE WHEN {_CAT_ARM} THEN [{P.in_list(L.CATEGORIES)}] ELSE [{P.in_list(L.RISKS)}] END")

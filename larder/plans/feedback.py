@@ -65,7 +65,7 @@ def export_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL (DuckDB) stating what the jobs above return.
 
 _UNIQUE = "WITH ev AS (SELECT DISTINCT ON (event_seq) * FROM feedback_log ORDER BY event_seq)"
 

@@ -1,6 +1,6 @@
-"""SQL fragments for the reference SQL that states what some jobs return.
+"""SQL fragments for the DuckDB SQL that states what some jobs return.
 
-The reference SQL runs on DuckDB over the same tables, registered as views
+That SQL runs on DuckDB over the same tables, registered as views
 under their names, and is compared with the Spark jobs in the tests. These
 helpers spell the shared typing rules (trimming, null tokens, numbers,
 flags) once, so each job's SQL reads as its rule.

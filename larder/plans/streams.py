@@ -47,7 +47,7 @@ def score_uploads_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table")
 
 
-# Reference SQL (DuckDB) stating the final table each stream maintains.
+# SQL (DuckDB) stating the final table each stream maintains.
 
 def _verdict(c: str) -> str:
     return f"NULLIF({P.trim(c)}, '')"

@@ -190,7 +190,7 @@ def require_passed(audit: DataFrame) -> None:
         )
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL (DuckDB) stating what the jobs above return.
 
 _AS_OF = DEFAULT_AS_OF.isoformat()
 _T = {c: P.text_or_empty(c) for c in ["used_time_cell", "remaining_cell", "frequency_cell", "users_cell",

@@ -232,7 +232,7 @@ def ingest_inventory_uploads(spark: SparkSession, tables_dir: str, cap: int = 50
     return written
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) that
+# SQL (DuckDB, tables registered as views under their names) that
 # states what the jobs above return; the tests compare each job with it.
 
 _TYPED = "WITH " + P.SCORING_INPUT.strip()

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside its code gives the same rows as that SQL.
+"""Every job that has SQL beside its code gives the same rows as that SQL.
 
 The SQL runs in DuckDB over the same Parquet tables, registered as views
 under their table names. Both the clean small folder and the folder of odd
