@@ -69,3 +69,21 @@ def test_report_is_sorted_most_urgent_first(spark, small):
     keys = [(rank[r["状态风险"]], r["upload_id"], r["row_no"]) for r in report]
     assert keys == sorted(keys)
     assert all(r["完整原因"].split("\n")[0] == r["原因摘要"] for r in report)
+
+
+def test_days_left_quantiles_within_rank_tolerance(spark, small):
+    scored = uploads.rule_scored(spark, small)
+    got = {r["rule_risk"]: r for r in uploads.approx_days_left_quantiles(spark, small).collect()}
+    values: dict[str, list[int]] = {}
+    for r in scored.select("rule_risk", "estimated_remaining_days").collect():
+        values.setdefault(r[0], []).append(r[1])
+    assert got.keys() == values.keys()
+    for risk, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[risk]["items"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            v = got[risk][col]
+            lo, hi = vs.index(v), n - 1 - vs[::-1].index(v)  # ranks holding that value
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (risk, col, v, lo, hi, target)
