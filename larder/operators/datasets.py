@@ -65,8 +65,26 @@ def _terms_of(expanded: DataFrame, kind: str) -> DataFrame:
     return bounded_broadcast(expanded.filter(F.col("type") == kind).select("term"))
 
 
+# Term lists up to this many terms are handed to every task as one array.
+MAX_ARRAY_TERMS = 10_000
+
+
 def split_holdout(samples: DataFrame, expanded: DataFrame) -> DataFrame:
-    """Adds ``split``: test when the name contains a holdout term, else train."""
+    """Adds ``split``: test when the name contains a holdout term, else train.
+
+    The holdout terms (a small fixed list, size checked first) travel to
+    every task as one broadcast array, so each sample is flagged in the
+    same pass that produces it; a list beyond the bound is matched by a
+    theta semi-join instead.
+    """
+    holdout = expanded.filter(F.col("type") == "holdout").select("term").distinct()
+    if holdout.count() <= MAX_ARRAY_TERMS:
+        # One row holding every holdout term.
+        terms = F.broadcast(holdout.agg(F.collect_list("term").alias("_terms")))
+        hit = F.exists(F.col("_terms"), lambda t: F.col("item_name").contains(t))
+        return samples.crossJoin(terms).withColumn(
+            "split", F.when(F.coalesce(hit, F.lit(False)), F.lit("test")).otherwise(F.lit("train"))
+        ).drop("_terms")
     terms = _terms_of(expanded, "holdout")
     hits = samples.select("sample_id", "item_name").join(
         terms, F.col("item_name").contains(F.col("term")), "left_semi"
