@@ -329,6 +329,21 @@ def inventory_rollup(scored: DataFrame) -> DataFrame:
     )
 
 
+def risk_trend_by_week(scored: DataFrame) -> DataFrame:
+    """Per upload week and rule category: items, items needing action and their share.
+
+    ``scored`` carries ``uploaded_at``, ``rule_category`` and ``rule_risk``.
+    One hash aggregation; items whose upload time is unknown are left out.
+    """
+    action = F.col("rule_risk").isin(L.DANGER, L.RESTOCK)
+    return scored.filter(F.col("uploaded_at").isNotNull()).groupBy(
+        F.to_date(F.date_trunc("week", "uploaded_at")).alias("week"), F.col("rule_category").alias("category")
+    ).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(action).alias("action_items"),
+    ).withColumn("action_share", F.col("action_items") / F.col("items"))
+
+
 def days_left_quantiles(scored: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of days left per rule risk.
 

@@ -32,11 +32,13 @@ def scoring_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.prepare_scoring_input(upload_rows(spark, tables_dir))
 
 
-def rule_scored(spark: SparkSession, tables_dir: str, with_dorm: bool = False) -> DataFrame:
-    """Scoring input with rule risk, days left and rule category."""
+def rule_scored(spark: SparkSession, tables_dir: str, with_dorm: bool = False,
+                with_upload_time: bool = False) -> DataFrame:
+    """Scoring input with rule risk, days left and rule category (and upload facts on request)."""
     df = scoring.with_rule_category(scoring.with_days_left(scoring.with_rule_risk(scoring_input(spark, tables_dir))))
-    if with_dorm:
-        files = load(spark, tables_dir, "upload_files").select("upload_id", "dorm_code")
+    extra = (["dorm_code"] if with_dorm else []) + (["uploaded_at"] if with_upload_time else [])
+    if extra:
+        files = load(spark, tables_dir, "upload_files").select("upload_id", *extra)
         df = df.join(bounded_broadcast(cleaning.dedup_keyed_copies(files, ["upload_id"])), "upload_id", "left")
     return df
 
@@ -195,6 +197,11 @@ def inventory_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.inventory_rollup(rule_scored(spark, tables_dir, with_dorm=True))
 
 
+def risk_trend_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly trend of items needing action (expiry/damage risk or restock) per rule category."""
+    return scoring.risk_trend_by_week(rule_scored(spark, tables_dir, with_upload_time=True))
+
+
 def approx_days_left_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of days left per rule risk."""
     return scoring.days_left_quantiles(rule_scored(spark, tables_dir))
@@ -458,3 +465,13 @@ SELECT upload_id, columns,
   list_filter([{P.in_list(L.REQUIRED_HEADERS)}], lambda x: NOT list_contains(columns, x)) AS missing,
   list_filter(renamed, lambda x: NOT list_contains({_KNOWN_HEADERS}, x)) AS extra
 FROM c"""
+
+RISK_TREND_BY_WEEK_SQL = _TYPED + f""",
+f AS (SELECT DISTINCT upload_id, uploaded_at FROM upload_files),
+w AS (SELECT CAST(date_trunc('week', f.uploaded_at) AS DATE) AS week,
+             {P.fallback_category(_TEXT)} AS category, {P.rule_risk()} AS rule_risk
+      FROM typed t JOIN f USING (upload_id) WHERE f.uploaded_at IS NOT NULL)
+SELECT week, category, count(*) AS items,
+  count(*) FILTER (WHERE rule_risk IN ('{L.DANGER}', '{L.RESTOCK}')) AS action_items,
+  (count(*) FILTER (WHERE rule_risk IN ('{L.DANGER}', '{L.RESTOCK}'))) / count(*) AS action_share
+FROM w GROUP BY week, category"""

@@ -36,6 +36,7 @@ CASES = {
     "restock_list": (uploads.restock_list, uploads.RESTOCK_LIST_SQL),
     "dorm_priority_top": (uploads.dorm_priority_top, uploads.DORM_PRIORITY_TOP_SQL),
     "inventory_rollup": (uploads.inventory_rollup, uploads.INVENTORY_ROLLUP_SQL),
+    "risk_trend_by_week": (uploads.risk_trend_by_week, uploads.RISK_TREND_BY_WEEK_SQL),
     "extract_used_days": (training_data.extract_used_days, training_data.EXTRACT_USED_DAYS_SQL),
     "extract_remaining_pct": (training_data.extract_remaining_pct, training_data.EXTRACT_REMAINING_PCT_SQL),
     "extract_weekly_use": (training_data.extract_weekly_use, training_data.EXTRACT_WEEKLY_USE_SQL),
