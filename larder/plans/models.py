@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,10 +117,16 @@ def train_all(spark: SparkSession, tables_dir: str, per_class: int | None = None
     split = catalog_split_for_training(spark, tables_dir, per_class).persist()
     local = local_samples(spark, tables_dir)
     docs = T.oversample_domain(local, split.filter(F.col("dataset_split") == "external_train"))
-    enhanced = models.train_category(docs)
     baseline_docs = _text_docs(train_local.withColumn("description", F.lit("")), "sample_id").dropDuplicates(["doc_id"])
-    baseline = models.train_category_baseline(baseline_docs)
-    forest, risk_grid = models.train_risk(train_local.dropDuplicates(["sample_id"]))
+    # The three fits are independent; submitting them from separate threads lets
+    # their Spark jobs share the executors instead of running one after another.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        enhanced_job = pool.submit(models.train_category, docs)
+        baseline_job = pool.submit(models.train_category_baseline, baseline_docs)
+        forest_job = pool.submit(models.train_risk, train_local.dropDuplicates(["sample_id"]))
+        enhanced = enhanced_job.result()
+        baseline = baseline_job.result()
+        forest, risk_grid = forest_job.result()
     predictions = evaluate_all(spark, tables_dir, enhanced, baseline, forest, test_local, split)
     metrics = evaluation.accuracy_macro_f1(predictions).collect()
     manifest = {
