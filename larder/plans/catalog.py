@@ -138,3 +138,15 @@ CATALOG_LEAKAGE_CHECK_SQL = _PARSED + f""",
 {training_data._TERMS}
 SELECT DISTINCT d.source_id, t.term, d.category
 FROM deduped d JOIN terms t ON t.type IN ('holdout', 'similar') AND contains(replace(d.item_name, ' ', ''), t.term)"""
+
+
+def sample_balanced_sql(k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> str:
+    """SQL for the seeded draw: per category, the k rows with the smallest SHA-256 of 'seed:source_id'."""
+    return _PARSED + f"""
+SELECT source_id, item_name, category FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY sha256('{seed}:' || source_id), source_id) AS rank
+  FROM deduped)
+WHERE rank <= {k}"""
+
+
+SAMPLE_BALANCED_SQL = sample_balanced_sql()

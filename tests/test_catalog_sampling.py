@@ -80,3 +80,10 @@ def test_approx_distinct_titles_close_to_exact(spark, small):
     assert approx.keys() == exact.keys()
     for cat, n in exact.items():
         assert abs(approx[cat] - n) <= 0.05 * n
+
+
+def test_seeded_draw_matches_sql(spark, small):
+    from tests.conftest import assert_same, duck
+
+    got = catalog_plan.sample_balanced(spark, small, k=200, seed=42)
+    assert_same(got, duck(small), catalog_plan.sample_balanced_sql(200, 42))
