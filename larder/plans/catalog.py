@@ -150,3 +150,17 @@ WHERE rank <= {k}"""
 
 
 SAMPLE_BALANCED_SQL = sample_balanced_sql()
+
+
+def split_stratified_sql(k: int = DEFAULT_K, e: int = DEFAULT_E, seed: int = DEFAULT_SEED) -> str:
+    """SQL for the split: the first e rows of each category's seeded draw are eval rows, the rest train rows."""
+    return _PARSED + f""",
+drawn AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY sha256('{seed}:' || source_id), source_id)
+                 AS rank FROM deduped)
+SELECT source_id, item_name, '' AS user_description, category,
+  CASE WHEN rank <= {e} THEN 'external_eval' ELSE 'external_train' END AS dataset_split
+FROM drawn WHERE rank <= {k}
+ORDER BY dataset_split, category, source_id"""
+
+
+SPLIT_STRATIFIED_SQL = split_stratified_sql()

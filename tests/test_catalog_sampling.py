@@ -87,3 +87,12 @@ def test_seeded_draw_matches_sql(spark, small):
 
     got = catalog_plan.sample_balanced(spark, small, k=200, seed=42)
     assert_same(got, duck(small), catalog_plan.sample_balanced_sql(200, 42))
+
+
+def test_stratified_split_matches_sql(spark, small):
+    from tests.conftest import assert_same, duck
+
+    got = catalog_plan.split_stratified(spark, small, k=200, e=50, seed=42)
+    assert_same(got, duck(small), catalog_plan.split_stratified_sql(200, 50, 42))
+    rows = [(r["dataset_split"], r["category"], r["source_id"]) for r in got.collect()]
+    assert rows == sorted(rows)
