@@ -10,6 +10,7 @@ hold padding. No token leaves its task, so packing needs no shuffle.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator, Sequence
@@ -23,6 +24,7 @@ from larder.sources.tables import load
 CAPACITY = 2048
 WINDOW_TOKENS = 4_000_000
 END_OF_TEXT = 1
+MARK = "\x01"  # between words that are encoded together
 TOKENIZER = "word_bpe_49k.json"
 LINEAR_COST, QUADRATIC_COST = 1.0, 1.0 / 1024
 
@@ -36,19 +38,31 @@ class CachedTokenizer:
     are noticed by a probe and get the whole text.
     """
 
-    def __init__(self, path: str, cached_words: int = 300_000) -> None:
+    def __init__(self, path: str, cached_words: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.cached_words = cached_words
-        self.cache: dict[str, np.ndarray] = {}
-        probe = "It's 12 a\n b,  c"
-        self.by_word = self._encode([probe])[0].tolist() == [
+        self.cache: dict[str, bytes] = {}
+        probe, mark = "It's 12 a\n b,  c.", self._encode([MARK])[0]
+        self.mark = mark[0] if len(mark) else None
+        self.by_word = len(mark) == 1 and self._encode([probe])[0].tolist() == [
             i for word in probe.replace("\n", " ").split(" ") for i in self._encode([word])[0].tolist()]
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Thousands are encoded as one text and parted at a mark that no word contains."""
+        plain = [word for word in words if MARK not in word]
+        texts = [f" {MARK} ".join([*plain[i: i + 2000], ""]) for i in range(0, len(plain), 2000)]
+        ids = np.concatenate([*self._encode(texts), np.zeros(0, np.uint32)])
+        ends = np.flatnonzero(ids == self.mark) * ids.itemsize
+        data = ids.tobytes()
+        parts = [data[a:b] for a, b in zip([0, *(ends[:-1] + ids.itemsize).tolist()], ends.tolist())]
+        found = dict(zip(plain, parts))
+        return [found[word] if word in found else self._encode([word])[0].tobytes() for word in words]
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
@@ -59,10 +73,16 @@ class CachedTokenizer:
         if len(self.cache) + len(new) > self.cached_words:
             self.cache.clear()
             new = list(set().union(*words))
-        self.cache.update(zip(new, (ids.tobytes() for ids in self._encode(new))))
+        self.cache.update(zip(new, self._encode_words(new)))
         return [np.frombuffer(b"".join(map(self.cache.__getitem__, text)), np.uint32) for text in words]
 
 
+@functools.cache
+def _tokenizer(path: str) -> CachedTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return CachedTokenizer(path)
+
+
 def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
     """Place documents of the given token counts into as few sequences as can hold them.
 
@@ -114,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", te
     def packed(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        tokenizer = CachedTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         first = TaskContext.get().partitionId() << 40
         keys, tokens, held = [], [], 0
 
