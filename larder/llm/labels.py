@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +23,19 @@ def training_rows(docs: DataFrame, marks: DataFrame, label: str, max_marks: int)
              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_marks))
     return (docs.select("doc_id", "text").filter(F.col("text").isNotNull())
             .join(F.broadcast(drawn), "doc_id").select("text", "label"))  # max_marks narrow rows at most
+
+
+def collect_examples(frame: DataFrame) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
+    """Bring a bounded training set to the model: the arrays of each row, and the last column as labels.
+
+    Arrow keeps the numbers packed, so thousands of documents take tens of megabytes.
+    """
+    rows: list[tuple[np.ndarray, ...]] = []
+    table = frame.toArrow()
+    for batch in table.to_batches():
+        columns = []
+        for column in batch.columns[:-1]:
+            offsets = column.offsets.to_numpy()
+            columns.append(np.split(column.flatten().to_numpy(zero_copy_only=False), offsets[1:-1] - offsets[0]))
+        rows += zip(*columns) if len(batch) else []
+    return rows, table.column(table.num_columns - 1).to_numpy()

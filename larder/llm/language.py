@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.hashing import blocks, joined, mix, segment_sums, tokens
-from larder.llm.labels import held_out, training_rows
+from larder.llm.labels import collect_examples, held_out, training_rows
 from larder.sources.tables import load
 
 BITS = 16
@@ -80,7 +80,6 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], bits: int
     lowest threshold that gives ``wanted_precision`` count as rejected.
     """
     languages = sorted(set(labels)) or [UNDETERMINED]
-    bags = [(np.asarray(buckets, int), np.asarray(shares)) for buckets, shares in bags]
     target = np.array([languages.index(label) for label in labels], int)
     random = np.random.default_rng(7)
     embeddings = random.normal(0, 0.1, (1 << bits, DIMENSIONS))
@@ -127,8 +126,8 @@ def train(rows: DataFrame, bits: int = BITS) -> LanguageModel:
                                 "shares": [(n / max(1, n.sum())).astype(np.float32) for _, n in found],
                                 "label": batch["label"]})
 
-    found = rows.mapInPandas(bags, "buckets array<int>, shares array<float>, label string").toPandas()
-    return fit(list(zip(found["buckets"], found["shares"])), found["label"].tolist(), bits)
+    found, labels = collect_examples(rows.mapInPandas(bags, "buckets array<int>, shares array<float>, label string"))
+    return fit(found, labels.tolist(), bits)
 
 
 def language(text: str | Column, model: LanguageModel) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.hashing import blocks, mix, segment_sums, word_hashes
-from larder.llm.labels import held_out, training_rows
+from larder.llm.labels import collect_examples, held_out, training_rows
 from larder.sources.tables import load
 
 BITS = 20
@@ -57,18 +57,16 @@ def hashed_ngrams(texts: list[str], bits: int) -> tuple[np.ndarray, np.ndarray]:
     return buckets.ravel(), offsets * 2
 
 
-def fit(examples: list[tuple[np.ndarray, np.ndarray, int]], bits: int = BITS, epochs: int = 3,
+def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, bits: int = BITS, epochs: int = 3,
         alpha: float = 0.3, beta: float = 0.1, l1: float = 0.01, l2: float = 0.01) -> QualityModel:
-    """Follow the regularised leader over ``(buckets, shares, label)`` examples.
+    """Follow the regularised leader over ``(buckets, shares)`` bags and their 0/1 labels.
 
-    Without examples of both labels the score is one constant, the share of good rows (0.5 without rows).
+    Without bags of both labels the score is one constant, the share of good rows (0.5 without rows).
     """
     size = 1 << bits
-    labels = np.array([label for *_, label in examples], float)
     if not 0 < labels.sum() < len(labels):
         share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
         return QualityModel(np.zeros(size, np.float32), float(np.log(share / (1 - share))))
-    examples = [(np.asarray(buckets), np.asarray(shares), label) for buckets, shares, label in examples]
     z, n = np.zeros(size + 1), np.zeros(size + 1)  # the last bucket is the intercept
 
     def leader(at: np.ndarray) -> np.ndarray:
@@ -78,10 +76,10 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray, int]], bits: int = BITS, ep
     order = np.random.default_rng(7)
     for _ in range(epochs):
         for i in order.permutation(len(labels)):
-            buckets, shares, label = examples[i]
+            buckets, shares = bags[i]
             at, x = np.append(buckets, size), np.append(shares * SCALE, 1.0)
             w = leader(at)
-            g = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - label) * x
+            g = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - labels[i]) * x
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
             n[at] += g * g
     w = leader(np.arange(size + 1))
@@ -99,8 +97,7 @@ def train(rows: DataFrame, bits: int = BITS) -> QualityModel:
                                 "shares": [(n / max(1, n.sum())).astype(np.float32) for _, n in bags],
                                 "label": batch["label"]})
 
-    bags = rows.mapInPandas(examples, "buckets array<int>, shares array<float>, label int").toPandas()
-    return fit(list(zip(bags["buckets"], bags["shares"], bags["label"])), bits)
+    return fit(*collect_examples(rows.mapInPandas(examples, "buckets array<int>, shares array<float>, label int")), bits)
 
 
 def quality_score(text: str | Column, model: QualityModel) -> Column:

@@ -2,7 +2,7 @@
 
 Every document starts in a random shard. In each round, each group of linked
 documents counts in which shards its members are, and all members ask to move
-to the most frequent one. Quotas bound how many may enter a shard in a round.
+to the most frequent one that is not crowded. Quotas bound how many may enter a shard in a round.
 At the end, what a shard holds beyond its exact size leaves it for the free
 places of others, documents without links first, as they cut nothing.
 """
@@ -16,7 +16,7 @@ from larder.operators.ranking import positions
 from larder.sources.tables import ensure_checkpoint_dir, load
 
 SHARDS = 40
-ROUNDS = 4
+ROUNDS = 8
 SLACK = 1.05  # how far a shard may outgrow its even size between rounds
 
 
@@ -36,9 +36,10 @@ def propagate(members: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) ->
         F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")).checkpoint()
     for round_ in range(rounds):
         held = {row["shard"]: row["count"] for row in now.groupBy("shard").count().collect()}  # one row per shard
+        crowded = F.col("shard").isin([shard for shard, n in held.items() if n > SLACK * even])
         votes = now.filter("link is not null").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("votes"))
         wish = votes.groupBy("link").agg(
-            F.max(F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"),
+            F.max(F.struct(~crowded, "votes", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"),
             F.sum("votes").alias("size")).select("link", F.col("best.shard").alias("to"),
                                                  (F.col("size") - F.col("best.votes")).alias("entering"))
         asked = {row["to"]: row["n"] for row in wish.groupBy("to").agg(F.sum("entering").alias("n")).collect()}

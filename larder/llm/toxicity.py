@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.hashing import blocks, segment_sums
-from larder.llm.labels import held_out, training_rows
+from larder.llm.labels import collect_examples, held_out, training_rows
 from larder.sources.tables import ensure_checkpoint_dir, load
 
 LENGTH = 5
@@ -139,8 +139,8 @@ def train(rows: DataFrame, vocabulary: int = VOCABULARY, least_texts: int = 5) -
                      for a, b in zip(o, o[1:])]
             yield pd.DataFrame({"bag": [bag.astype(np.int32) for bag in found], "label": batch["label"]})
 
-    examples = rows.mapInPandas(bags, "bag array<int>, label int").toPandas()
-    return fit(ngrams, ratios, examples["bag"].tolist(), examples["label"].to_numpy(float))
+    found, labels = collect_examples(rows.mapInPandas(bags, "bag array<int>, label int"))
+    return fit(ngrams, ratios, [bag for bag, in found], labels)
 
 
 def toxicity_score(text: str | Column, model: ToxicityModel) -> Column:
