@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.sources.tables import bounded_broadcast, load
+from larder.sources.tables import bounded_broadcast, ensure_checkpoint_dir, load
 
 #: Positions that count, in runs of 11 and 12 words.
 MASKS = ((0, 1, 2, 4, 7, 8, 10), (0, 1, 3, 5, 6, 9, 11))
@@ -27,51 +27,62 @@ def words_of(text: str | Column) -> Column:
     return F.split(F.trim(F.regexp_replace(column, r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def _seeds(words: Column, at: Column) -> Column:
-    """The hash of each mask laid on ``words`` from the 0-based position ``at``."""
-    return F.array(*[F.xxhash64(F.lit(number), *[F.get(words, at + i) for i in mask]) for number, mask in enumerate(MASKS)])
+def _seeds(words: Column, stride: int) -> Column:
+    """The hashes of all masks laid on every ``stride``-th position, mask after mask.
+
+    A text that is shorter than the masks has one position.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SPAN, F.lit(0)), F.lit(stride))
+    return F.flatten(F.transform(starts, lambda at: F.array(*[
+        F.xxhash64(F.lit(number), *[F.get(words, at + i) for i in mask]) for number, mask in enumerate(MASKS)])))
+
+
+def _seed_rows(frame: DataFrame, columns: list[str], stride: int) -> DataFrame:
+    """One row for each seed of ``words``: the given narrow columns, the position and the seed."""
+    return frame.select(*columns, F.posexplode_outer(_seeds(F.col("words"), stride)).alias("place", "seed")).select(
+        *columns, (F.floor(F.col("place") / len(MASKS)) * stride).cast("int").alias("at"), "seed")
 
 
-def _positions(words: Column, stride: int) -> Column:
-    """Where a mask fits; texts shorter than the longest mask have one position."""
-    return F.sequence(F.lit(0), F.greatest(F.size(words) - SPAN, F.lit(0)), F.lit(stride))
+def _row_id(key: str, text: str) -> Column:
+    """Tells rows apart by key and text, so that repeated keys do no harm."""
+    return F.xxhash64(F.col(key), F.col(text))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                   item_text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents that hold ``least_share`` of the words of a benchmark item, in place.
 
-    Returns ``key``, ``item``, matched_words and item_words, one row per pair, with the
-    best alignment's count. Null and empty texts match nothing, nor do items without
-    words. A small benchmark is broadcast after its seeds are counted; a larger one
-    is joined by a shuffle.
+    Returns ``key``, row_id, ``item``, matched_words and item_words, one row per pair, with
+    the best alignment's count. Null and empty texts match nothing, nor do items without
+    words. Small tables (the benchmark's seeds, the hits) are broadcast after their rows
+    are counted; larger ones are joined by a shuffle.
     """
-    items = (benchmark.select(F.col(item).alias("item"), words_of(item_text).alias("item_words"))
-             .filter(F.get("item_words", F.lit(0)) != "")
-             .select("*", F.explode(_positions(F.col("item_words"), 1)).alias("item_at"))
-             .select("item", "item_words", "item_at", F.explode(_seeds(F.col("item_words"), F.col("item_at"))).alias("seed")))
-    runs = (docs.select(F.col(key).alias("key"), words_of(text).alias("words"))
-            .select("key", "words", F.explode_outer(_positions(F.col("words"), STRIDE)).alias("at"))
-            .select("key", "words", "at", F.explode_outer(_seeds(F.col("words"), F.col("at"))).alias("seed")))
-    shift = F.col("at") - F.col("item_at")
-    beside = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item_words"))
-    aligned = F.slice("item_words", F.greatest(-shift, F.lit(0)) + 1, F.size("item_words"))
-    equal = F.aggregate(F.zip_with(beside, aligned, lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int")),
-                        F.lit(0), lambda total, one: total + one)
-    return (runs.join(bounded_broadcast(items), "seed")
-            .select("key", "item", F.size("item_words").alias("item_words"), equal.alias("matched_words"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    items = benchmark.select(F.col(item).alias("item"), words_of(item_text).alias("words")).filter(F.get("words", F.lit(0)) != "")
+    seeds = _seed_rows(items, ["item"], 1).withColumnRenamed("at", "item_at")
+    rows = docs.select(F.col(key).alias("key"), _row_id(key, text).alias("row_id"), F.col(text).alias("text"))
+    hits = (_seed_rows(rows.select("row_id", words_of("text").alias("words")), ["row_id"], STRIDE)
+            .join(bounded_broadcast(seeds), "seed")
+            .select("row_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint())
+    beside = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.size("item_words"))
+    aligned = F.slice("item_words", F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("item_words"))
+    equal = F.size(F.filter(F.zip_with(beside, aligned, lambda a, b: a == b), lambda same: same))
+    return (rows.join(bounded_broadcast(hits), "row_id")
+            .select("key", "row_id", "item", "shift", words_of("text").alias("words"))
+            .join(bounded_broadcast(items.withColumnRenamed("words", "item_words")), "item")
+            .select("key", "row_id", "item", F.size("item_words").alias("item_words"), equal.alias("matched_words"))
             .filter(F.col("matched_words") >= least_share * F.col("item_words"))
-            .groupBy("key", "item").agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words"))
+            .groupBy("key", "row_id", "item")
+            .agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words"))
             .withColumnsRenamed({"key": key, "item": item}))
 
 
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pairs of ``documents`` and ``benchmark`` items that overlap: doc_id, item_id, matched_words, item_words."""
-    return find_overlaps(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+    return find_overlaps(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark")).drop("row_id")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Drop the documents that hold a benchmark item; all columns stay as they are."""
-    found = find_overlaps(docs.withColumn("_row", F.struct(key, F.xxhash64(text))), benchmark, "_row", text)
-    gone = found.select("_row").distinct()
-    return docs.join(bounded_broadcast(gone), F.struct(key, F.xxhash64(text)).eqNullSafe(F.col("_row")), "left_anti")
+    gone = find_overlaps(docs, benchmark, key, text).select(F.col("row_id").alias("_row_id")).distinct().checkpoint()
+    return docs.join(bounded_broadcast(gone), _row_id(key, text) == F.col("_row_id"), "left_anti")
