@@ -38,7 +38,7 @@ class CachedTokenizer:
     are noticed by a probe and get the whole text.
     """
 
-    def __init__(self, path: str, cached_words: int = 1_000_000) -> None:
+    def __init__(self, path: str, cached_words: int = 400_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
