@@ -38,13 +38,14 @@ class CachedTokenizer:
     are noticed by a probe and get the whole text.
     """
 
-    def __init__(self, path: str, cached_words: int = 400_000) -> None:
+    def __init__(self, path: str, cached_words: int = 300_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.cached_words = cached_words
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         probe, mark = "It's 12 a\n b,  c.", self._encode([MARK])[0]
         self.mark = mark[0] if len(mark) else None
         self.by_word = len(mark) == 1 and self._encode([probe])[0].tolist() == [
@@ -69,10 +70,13 @@ class CachedTokenizer:
         if not self.by_word:
             return self._encode([text or "" for text in texts])
         words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words).difference(self.cache))
+        new = set().union(*words).difference(self.cache)
         if len(self.cache) + len(new) > self.cached_words:
-            self.cache.clear()
-            new = list(set().union(*words))
+            self.older, self.cache = self.cache, {}  # words that are still in use return from there
+            new = set().union(*words)
+        again = new.intersection(self.older)
+        self.cache.update((word, self.older[word]) for word in again)
+        new = list(new - again)
         self.cache.update(zip(new, self._encode_words(new)))
         return [np.frombuffer(b"".join(map(self.cache.__getitem__, text)), np.uint32) for text in words]
 
