@@ -2,9 +2,9 @@
 
 Each function streams one table's files from ``tables_dir`` with an
 ``availableNow`` trigger, waits for the stream to drain, and returns the
-table the stream maintains. Checkpoints and outputs live under the shared
-folder, so running the same job again with the same folders resumes from
-the checkpoint instead of starting over.
+table the stream maintains. Checkpoint and table live in ``run_dir``: a run
+with the folder of an earlier one resumes from its checkpoint. Without it
+each run gets a new folder under the shared folder.
 """
 
 from __future__ import annotations
@@ -19,32 +19,32 @@ from larder.streaming import feedback_stream as S
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = load(spark, tables_dir, name).schema
-    return S.read_stream(spark, tables_dir, schema, glob=f"{name}.parquet")
+    # A pattern, because a stream cannot be given a single file; it also takes a folder of part files.
+    return S.read_stream(spark, f"{tables_dir}/{name}.parque[t]", schema)
 
 
-def ingest_feedback_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_feedback_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The review table kept by the streaming ingest: one row per event."""
-    base = output_dir(spark, "ingest_feedback_stream")
-    q = S.review_table_stream(_stream_of(spark, tables_dir, "feedback_log"), f"{base}/table", f"{base}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    base = run_dir or output_dir(spark, "ingest_feedback_stream")
+    S.review_table_stream(_stream_of(spark, tables_dir, "feedback_log"), f"{base}/table",
+                          f"{base}/checkpoint").awaitTermination()
+    return S.stored_rows(spark, f"{base}/table")
 
 
-def feedback_rejections_by_day_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feedback_rejections_by_day_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming per-day rejection counts, as of the end of the stream."""
-    base = output_dir(spark, "feedback_rejections_by_day_stream")
-    q = S.rejections_by_day_stream(_stream_of(spark, tables_dir, "feedback_log"), f"{base}/result",
-                                   f"{base}/checkpoint")
-    q.awaitTermination()
-    return S.latest_snapshot(spark, f"{base}/result")
-
-
-def score_uploads_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule-only scores appended by the streaming upload scorer."""
-    base = output_dir(spark, "score_uploads_stream")
-    q = S.rule_scores_stream(_stream_of(spark, tables_dir, "upload_rows"), f"{base}/table", f"{base}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    base = run_dir or output_dir(spark, "feedback_rejections_by_day_stream")
+    S.rejections_by_day_stream(_stream_of(spark, tables_dir, "feedback_log"), f"{base}/result",
+                               f"{base}/checkpoint").awaitTermination()
+    return S.rejections_by_day(spark, f"{base}/result")
+
+
+def score_uploads_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Rule-only scores stored by the streaming upload scorer."""
+    base = run_dir or output_dir(spark, "score_uploads_stream")
+    S.rule_scores_stream(_stream_of(spark, tables_dir, "upload_rows"), f"{base}/table",
+                         f"{base}/checkpoint").awaitTermination()
+    return S.stored_rows(spark, f"{base}/table")
 
 
 # SQL (DuckDB) stating the final table each stream maintains.

@@ -14,7 +14,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from larder.operators import cleaning
+from larder.plans import streams
 from larder.streaming import feedback_stream as S
 
 
@@ -43,13 +43,28 @@ def test_review_table_survives_restart(spark, small):
     land_second()
     log = S.read_stream(spark, src, table.schema, files_per_batch=1)
     S.review_table_stream(log, f"{base}/out", f"{base}/cp").awaitTermination()
-    got = spark.read.parquet(f"{base}/out")
+    got = S.stored_rows(spark, f"{base}/out")
     expected = S.review_rows(table)
     assert got.columns == expected.columns
     assert got.select("event_seq").distinct().count() == got.count()
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
+def test_job_resumes_and_keeps_reviews_that_arrive_days_late(spark, small, tmp_path):
+    table = spark.read.parquet(f"{small}/feedback_log.parquet")
+    middle = table.agg(F.expr("percentile(unix_micros(cast(written_at as timestamp)), 0.5)")).first()[0]
+    newer = F.unix_micros(F.col("written_at").cast("timestamp")) >= middle
+    # The newer half lands first; the older half follows, many days behind.
+    folder = f"{tmp_path}/in/feedback_log.parquet"
+    for part in (newer, ~newer):
+        table.filter(part).coalesce(1).write.mode("append").parquet(folder)
+        got = streams.ingest_feedback_stream(spark, f"{tmp_path}/in", f"{tmp_path}/run")
+        counts = streams.feedback_rejections_by_day_stream(spark, f"{tmp_path}/in", f"{tmp_path}/counts")
+    assert sorted(r[0] for r in got.select("event_seq").collect()) == sorted(
+        r[0] for r in table.select("event_seq").distinct().collect())
+    assert sorted(map(repr, counts.collect())) == sorted(map(repr, S.rejection_counts(S.review_rows(table)).collect()))
+
+
 def test_rejection_counts_survive_restart(spark, small):
     base, src, table, land_second = _two_batches(spark, small, "feedback_log", "written_at", "written_at")
     log = S.read_stream(spark, src, table.schema)
@@ -57,11 +72,9 @@ def test_rejection_counts_survive_restart(spark, small):
     land_second()
     log = S.read_stream(spark, src, table.schema)
     S.rejections_by_day_stream(log, f"{base}/out", f"{base}/cp").awaitTermination()
-    got = S.latest_snapshot(spark, f"{base}/out")
-    expected = S.rejection_counts(table)
-    cols = ["day", "predicted_category", "reviewed", "category_rejected", "risk_rejected"]
-    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(
-        tuple(r) for r in expected.select(*cols).collect())
+    got = S.rejections_by_day(spark, f"{base}/out")
+    expected = S.rejection_counts(S.review_rows(table))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
 
 
 def test_rule_scores_survive_restart(spark, small):
@@ -71,6 +84,6 @@ def test_rule_scores_survive_restart(spark, small):
     land_second()
     rows = S.read_stream(spark, src, table.schema)
     S.rule_scores_stream(rows, f"{base}/out", f"{base}/cp").awaitTermination()
-    got = spark.read.parquet(f"{base}/out")
-    expected = S.rule_scores(cleaning.dedup_keyed_copies(table, cleaning.UPLOAD_KEY))
+    got = S.stored_rows(spark, f"{base}/out")
+    expected = S.rule_scores(table)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
