@@ -15,7 +15,7 @@ from larder.functions import decisions as D
 from larder.functions import lexicon as L
 from larder.functions.categories import fallback_category, item_text, keyword_category
 from larder.functions.text import is_blank
-from larder.operators.cleaning import UPLOAD_KEY, dedup_keyed_copies
+from larder.operators.cleaning import UPLOAD_KEY
 from larder.operators.ranking import global_positions
 
 PRIORITY = [L.DANGER, L.RESTOCK]
@@ -84,16 +84,10 @@ def score_rule_only(scoring_input: DataFrame) -> DataFrame:
 def join_stored_scores(scoring_input: DataFrame, model_scores: DataFrame, how: str = "inner") -> DataFrame:
     """Scoring input joined to stored model outputs on ``(upload_id, row_no)``.
 
-    ``scoring_input`` holds one row per key (it is built from de-duplicated
-    upload rows). Stored outputs are de-duplicated on the key here; that
-    aggregation leaves them hash-partitioned on the key, so a shuffle join
-    only has to move the input side.
+    Both sides hold at most one row per key.
     """
-    scores = dedup_keyed_copies(
-        model_scores.select(*UPLOAD_KEY, "model_version", "model_category", "category_probs",
-                            "forest_risk", "risk_probs"),
-        UPLOAD_KEY,
-    )
+    scores = model_scores.select(*UPLOAD_KEY, "model_version", "model_category", "category_probs",
+                                 "forest_risk", "risk_probs")
     return scoring_input.join(scores, UPLOAD_KEY, how)
 
 
@@ -238,7 +232,7 @@ def summarize_inventory(rows: DataFrame, scored: DataFrame) -> DataFrame:
     ``rows`` are the raw uploaded rows and ``scored`` their rule-scored
     input; one aggregation over the union keyed by upload.
     """
-    blank = dedup_keyed_copies(rows.select(*UPLOAD_KEY, "item_name"), UPLOAD_KEY).filter(
+    blank = rows.select("upload_id", "item_name").filter(
         is_blank(F.col("item_name"))
     ).select("upload_id", F.lit(True).alias("_blank"), F.lit(None).cast("string").alias("_risk"))
     kept = scored.select("upload_id", F.lit(False).alias("_blank"), F.col("rule_risk").alias("_risk"))
@@ -264,7 +258,7 @@ def rank_probabilities(model_scores: DataFrame, labels: list[str] = L.CATEGORIES
         F.col(probs), lambda p, i: F.struct((-p).alias("neg"), i.alias("idx"), p.alias("probability"))
     ))
     return (
-        dedup_keyed_copies(model_scores.select(*UPLOAD_KEY, probs), UPLOAD_KEY)
+        model_scores.select(*UPLOAD_KEY, probs)
         .filter(F.size(probs) > 0)
         .select(*UPLOAD_KEY, F.posexplode(items).alias("_pos", "_item"))
         .select(

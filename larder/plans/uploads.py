@@ -23,8 +23,8 @@ ROW_COLUMNS = ["upload_id", "row_no", "item_name", "description", *L.FEATURES, "
 
 
 def upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Uploaded rows, one per (upload_id, row_no); repeated copies collapse."""
-    return cleaning.dedup_keyed_copies(load(spark, tables_dir, "upload_rows").select(*ROW_COLUMNS), UPLOAD_KEY)
+    """Uploaded rows; (upload_id, row_no) is unique in the table, so there is nothing to collapse."""
+    return load(spark, tables_dir, "upload_rows").select(*ROW_COLUMNS)
 
 
 def scoring_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,17 +45,13 @@ def rule_scored(spark: SparkSession, tables_dir: str, with_dorm: bool = False,
 
 def normalize_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trimmed names, descriptions and overrides with null-like tokens as NULL."""
-    rows = cleaning.dedup_keyed_copies(
-        load(spark, tables_dir, "upload_rows").select(*UPLOAD_KEY, "item_name", "description", "category_override"),
-        UPLOAD_KEY)
+    rows = load(spark, tables_dir, "upload_rows").select(*UPLOAD_KEY, "item_name", "description", "category_override")
     return cleaning.normalize_nulls(rows, ["item_name", "description", "category_override"])
 
 
 def coerce_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight feature columns cast to int, double and 0/1 with defaults."""
-    rows = cleaning.dedup_keyed_copies(load(spark, tables_dir, "upload_rows").select(*UPLOAD_KEY, *L.FEATURES),
-                                       UPLOAD_KEY)
-    return cleaning.coerce_columns(rows)
+    return cleaning.coerce_columns(load(spark, tables_dir, "upload_rows").select(*UPLOAD_KEY, *L.FEATURES))
 
 
 def canonicalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +77,7 @@ def validate_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cap_rows(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
     """Each uploaded list's first ``n`` rows."""
     rows = load(spark, tables_dir, "upload_rows").select(*UPLOAD_KEY, "item_name")
-    return cleaning.cap_rows(cleaning.dedup_keyed_copies(rows, UPLOAD_KEY), n)
+    return cleaning.cap_rows(rows, n)
 
 
 def rule_risk(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ rows (nulls, repeated rows, repeated keys) are checked.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from larder.operators import cleaning
 from larder.plans import catalog, evaluation, feedback, streams, training_data, uploads
 from tests.conftest import assert_same, duck
 
@@ -52,7 +54,8 @@ CASES = {
     "filter_leakage": (training_data.filter_leakage, training_data.FILTER_LEAKAGE_SQL),
     "split_holdout": (training_data.split_holdout, training_data.SPLIT_HOLDOUT_SQL),
     "build_interview_samples": (training_data.build_interview_samples, training_data.BUILD_INTERVIEW_SAMPLES_SQL),
-    "audit_training_set": (training_data.audit_training_set, training_data.AUDIT_TRAINING_SET_SQL),
+    "audit_training_set": (lambda spark, folder: cleaning.audit_training_set(training_data.blueprints(spark, folder)),
+                           training_data.AUDIT_TRAINING_SET_SQL),
     "complete_manual_samples": (training_data.complete_manual_samples, training_data.COMPLETE_MANUAL_SAMPLES_SQL),
     "assemble_datasets": (training_data.assemble_datasets, training_data.ASSEMBLE_DATASETS_SQL),
     "stratified_folds": (training_data.stratified_folds, training_data.STRATIFIED_FOLDS_SQL),
@@ -101,3 +104,12 @@ def test_small_tables(spark, small, small_con, name):
 def test_odd_tables(spark, odd, odd_con, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd_con, sql)
+
+
+def test_failed_audit_fails_the_job_after_writing_its_row(spark, tmp_path):
+    good = spark.createDataFrame([(1, "学习用品", "正常", "manual")], "position long, category string, risk_label string, label_source string")
+    good.write.parquet(f"{tmp_path}/good/blueprints.parquet")
+    good.withColumn("category", F.lit("x")).write.parquet(f"{tmp_path}/bad/blueprints.parquet")
+    assert training_data.audit_training_set(spark, f"{tmp_path}/good").first()["passed"]
+    with pytest.raises(training_data.TrainingDataRejected, match="1 unknown categories"):
+        training_data.audit_training_set(spark, f"{tmp_path}/bad")

@@ -46,8 +46,8 @@ def test_redact_contacts(spark):
     assert got[5] is None
     # Any white space may follow a handle; the nine digits after 1 and 3-9 may be full-width.
     assert got[6] == "微信\u00a0[已脱敏]\n手机 [已脱敏]"
-    # A handle ending its line masks the next line: the white space after it includes the line break.
-    assert got[7] == "电话\n[已脱敏]"
+    # A handle that ends its line leaves the next line alone.
+    assert got[7] == "电话[已脱敏]\n下一行"
 
 
 def test_scored_uploads_laws(spark, small):
