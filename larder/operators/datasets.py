@@ -117,9 +117,9 @@ def assemble_datasets(interview: DataFrame, kept_manual: DataFrame) -> DataFrame
     interview samples split train + every kept manual sample; test = the
     interview samples split test. Content duplicates are kept.
     """
-    cols = ["sample_id", "item_name", "category", "risk_label", *L.FEATURES, "source", "label_source"]
+    cols = ["sample_id", "item_name", "description", "category", "risk_label", *L.FEATURES, "source", "label_source"]
     inter = interview.select(*cols, "split", F.lit("interview").alias("origin"))
-    man = kept_manual.select(*cols, F.lit("train").alias("split"), F.lit("manual").alias("origin"))
+    man = kept_manual.withColumnRenamed("user_description", "description").select(*cols, F.lit("train").alias("split"), F.lit("manual").alias("origin"))
     both = inter.unionByName(man)
     return both.select(F.explode(F.when(F.col("split") == "test", F.array(F.lit("all"), F.lit("test")))
                                  .otherwise(F.array(F.lit("all"), F.lit("train")))).alias("dataset"), *both.columns)

@@ -109,52 +109,65 @@ def _store_path(spark: SparkSession, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/larder-models/{digest}"
 
 
-def train_all(spark: SparkSession, tables_dir: str, per_class: int | None = None) -> dict:
-    """Fit the enhanced and baseline classifiers and the risk forest; evaluate; store."""
+ALL_MODELS = ("enhanced", "baseline", "forest")
+
+
+def train_all(spark: SparkSession, tables_dir: str, per_class: int | None = None,
+              wanted: tuple[str, ...] = ALL_MODELS) -> dict:
+    """Fit the ``wanted`` models, evaluate them, and store them if the two that scoring needs are among them.
+
+    Rows with an unknown risk label cannot teach the forest. They are written to
+    ``rejected`` in the store's folder and counted in the manifest.
+    """
+    path = _store_path(spark, tables_dir)
     prepared = training_data._assembled(spark, tables_dir).persist()
     train_local = prepared.filter(F.col("dataset") == "train")
     test_local = prepared.filter(F.col("dataset") == "test")
-    split = catalog_split_for_training(spark, tables_dir, per_class).persist()
-    local = local_samples(spark, tables_dir)
-    docs = T.oversample_domain(local, split.filter(F.col("dataset_split") == "external_train"))
-    baseline_docs = _text_docs(train_local.withColumn("description", F.lit("")), "sample_id").dropDuplicates(["doc_id"])
-    # The three fits are independent; submitting them from separate threads lets
+    split = catalog_split_for_training(spark, tables_dir, per_class).persist() if {"enhanced", "baseline"} & {*wanted} else None
+    known_risk = F.coalesce(F.col("risk_label").isin(L.RISKS), F.lit(False))
+    manifest = {"trained_at": dt.datetime.now().isoformat(timespec="seconds"), "source": tables_dir,
+                "local_training_rows": train_local.count()}
+    jobs = {}
+    # The fits are independent; submitting them from separate threads lets
     # their Spark jobs share the executors instead of running one after another.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        enhanced_job = pool.submit(models.train_category, docs)
-        baseline_job = pool.submit(models.train_category_baseline, baseline_docs)
-        forest_job = pool.submit(models.train_risk, train_local.dropDuplicates(["sample_id"]))
-        enhanced = enhanced_job.result()
-        baseline = baseline_job.result()
-        forest, risk_grid = forest_job.result()
-    predictions = evaluate_all(spark, tables_dir, enhanced, baseline, forest, test_local, split)
-    metrics = evaluation.accuracy_macro_f1(predictions).collect()
-    manifest = {
-        "trained_at": dt.datetime.now().isoformat(timespec="seconds"),
-        "local_training_rows": train_local.count(),
-        "category_training_rows": int(docs.agg(F.sum("copies")).first()[0]),
-        "catalog_rows_per_class": split.groupBy("category").count().agg(F.min("count")).first()[0],
-        "metrics": {r["arm"]: {"accuracy": r["accuracy"], "macro_f1": r["macro_f1"], "rows": r["rows"]}
-                    for r in metrics},
-        "source": tables_dir,
-        "risk_grid": risk_grid,
-        "baseline_grid": baseline.info["grid"],
-    }
-    path = _store_path(spark, tables_dir)
-    models.save_models(path, enhanced, forest, manifest)
-    predictions.write.mode("overwrite").parquet(f"{path}/evaluation")
-    return {"enhanced": enhanced, "baseline": baseline, "forest": forest, "manifest": manifest,
-            "predictions": spark.read.parquet(f"{path}/evaluation"), "path": path}
+        if "enhanced" in wanted:
+            docs = T.oversample_domain(local_samples(spark, tables_dir), split.filter(F.col("dataset_split") == "external_train"))
+            jobs["enhanced"] = pool.submit(models.train_category, docs)
+        if "baseline" in wanted:
+            jobs["baseline"] = pool.submit(
+                models.train_category_baseline, _text_docs(train_local, "sample_id").dropDuplicates(["doc_id"]))
+        if "forest" in wanted:
+            rejected = train_local.filter(~known_risk)
+            rejected.write.mode("overwrite").parquet(f"{path}/rejected")
+            manifest["rejected_risk_rows"] = rejected.count()
+            jobs["forest"] = pool.submit(models.train_risk, train_local.filter(known_risk).dropDuplicates(["sample_id"]))
+        fitted = {name: job.result() for name, job in jobs.items()}
+    enhanced, baseline = fitted.get("enhanced"), fitted.get("baseline")
+    forest, manifest["risk_grid"] = fitted.get("forest", (None, []))
+    manifest["baseline_grid"] = baseline.info["grid"] if baseline else []
+    if enhanced:
+        manifest["category_training_rows"] = enhanced.info["documents"]
+        manifest["catalog_rows_per_class"] = split.groupBy("category").count().agg(F.min("count")).first()[0]
+    folder = f"{path}/evaluation-{'-'.join(wanted)}"
+    evaluate_all(spark, tables_dir, enhanced, baseline, forest, test_local, split).write.mode("overwrite").parquet(folder)
+    predictions = spark.read.parquet(folder)
+    manifest["metrics"] = {r["arm"]: {"accuracy": r["accuracy"], "macro_f1": r["macro_f1"], "rows": r["rows"]}
+                           for r in evaluation.accuracy_macro_f1(predictions).collect()}
+    manifest["evaluation"] = folder
+    if enhanced and forest:
+        models.save_models(path, enhanced, forest, manifest)
+    for frame in filter(None, (prepared, split)):
+        frame.unpersist()
+    return {**fitted, "forest": forest, "manifest": manifest, "predictions": predictions, "path": path}
 
 
 def evaluate_all(spark: SparkSession, tables_dir: str, enhanced, baseline, forest, test_local: DataFrame,
                  split: DataFrame) -> DataFrame:
-    """Predictions of the eight strategies as (run_id, arm, row_uid, actual_label, predicted_label)."""
+    """Predictions of the strategies that the given models allow, as (run_id, arm, row_uid, actual_label, predicted_label)."""
     run_id = "train_" + dt.datetime.now().strftime("%Y%m%d_%H%M%S")
-    test = test_local.dropDuplicates(["sample_id"]).withColumn("description", F.lit("")).persist()
+    test = test_local.dropDuplicates(["sample_id"])
     holdout_docs = _text_docs(test, "sample_id")
-    catalog_eval = split.filter(F.col("dataset_split") == "external_eval").withColumnRenamed("user_description", "description")
-    catalog_docs = _text_docs(catalog_eval, "source_id")
 
     def with_rules(probs: DataFrame, docs: DataFrame) -> DataFrame:
         text = F.col("text")
@@ -169,47 +182,45 @@ def evaluate_all(spark: SparkSession, tables_dir: str, enhanced, baseline, fores
                          F.col("doc_id").alias("row_uid"), F.col(actual).alias("actual_label"),
                          F.col(pred).alias("predicted_label"))
 
-    truth = holdout_docs.select("doc_id", F.col("category").alias("actual"))
-    enh_hold = with_rules(enhanced.probabilities(holdout_docs), holdout_docs).join(truth, "doc_id")
-    base_hold = with_rules(baseline.probabilities(holdout_docs), holdout_docs).join(truth, "doc_id")
-    cat_truth = catalog_docs.select("doc_id", F.col("category").alias("actual"))
-    enh_cat = enhanced.probabilities(catalog_docs).join(cat_truth, "doc_id")
-    base_cat = baseline.probabilities(catalog_docs).join(cat_truth, "doc_id")
-
-    risk_in = test.withColumn("doc_id", F.col("sample_id"))
-    on_true = models.risk_probabilities(forest, risk_in, "category")
-    predicted_cat = enh_hold.select("doc_id", F.col("pred").alias("predicted_category"))
-    on_pred = models.risk_probabilities(forest, risk_in.join(predicted_cat, "doc_id"), "predicted_category")
+    arms = []
+    on_holdout = {}
+    for name, model in (("baseline", baseline), ("enhanced", enhanced)):
+        if model is None:
+            continue
+        catalog_eval = split.filter(F.col("dataset_split") == "external_eval").withColumnRenamed("user_description", "description")
+        catalog_docs = _text_docs(catalog_eval, "source_id")
+        truth = holdout_docs.select("doc_id", F.col("category").alias("actual"))
+        on_holdout[name] = with_rules(model.probabilities(holdout_docs), holdout_docs).join(truth, "doc_id")
+        on_catalog = model.probabilities(catalog_docs).join(
+            catalog_docs.select("doc_id", F.col("category").alias("actual")), "doc_id")
+        arms += [arm(on_holdout[name], f"{name}_category_holdout", "actual", "pred"),
+                 arm(on_catalog, f"{name}_category_catalog", "actual", "predicted")]
     r, w, d = F.col("remaining_pct"), F.col("weekly_use_count"), F.col("days_to_expire")
     s, x = F.col("has_shelf_life"), F.col("is_damaged")
-    hybrid = on_pred.withColumn("_h", hybrid_risk(F.col("forest_risk"), r, w, d, s, x)).withColumn(
-        "hybrid", F.col("_h.risk"))
-    rules = risk_in.withColumn("rule", rule_risk(r, w, d, s, x))
-    arms = [
-        arm(base_hold, "baseline_category_holdout", "actual", "pred"),
-        arm(enh_hold, "enhanced_category_holdout", "actual", "pred"),
-        arm(base_cat, "baseline_category_catalog", "actual", "predicted"),
-        arm(enh_cat, "enhanced_category_catalog", "actual", "predicted"),
-        arm(on_true, "forest_true_category", "risk_label", "forest_risk"),
-        arm(on_pred, "forest_predicted_category", "risk_label", "forest_risk"),
-        arm(hybrid, "hybrid_risk", "risk_label", "hybrid"),
-        arm(rules, "rule_risk", "risk_label", "rule"),
-    ]
+    risk_in = test.withColumn("doc_id", F.col("sample_id"))
+    arms.append(arm(risk_in.withColumn("rule", rule_risk(r, w, d, s, x)), "rule_risk", "risk_label", "rule"))
+    if forest is not None:
+        arms.append(arm(models.risk_probabilities(forest, risk_in, "category"), "forest_true_category", "risk_label", "forest_risk"))
+    if forest is not None and enhanced is not None:
+        predicted_cat = on_holdout["enhanced"].select("doc_id", F.col("pred").alias("predicted_category"))
+        on_pred = models.risk_probabilities(forest, risk_in.join(predicted_cat, "doc_id"), "predicted_category")
+        hybrid = on_pred.withColumn("_h", hybrid_risk(F.col("forest_risk"), r, w, d, s, x)).withColumn("hybrid", F.col("_h.risk"))
+        arms += [arm(on_pred, "forest_predicted_category", "risk_label", "forest_risk"),
+                 arm(hybrid, "hybrid_risk", "risk_label", "hybrid")]
     out = arms[0]
     for a in arms[1:]:
         out = out.unionByName(a)
     return out
 
 
-def trained(spark: SparkSession, tables_dir: str) -> dict:
-    """Models from the store for this folder, training them first if absent."""
-    path = _store_path(spark, tables_dir)
-    loaded = models.load_models(spark, path)
-    if loaded is None:
-        return train_all(spark, tables_dir)
+def trained(spark: SparkSession, tables_dir: str, wanted: tuple[str, ...] = ("enhanced", "forest")) -> dict:
+    """The ``wanted`` models from the store for this folder, or trained now if the store lacks one."""
+    loaded = models.load_models(spark, _store_path(spark, tables_dir))
+    if loaded is None or "baseline" in wanted and not loaded[2]["baseline_grid"]:
+        return train_all(spark, tables_dir, wanted=wanted)
     enhanced, forest, manifest = loaded
-    return {"enhanced": enhanced, "forest": forest, "manifest": manifest, "path": path,
-            "predictions": spark.read.parquet(f"{path}/evaluation")}
+    return {"enhanced": enhanced, "forest": forest, "manifest": manifest, "path": _store_path(spark, tables_dir),
+            "predictions": spark.read.parquet(manifest["evaluation"])}
 
 
 def train_and_evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,13 +234,13 @@ def train_and_evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def train_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enhanced classifier's answers on the catalog evaluation rows and the holdout."""
-    preds = trained(spark, tables_dir)["predictions"]
+    preds = trained(spark, tables_dir, ("enhanced",))["predictions"]
     return preds.filter(F.col("arm").startswith("enhanced_"))
 
 
 def train_category_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline classifier's answers on the catalog evaluation rows and the holdout."""
-    preds = trained(spark, tables_dir)["predictions"]
+    preds = trained(spark, tables_dir, ("baseline",))["predictions"]
     return preds.filter(F.col("arm").startswith("baseline_"))
 
 
@@ -248,7 +259,7 @@ def tune_by_macro_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     store (training first when the store is empty). One row per
     (model, setting); ``best`` marks the refitted one.
     """
-    manifest = trained(spark, tables_dir)["manifest"]
+    manifest = trained(spark, tables_dir, ("baseline", "forest"))["manifest"]
     rows = [(model, json.dumps(point["settings"], sort_keys=True), point["macro_f1"], point["best"])
             for model, key in (("risk_forest", "risk_grid"), ("baseline_category", "baseline_grid"))
             for point in manifest.get(key, [])]

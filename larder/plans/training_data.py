@@ -87,9 +87,7 @@ def redact_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mask_profile_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile sheets with names and contact details masked."""
-    fields = cleaning.dedup_keyed_copies(load(spark, tables_dir, "profile_fields").select("workbook", "field", "value"),
-                                         ["workbook", "field"])
-    return cleaning.mask_profile_fields(fields)
+    return cleaning.mask_profile_fields(load(spark, tables_dir, "profile_fields").select("workbook", "field", "value"))
 
 
 def build_interview_samples(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -142,7 +140,7 @@ def assemble_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_training_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full preparation: samples, split, leakage filter, audit; writes all sets.
+    """The full preparation: samples, split and leakage filter; writes all sets.
 
     Returns one row per (dataset, sample) with the labelled sample columns.
     """
@@ -164,15 +162,17 @@ def split_disjointness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row audit of the hand-written samples, written beside the sets.
+    """One-row audit of the hand-written samples.
 
-    ``require_passed`` turns a failed audit into an error; the training job
-    calls it before fitting.
+    The row is written to the shared folder first. Then the job fails with
+    ``TrainingDataRejected`` if the audit did not pass.
     """
     result = cleaning.audit_training_set(blueprints(spark, tables_dir))
     out = output_dir(spark, "audit_training_set")
     result.write.parquet(out)
-    return spark.read.parquet(out)
+    written = spark.read.parquet(out)
+    require_passed(written)
+    return written
 
 
 class TrainingDataRejected(RuntimeError):
