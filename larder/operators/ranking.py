@@ -3,8 +3,8 @@
 ``row_number().over(Window.orderBy(...))`` with no partition key moves every
 row into one task, and a window partitioned by a low-cardinality label (4
 risk states, 7 categories) moves each label into one task. ``positions``
-instead range-partitions the rows on ``(group, order)``, numbers them inside
-each partition and adds each partition's offset within its group, taken from
+instead range-partitions the rows on ``(group, order)`` once, numbers them inside
+each partition as they lie there and adds each partition's offset within its group, taken from
 a per-partition count table of at most partitions x groups rows.
 """
 
@@ -31,22 +31,21 @@ def positions(df: DataFrame, order: list[Column], group: list[str] | None = None
     keys = [F.col(g) for g in group] + order
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # Rows of a group lie side by side in a partition, so its first row's number turns row numbers into positions.
+    ranged = ranged.withColumns({"_pid": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}).checkpoint(eager=True)
+    counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    local = Window.partitionBy(*group, "_pid").orderBy(*order)
     # A NULL group value is a group of its own: match group keys null-safely.
-    renamed = offsets.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_pid", "_offset")
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    cond = [numbered["_pid"] == renamed["_pid"]] + [
-        numbered[g].eqNullSafe(renamed[f"_g{i}"]) for i, g in enumerate(group)]
+    renamed = offsets.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_pid", "_offset", "_first")
+    cond = [ranged["_pid"] == renamed["_pid"]] + [
+        ranged[g].eqNullSafe(renamed[f"_g{i}"]) for i, g in enumerate(group)]
     # The offsets table has at most one row per (group, partition).
     return (
-        numbered.join(F.broadcast(renamed), cond)
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+        ranged.join(F.broadcast(renamed), cond)
+        .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long"))
         .drop(renamed["_pid"]).drop(*[f"_g{i}" for i in range(len(group))])
-        .drop("_pid", "_local", "_offset")
+        .drop("_pid", "_row", "_offset", "_first")
     )
 
 

@@ -301,10 +301,19 @@ def score_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_uploads_with_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full scoring with freshly trained (or stored) models."""
+    """Score every uploaded row with the models in the store, or by rules alone while there is no store."""
     from larder.plans import uploads
 
-    bundle = trained(spark, tables_dir)
+    loaded = models.load_models(spark, _store_path(spark, tables_dir))
+    if loaded is None:
+        return uploads.score_uploads_rule_only(spark, tables_dir)
+    enhanced, forest, manifest = loaded
     inputs = uploads.scoring_input(spark, tables_dir)
-    return scoring.score_with_stored_models(inputs, model_outputs(spark, tables_dir, inputs, bundle))
+    scores = model_outputs(spark, tables_dir, inputs, {"enhanced": enhanced, "forest": forest, "manifest": manifest})
+    return scoring.score_with_stored_models(inputs, scores).select(uploads.SCORE_COLUMNS)
+
 
+def train_and_score_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the category and risk models unless they are stored, and score every uploaded row with them."""
+    trained(spark, tables_dir)
+    return score_uploads_with_models(spark, tables_dir)

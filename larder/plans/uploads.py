@@ -20,6 +20,11 @@ from larder.operators.cleaning import UPLOAD_KEY
 from larder.sources.tables import bounded_broadcast, load, output_dir
 
 ROW_COLUMNS = ["upload_id", "row_no", "item_name", "description", *L.FEATURES, "category_override"]
+SCORE_COLUMNS = [
+    *UPLOAD_KEY, "predicted_category", "risk_category", "predicted_risk", "risk_decision_source",
+    "estimated_remaining_days", "advice", "category_confidence", "risk_confidence",
+    "needs_category_review", "needs_risk_review",
+]
 
 
 def upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,11 +150,7 @@ def explain_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_uploads_rule_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every item without models and writes the scored table."""
-    scored = scoring.score_rule_only(scoring_input(spark, tables_dir)).select(
-        *UPLOAD_KEY, "predicted_category", "risk_category", "predicted_risk", "risk_decision_source",
-        "estimated_remaining_days", "advice", "category_confidence", "risk_confidence",
-        "needs_category_review", "needs_risk_review",
-    )
+    scored = scoring.score_rule_only(scoring_input(spark, tables_dir)).select(SCORE_COLUMNS)
     out = output_dir(spark, "score_uploads_rule_only")
     scored.write.parquet(out)
     return spark.read.parquet(out)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import cleaning
-from larder.plans import catalog, evaluation, feedback, streams, training_data, uploads
+from larder.plans import catalog, evaluation, feedback, stock, streams, training_data, uploads
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -78,6 +78,9 @@ CASES = {
     "ingest_feedback_stream": (streams.ingest_feedback_stream, streams.INGEST_FEEDBACK_STREAM_SQL),
     "feedback_rejections_by_day_stream": (streams.feedback_rejections_by_day_stream,
                                           streams.FEEDBACK_REJECTIONS_BY_DAY_STREAM_SQL),
+    "score_dated_uploads": (stock.score_dated_uploads, stock.SCORE_DATED_UPLOADS_SQL),
+    "restock_demand_by_week": (stock.restock_demand_by_week, stock.RESTOCK_DEMAND_BY_WEEK_SQL),
+    "stock_changes": (stock.stock_changes, stock.STOCK_CHANGES_SQL),
     "score_uploads_stream": (streams.score_uploads_stream, streams.SCORE_UPLOADS_STREAM_SQL),
 }
 
