@@ -16,6 +16,7 @@ from larder.operators import cleaning, datasets, survey
 from larder.operators.survey import DEFAULT_AS_OF
 from larder.functions import lexicon as L
 from larder.plans import sql_parts as P
+from larder.sources import files
 from larder.sources.tables import load, output_dir
 
 SURVEY_COLUMNS = ["row_uid", "seq_cell", "item_name", "description", "category_cell", "used_time_cell",
@@ -190,8 +191,29 @@ def require_passed(audit: DataFrame) -> None:
         )
 
 
+def write_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand the interview rows over as CSV with a byte order mark and as gzip CSV, and read both back.
+
+    One row per format and row, with the table's columns and types.
+    """
+    rows = load(spark, tables_dir, "survey_rows")
+    folder, back = output_dir(spark, "write_dataset"), []
+    for name, options in (("bom_csv", {"bom": True}), ("gzip_csv", {"compression": "gzip"})):
+        files.write_dataset(rows, f"{folder}/{name}", rows.columns, **options)
+        read = files.read_dataset(spark, f"{folder}/{name}", rows.columns)
+        back.append(read.select(F.lit(name).alias("format"), *[F.col(f.name).cast(f.dataType) for f in rows.schema]))
+    return back[0].unionByName(back[1])
+
+
 # SQL (DuckDB) stating what the jobs above return.
 
+WRITE_DATASET_SQL = """
+SELECT format, row_uid, nullif(workbook, '') AS workbook, nullif(sheet, '') AS sheet, row_no, """ + ", ".join(
+    f"nullif({c}, '') AS {c}" for c in (
+        "seq_cell", "item_name", "description", "category_cell", "used_time_cell", "remaining_cell", "frequency_cell",
+        "users_cell", "shelf_life_cell", "judgment_cell", "notes_cell")) + """
+FROM survey_rows CROSS JOIN (VALUES ('bom_csv'), ('gzip_csv')) AS f(format)"""
+
 _AS_OF = DEFAULT_AS_OF.isoformat()
 _T = {c: P.text_or_empty(c) for c in ["used_time_cell", "remaining_cell", "frequency_cell", "users_cell",
                                        "shelf_life_cell"]}

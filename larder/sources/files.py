@@ -48,8 +48,9 @@ def read_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     """A header CSV dataset (UTF-8 with or without BOM, plain or gzip) as strings.
 
     Columns come out in ``columns`` order; a column the files lack is NULL,
-    extra file columns are dropped. A missing or empty path gives an empty
-    table with the same columns.
+    extra file columns are dropped. Every value returns as it was written, but
+    an empty text is NULL. A missing or empty path gives an empty table with the
+    same columns.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
     try:
@@ -60,7 +61,7 @@ def read_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFram
             return spark.createDataFrame([], schema)
         raise
     present = {c.lstrip(BOM).strip(): c for c in df.columns}
-    return df.select(*[(F.col(f"`{present[c]}`") if c in present else F.lit(None)).cast("string").alias(c)
+    return df.select(*[(F.nullif(F.col(f"`{present[c]}`"), F.lit("")) if c in present else F.lit(None)).cast("string").alias(c)
                        for c in columns])
 
 
@@ -73,7 +74,8 @@ def write_dataset(df: DataFrame, path: str, columns: list[str], compression: str
     """
     names = [(BOM + c) if bom and i == 0 else c for i, c in enumerate(columns)]
     writer = df.select(*[F.col(c).alias(n) for c, n in zip(columns, names)]).write.mode(mode).option(
-        "header", True).option("escape", '"').option("encoding", "UTF-8")
+        "header", True).option("escape", '"').option("encoding", "UTF-8").option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)

@@ -80,6 +80,7 @@ CASES = {
                                           streams.FEEDBACK_REJECTIONS_BY_DAY_STREAM_SQL),
     "score_dated_uploads": (stock.score_dated_uploads, stock.SCORE_DATED_UPLOADS_SQL),
     "restock_demand_by_week": (stock.restock_demand_by_week, stock.RESTOCK_DEMAND_BY_WEEK_SQL),
+    "write_dataset": (training_data.write_dataset, training_data.WRITE_DATASET_SQL),
     "stock_changes": (stock.stock_changes, stock.STOCK_CHANGES_SQL),
     "score_uploads_stream": (streams.score_uploads_stream, streams.SCORE_UPLOADS_STREAM_SQL),
 }
