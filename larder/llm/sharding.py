@@ -9,6 +9,8 @@ places of others, documents without links first, as they cut nothing.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,15 @@ def propagate(members: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) ->
     even = max(1.0, members.count() / shards)
     sizes = members.filter("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("size") / F.greatest(F.lit(1.0), F.lit(even / 4))).cast("long"))
-    now = members.join(sizes, "link", "left").select(
+    dealt = members.join(sizes, "link", "left").select(
         "id", F.when(F.col("size").isNotNull(), F.xxhash64("link", part)).alias("link"),
         F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")).checkpoint()
+    alone, now = dealt.filter("link is null"), dealt.filter("link is not null")  # only linked rows ever move here
+    settled = _sizes(alone)
     for round_ in range(rounds):
-        held = {row["shard"]: row["count"] for row in now.groupBy("shard").count().collect()}  # one row per shard
+        held = settled + _sizes(now)
         crowded = F.col("shard").isin([shard for shard, n in held.items() if n > SLACK * even])
-        votes = now.filter("link is not null").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("votes"))
+        votes = now.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("votes"))
         wish = votes.groupBy("link").agg(
             F.max(F.struct(~crowded, "votes", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"),
             F.sum("votes").alias("size")).select("link", F.col("best.shard").alias("to"),
@@ -51,7 +55,12 @@ def propagate(members: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) ->
         draw = F.pmod(F.xxhash64("link", F.lit(round_)), F.lit(1_000_000)) / 1_000_000
         moves = wish.filter(draw < F.element_at(quota, F.col("to"))).select("link", "to")
         now = now.join(moves, "link", "left").select("id", "link", F.coalesce("to", "shard").alias("shard")).checkpoint()
-    return now
+    return now.unionByName(alone)
+
+
+def _sizes(assigned: DataFrame) -> Counter[int]:
+    """The number of rows of each shard."""
+    return Counter({row["shard"]: row["count"] for row in assigned.groupBy("shard").count().collect()})
 
 
 def even_out(assigned: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -61,7 +70,7 @@ def even_out(assigned: DataFrame, shards: int = SHARDS) -> DataFrame:
     that is too large, the rows without a link leave first.
     """
     placed = positions(assigned, [F.col("link").isNull(), F.col("link"), F.col("id")], ["shard"], "place").checkpoint()
-    held = {row["shard"]: row["count"] for row in placed.groupBy("shard").count().collect()}  # one row per shard
+    held = _sizes(placed)
     total = sum(held.values())
     largest_first = sorted(range(shards), key=lambda s: (-held.get(s, 0), s))
     size = {s: total // shards + (rank < total % shards) for rank, s in enumerate(largest_first)}
