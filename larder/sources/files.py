@@ -1,16 +1,13 @@
 """File sources and sinks: header CSV datasets, uploaded lists and interview workbooks.
 
-Folders of files are read with Spark's ``binaryFile`` source, so each file
-is one row and files spread over tasks. Decoding a file (choosing its
-encoding, splitting CSV records, reading workbook cells) runs inside
-``mapInPandas``, one file at a time, and yields one row per record with
-its cells as strings; every typed projection afterwards is a Spark
-expression. A file is bounded (an uploaded list or one workbook), so no
-task ever holds more than one file's rows.
-
-Workbooks (.xlsx) are zip archives of XML parts. The reader takes each
-cell's cached value (never a formula), resolving shared strings, inline
-strings, booleans and numbers, using only the standard library.
+Lists and workbooks come as a table with one row per file: its name and its bytes.
+That is what Spark's ``binaryFile`` source gives for a folder (``folder_files``), or
+what a table of handed-in files holds. Each file is decoded once, inside
+``mapInPandas``: one row per record, with its cells as strings. What follows are
+Spark expressions. A file that cannot be decoded gives one row with its ``error``.
+
+Workbooks (.xlsx) are zip archives of XML parts. The reader takes each cell's
+stored value, never its formula. It needs only the standard library.
 """
 
 from __future__ import annotations
@@ -20,13 +17,16 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from larder.functions import lexicon as L
 from larder.functions.text import trim_ws
@@ -37,8 +37,13 @@ BOM = "\ufeff"
 SURVEY_SHEET = "真实物品样本"
 PROFILE_SHEET = "用户基本信息"
 SURVEY_FIRST_ROW = 6
+# Cells of the interview sheet, columns A to M.
+SURVEY_CELLS = ["seq_cell", "item_name", "description", "category_cell", "used_time_cell", "remaining_cell",
+                "frequency_cell", "users_cell", "shelf_life_cell", "judgment_cell", "price_cell", "photo_cell",
+                "notes_cell"]
 
-RECORD_SCHEMA = "path string, encoding string, sheet string, row_no int, cells array<string>"
+RECORD_SCHEMA = ("encoding string, sheet string, row_no int, header array<string>, cells array<string>, "
+                 "error string")
 
 
 # ------------------------------------------------------------------ CSV datasets
@@ -47,6 +52,7 @@ RECORD_SCHEMA = "path string, encoding string, sheet string, row_no int, cells a
 def read_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A header CSV dataset (UTF-8 with or without BOM, plain or gzip) as strings.
 
+    All files have the same header; ``read_mixed_datasets`` reads those that differ.
     Columns come out in ``columns`` order; a column the files lack is NULL,
     extra file columns are dropped. Every value returns as it was written, but
     an empty text is NULL. A missing or empty path gives an empty table with the
@@ -56,15 +62,40 @@ def read_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     try:
         df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
               .option("encoding", "UTF-8").option("inferSchema", False).csv(path))
-    except Exception as exc:  # only a path that does not exist means "no rows yet"
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    except AnalysisException as exc:  # only a path that does not exist means "no rows yet"
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
     present = {c.lstrip(BOM).strip(): c for c in df.columns}
     return df.select(*[(F.nullif(F.col(f"`{present[c]}`"), F.lit("")) if c in present else F.lit(None)).cast("string").alias(c)
                        for c in columns])
 
 
+def read_mixed_datasets(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """All header CSV files under ``path``, each with its own header, as one table of strings.
+
+    Values are matched by column name, so files may order their columns
+    differently, lack some (NULL) or have others (dropped). Files may be plain or
+    gzip, with or without a byte order mark; empty files add no rows. Names hold
+    no commas. One pass over the text finds the headers, a second one reads the
+    values by position.
+    """
+    source = spark.read.option("recursiveFileLookup", True).option("encoding", "UTF-8")
+    first = F.min_by("value", F.struct("start", "line"))
+    headers = (source.text(path).filter("value <> ''")
+               .select("value", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"))
+               .groupBy("_file").agg(first.alias("names"))
+               .select("_file", F.transform(F.split("names", ","), lambda n: F.btrim(n, F.lit(f'{BOM}" '))).alias("_names")))
+    width = headers.agg(F.max(F.size("_names"))).first()[0] or 1
+    cells = [f"_{i}" for i in range(width)]
+    rows = (source.schema(", ".join(f"{c} string" for c in cells)).option("header", True).option("multiLine", True)
+            .option("escape", '"').csv(path).select(F.array(*cells).alias("_cells"), F.col("_metadata.file_path").alias("_file")))
+    place = {c: F.array_position("_names", F.lit(c)).cast("int") for c in columns}
+    return rows.join(headers, "_file").select(*[
+        F.when(place[c] > 0, F.nullif(F.try_element_at("_cells", place[c]), F.lit(""))).alias(c) for c in columns])
+
+
 def write_dataset(df: DataFrame, path: str, columns: list[str], compression: str | None = None,
                   bom: bool = False, mode: str = "errorifexists") -> None:
     """Write ``columns`` of ``df`` in that order as header CSV.
@@ -84,106 +115,143 @@ def write_dataset(df: DataFrame, path: str, columns: list[str], compression: str
 # ------------------------------------------------------------------ file decoding
 
 
-def decode_text(data: bytes, declared: str | None = None) -> tuple[str, str]:
-    """(text, encoding): the declared encoding if it decodes, else UTF-8, GB18030, GBK in turn."""
-    tried = ([declared] if declared else []) + UPLOAD_ENCODINGS
-    for enc in tried:
+class UnreadableFile(ValueError):
+    """A file that is damaged, or not what its name says."""
+
+
+def decode_text(data: bytes) -> tuple[str, str]:
+    """(text, encoding): the first of UTF-8, GB18030 and GBK that fits every byte."""
+    for encoding in UPLOAD_ENCODINGS:
         try:
-            return data.decode(enc), enc
-        except (UnicodeDecodeError, LookupError):
+            return data.decode(encoding), encoding
+        except UnicodeDecodeError:
             continue
-    return data.decode("gbk", errors="replace"), "gbk"
+    raise UnreadableFile("the bytes fit none of " + ", ".join(UPLOAD_ENCODINGS))
 
 
-def _csv_records(path: str, data: bytes) -> Iterator[tuple]:
-    text, enc = decode_text(data)
-    for i, record in enumerate(csv.reader(io.StringIO(text.lstrip(BOM)))):
-        yield path, enc, None, i, list(record)
+def csv_records(data: bytes) -> tuple[str, list[tuple[int, list[str]]]]:
+    """(encoding, [(record number, cells)]) of a CSV file, without its blank lines."""
+    text, encoding = decode_text(data)
+    csv.field_size_limit(max(len(text) + 1, csv.field_size_limit()))
+    try:
+        return encoding, [(n, cells) for n, cells in enumerate(filter(None, csv.reader(io.StringIO(text, newline=""))))]
+    except csv.Error as exc:
+        raise UnreadableFile(f"not a CSV file: {exc}") from exc
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+# Built-in number formats that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
 
-def _column_index(letters: str) -> int:
+def _column_index(reference: str) -> int:
+    """The 0-based column of a cell such as ``AB12``."""
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
+    for letter in re.match("[A-Z]+", reference).group():
+        n = n * 26 + ord(letter) - 64
     return n - 1
 
 
-def _cell_text(cell, shared: list[str]) -> str | None:
-    kind = cell.get("t")
+def _date_styles(archive: zipfile.ZipFile) -> set[int]:
+    """The numbers of the cell styles that show a date."""
+    if "xl/styles.xml" not in archive.namelist():
+        return set()
+    root = ElementTree.fromstring(archive.read("xl/styles.xml"))
+    dates = _DATE_FORMATS | {int(f.get("numFmtId")) for f in root.iterfind("m:numFmts/m:numFmt", _NS)
+                             if re.search("[ymdhs]", re.sub(r'"[^"]*"|\\.|\[[^]]*]', "", f.get("formatCode", "").lower()))}
+    return {i for i, style in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)) if int(style.get("numFmtId", 0)) in dates}
+
+
+def _cell_text(cell: ElementTree.Element, shared: list[str], dates: set[int]) -> str | None:
+    kind = cell.get("t", "n")
     if kind == "inlineStr":
         return "".join(t.text or "" for t in cell.iterfind(".//m:t", _NS))
-    value = cell.find("m:v", _NS)
-    if value is None or value.text is None:
+    text = cell.findtext("m:v", None, _NS)
+    if not text:
         return None
     if kind == "s":
-        return shared[int(value.text)]
+        return shared[int(text)]
     if kind == "b":
-        return "TRUE" if value.text == "1" else "FALSE"
-    text = value.text
-    if kind is None and re.fullmatch(r"-?\d+\.0+", text):
-        text = text.split(".")[0]
-    return text
-
-
-def workbook_sheets(data: bytes) -> dict[str, list[tuple[int, list[str | None]]]]:
-    """Sheet name -> [(1-based row number, cells)] with cached values of an .xlsx file."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        names = set(z.namelist())
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = ["".join(t.text or "" for t in si.iterfind(".//m:t", _NS)) for si in root.iterfind("m:si", _NS)]
-        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels.iterfind("p:Relationship", _NS)}
-        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
-        out = {}
-        for sheet in book.iterfind("m:sheets/m:sheet", _NS):
-            target = targets[sheet.get(f"{{{_NS['r']}}}id")]
-            part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-            rows = []
-            for row in ElementTree.fromstring(z.read(part)).iterfind("m:sheetData/m:row", _NS):
-                cells: dict[int, str | None] = {}
-                for cell in row.iterfind("m:c", _NS):
-                    ref = _CELL_REF.match(cell.get("r", ""))
-                    idx = _column_index(ref.group(1)) if ref else len(cells)
-                    cells[idx] = _cell_text(cell, shared)
-                width = max(cells) + 1 if cells else 0
-                rows.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
-            out[sheet.get("name")] = rows
-    return out
-
-
-def _file_records(batches: Iterator[pd.DataFrame], sheets: dict[str, int] | None) -> Iterator[pd.DataFrame]:
-    """Records of each file in the batch: CSV lines, or rows of the chosen sheets from ``first_row``."""
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            if path.lower().endswith(".xlsx"):
-                book = workbook_sheets(bytes(content))
-                wanted = {name: 1 for name in list(book)[:1]} if sheets is None else sheets
-                for name, start in wanted.items():
-                    out.extend((path, "xlsx", name, n, cells) for n, cells in book.get(name, []) if n >= start)
-            else:
-                out.extend(_csv_records(path, bytes(content)))
-        yield pd.DataFrame(out, columns=["path", "encoding", "sheet", "row_no", "cells"])
-
-
-def read_records(spark: SparkSession, folder: str, glob: str, sheets: dict[str, int] | None = None) -> DataFrame:
-    """(path, encoding, sheet, row_no, cells): every record of the matching files in ``folder``.
-
-    CSV files give one record per line (row 0 is the header line);
-    workbooks give the rows of ``sheets`` (name -> first row), or of their
-    first sheet from row 1 when ``sheets`` is None.
+        return "TRUE" if text == "1" else "FALSE"
+    if kind == "n" and int(cell.get("s", 0)) in dates:
+        moment = datetime(1899, 12, 30) + timedelta(seconds=round(float(text) * 86400))
+        return moment.isoformat(" ").removesuffix(" 00:00:00")
+    return re.sub(r"^(-?\d+)\.0+$", r"\1", text) if kind == "n" else text
+
+
+def workbook_records(data: bytes, names: list[str] | None = None) -> dict[str, list[tuple[int, list[str | None]]]]:
+    """Sheet name -> [(row number, cells)] for the sheets in ``names``, or the first sheet.
+
+    Dates come as ``2026-05-19``, with the time if there is one. Rows without a value are left out.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option(
+    try:
+        with zipfile.ZipFile(io.BytesIO(data)) as archive:
+            def part(name: str) -> ElementTree.Element:
+                return ElementTree.fromstring(archive.read(name))
+
+            shared = []
+            if "xl/sharedStrings.xml" in archive.namelist():
+                shared = ["".join(t.text or "" for t in item.iterfind(".//m:t", _NS))
+                          for item in part("xl/sharedStrings.xml").iterfind("m:si", _NS)]
+            dates = _date_styles(archive)
+            targets = {r.get("Id"): r.get("Target") for r in part("xl/_rels/workbook.xml.rels").iterfind("p:Relationship", _NS)}
+            parts = {s.get("name"): posixpath.normpath(posixpath.join("/xl", targets[s.get(f"{{{_NS['r']}}}id")])).lstrip("/")
+                     for s in part("xl/workbook.xml").iterfind("m:sheets/m:sheet", _NS)}
+            found = {}
+            for name in names or list(parts)[:1]:
+                found[name] = rows = []
+                for row in part(parts[name]).iterfind("m:sheetData/m:row", _NS):
+                    cells = {_column_index(c.get("r")): _cell_text(c, shared, dates) for c in row.iterfind("m:c", _NS)}
+                    if any(value is not None for value in cells.values()):
+                        rows.append((int(row.get("r")), [cells.get(i) for i in range(max(cells) + 1)]))
+            return found
+    except (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError) as exc:
+        raise UnreadableFile(f"not a whole workbook: {exc}") from exc
+
+
+def _decoded(name: str, data: bytes, sheets: dict[str, int] | None) -> list[tuple]:
+    """The records of one file in the order of ``RECORD_SCHEMA``."""
+    try:
+        if sheets is not None:
+            return [("xlsx", sheet, n, None, cells, None) for sheet, rows in workbook_records(data, list(sheets)).items()
+                    for n, cells in rows if n >= sheets[sheet]]
+        if name.lower().endswith(".xlsx"):
+            encoding, [(sheet, rows)] = "xlsx", workbook_records(data).items()
+        else:
+            (encoding, rows), sheet = csv_records(data), None
+        if not rows:
+            raise UnreadableFile("no header")
+        (top, header), *rows = rows
+        return [(encoding, sheet, n - top, header, cells, None) for n, cells in rows]
+    except UnreadableFile as exc:
+        return [(None, None, None, None, None, str(exc))]
+
+
+def file_records(files: DataFrame, key: str, name: str, sheets: dict[str, int] | None = None) -> DataFrame:
+    """Every record of ``files`` (columns ``key``, ``name`` and ``content``), with its file's ``key``.
+
+    With ``sheets`` (name -> first row), the rows of those sheets of workbooks.
+    Without, the rows of a list: a CSV file, or the first sheet of a workbook. Then
+    the first record is the ``header``, which each row carries, and ``row_no``
+    counts from it. Tasks decode one file at a time.
+    """
+    schema = T.StructType([T.StructField(key, files.schema[key].dataType), *T.StructType.fromDDL(RECORD_SCHEMA)])
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file, title, content in zip(batch["file"], batch["title"], batch["content"]):
+                yield pd.DataFrame([(file, *record) for record in _decoded(title or "", content or b"", sheets)],
+                                   columns=schema.names)
+
+    return files.select(F.col(key).alias("file"), F.col(name).alias("title"), "content").mapInPandas(decode, schema)
+
+
+def folder_files(spark: SparkSession, folder: str, glob: str = "*.{csv,xlsx,CSV,XLSX}") -> DataFrame:
+    """(path, content) of the matching files in ``folder`` and the folders in it."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", glob).option(
         "recursiveFileLookup", True).load(folder).select("path", "content")
-    return files.mapInPandas(lambda it: _file_records(it, sheets), StructType.fromDDL(RECORD_SCHEMA))
 
 
 # ------------------------------------------------------------------ inventory lists
@@ -207,52 +275,33 @@ def _renamer(header: Column, legacy: str, target: str):
     return rename
 
 
-def inventory_lists(records: DataFrame) -> DataFrame:
-    """One string row per list row: (path, encoding, row_no, the 10 known columns).
+def read_inventory_files(files: DataFrame, key: str = "path", name: str = "path") -> DataFrame:
+    """Handed-in lists (.csv in any of the accepted encodings, or .xlsx) as one string table.
 
-    The header is each file's first record; a known column the header lacks
-    is NULL. ``row_no`` is the 1-based position in the list. The header
-    join is on the file path: one header row per file.
+    One row per list row: ``key``, encoding, row_no (from 1), the 10 known columns
+    and error. A known column that the header lacks is NULL. A file that cannot be
+    read gives one row with only its ``key`` and the error.
     """
-    is_header = F.col("row_no") == F.when(F.col("encoding") == "xlsx", F.lit(1)).otherwise(F.lit(0))
-    headers = records.filter(is_header).select("path", canonical_header(F.col("cells")).alias("_header"))
-    body = records.filter(~is_header)
-    joined = body.join(headers, "path")
-    first_body = F.when(F.col("encoding") == "xlsx", F.lit(1)).otherwise(F.lit(0))
-    cols = [F.col("path"), F.col("encoding"), (F.col("row_no") - first_body).cast("int").alias("row_no")]
-    for name, alias in L.UPLOAD_HEADERS:
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        cols.append(F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int"))).alias(alias))
-    return joined.select(*cols)
-
-
-def read_inventory_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every uploaded list (.csv in any of the accepted encodings, or .xlsx) under ``folder`` as one string table."""
-    records = read_records(spark, folder, "*.{csv,xlsx,CSV,XLSX}")
-    return inventory_lists(records)
+    records = file_records(files, key, name).withColumn("_header", canonical_header(F.col("header")))
+    known = [F.try_element_at("cells", F.nullif(F.array_position("_header", F.lit(title)), F.lit(0)).cast("int")).alias(alias)
+             for title, alias in L.UPLOAD_HEADERS]
+    return records.select(key, "encoding", "row_no", *known, "error")
 
 
 # ------------------------------------------------------------------ interview workbooks
 
 
-def read_interview_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(survey rows, profile fields) of every interview workbook under ``folder``.
+def read_interview_workbooks(files: DataFrame, key: str = "path", name: str = "path") -> DataFrame:
+    """The item rows and profile fields of interview workbooks, one row each.
 
-    Survey rows: sheet 真实物品样本 from row 6, cells in sheet order as the
-    named survey cells. Profile fields: sheet 用户基本信息, one (field, value)
-    per row with a non-blank field.
+    Rows of sheet 真实物品样本 (from row 6) fill the columns of ``SURVEY_CELLS``, rows of
+    sheet 用户基本信息 fill field and value. A workbook that cannot be read gives one
+    row with only its ``key`` and the error.
     """
-    records = read_records(spark, folder, "*.xlsx", {SURVEY_SHEET: SURVEY_FIRST_ROW, PROFILE_SHEET: 1})
-    workbook = F.element_at(F.split(F.col("path"), "/"), -1)
-    survey = records.filter(F.col("sheet") == SURVEY_SHEET).select(
-        workbook.alias("workbook"), "sheet", "row_no",
-        *[F.try_element_at(F.col("cells"), F.lit(i + 1)).alias(c) for i, c in enumerate(SURVEY_CELLS)])
-    profile = records.filter(F.col("sheet") == PROFILE_SHEET).select(
-        workbook.alias("workbook"), trim_ws(F.try_element_at(F.col("cells"), F.lit(1))).alias("field"),
-        F.try_element_at(F.col("cells"), F.lit(2)).alias("value")).filter(F.coalesce(F.col("field"), F.lit("")) != "")
-    return survey, profile
-
-
-# Cells of the interview sheet, in column order.
-SURVEY_CELLS = ["seq_cell", "item_name", "description", "category_cell", "used_time_cell", "remaining_cell",
-                "frequency_cell", "users_cell", "shelf_life_cell", "judgment_cell", "notes_cell"]
+    records = file_records(files, key, name, {SURVEY_SHEET: SURVEY_FIRST_ROW, PROFILE_SHEET: 1})
+
+    def cells(sheet: str, names: list[str]) -> list[Column]:
+        return [F.when(F.col("sheet") == sheet, F.try_element_at("cells", F.lit(i + 1))).alias(c) for i, c in enumerate(names)]
+
+    return records.select(key, "sheet", "row_no", *cells(SURVEY_SHEET, SURVEY_CELLS),
+                          *cells(PROFILE_SHEET, ["field", "value"]), "error")
