@@ -26,7 +26,7 @@ from larder.sources.tables import ensure_checkpoint_dir, load
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5  # finds a pair of similarity 0.8 with probability 0.9996
-SEARCHES = 4  # members of a bucket with several classes that each turn compares with the others
+SEARCHES = 4  # members of a bucket with several classes that are compared with all others
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Where a uniform 32-bit number reaches the next count of a Poisson distribution with mean 1.
@@ -116,16 +116,16 @@ def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([jaccard(x, y) for x, y in zip(a, b)], dtype=float)
 
 
-def _across_classes(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+def _across_classes(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts that share a bucket but no class yet, ``a`` being one of a few members of small classes.
 
-    Each ``turn`` draws other members. The number of pairs grows with the size of a bucket, not with its square.
+    The number of pairs grows with the size of a bucket, not with its square.
     """
     members = buckets.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left").select(
         "band", "text_id", F.coalesce("component", "text_id").alias("component"))
     classes = members.groupBy("band", "component").agg(
-        F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("text_id", F.lit(turn)), "text_id")).alias("drawn"))
-    smallest = classes.groupBy("band", F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(SEARCHES)).alias("part")).agg(
+        F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("band", "text_id"), "text_id")).alias("drawn"))
+    smallest = classes.groupBy("band", F.pmod(F.xxhash64("component"), F.lit(SEARCHES)).alias("part")).agg(
         F.min(F.struct("size", "drawn", "component")).alias("from"))
     return members.join(smallest.select("band", "from"), "band").filter("component <> from.component").select(
         F.col("from.drawn.text_id").alias("a"), F.col("text_id").alias("b"))
@@ -138,9 +138,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``similarity`` connect. Equal texts are folded into one before any join, so a
     text that a third of all rows share is compared once. In each band bucket all
     texts are compared with one of them, a different one in each band, never all
-    with all. Buckets that then hold several classes are searched again from members
-    of their small classes, until a search finds no new link. Null texts count as
-    empty. Empty texts, and texts without a word, only match equal ones.
+    with all. Buckets that then hold several classes are searched again, from a few
+    members of their small classes. Null texts count as empty. Empty texts, and texts without a word, only match equal ones.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     plain = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
@@ -164,10 +163,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     groups = connected_components(links(
         crowded.filter("draw <> centre").select("band", F.col("text_id").alias("a"))
         .join(crowded.filter("draw = centre").select("band", F.col("text_id").alias("b")), "band")))
-    turn = 0
-    while not (found := links(_across_classes(crowded, groups, turn := turn + 1))).isEmpty():
-        groups = connected_components(found.union(groups.select("node", "component")))
-    groups = groups.withColumnRenamed("node", "text_id")
+    groups = connected_components(links(_across_classes(crowded, groups)).union(groups)).withColumnRenamed("node", "text_id")
     grouped = signed.select("key", "text_id").join(groups, "text_id", "left").withColumn(
         "component", F.coalesce("component", "text_id"))
     smallest = grouped.groupBy("component").agg(F.min("key").alias("class_id"))
