@@ -139,7 +139,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     text that a third of all rows share is compared once. In each band bucket all
     texts are compared with one of them, a different one in each band, never all
     with all. Buckets that then hold several classes are searched again, from a few
-    members of their small classes. Null texts count as empty. Empty texts, and texts without a word, only match equal ones.
+    members of their small classes. Null texts count as empty. Empty texts, and texts without a word,
+    only match equal ones.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     plain = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
