@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.sources.tables import ensure_checkpoint_dir
@@ -38,3 +40,30 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         seen = now
     return stars.select(a.alias("node"), b.alias("component")).union(stars.select(b, b)).distinct()
+
+
+def components_of_buckets(members: DataFrame, links: Callable[[DataFrame], DataFrame], may_link: Column | None = None) -> DataFrame:
+    """The connected components of all links between any two members of one bucket.
+
+    ``members`` has a bucket, a node and what ``may_link`` compares, a cheap test on
+    the columns of ``x`` and ``y``. ``links`` keeps the linked ones of the pairs (a, b).
+    Each member is first compared with one of its bucket, another one in each bucket,
+    which connects most of a large group. Then all pairs follow that are still in
+    different components, so no connection is missed.
+    """
+    test = F.lit(True) if may_link is None else may_link
+    same = F.col("x.bucket") == F.col("y.bucket")
+
+    def pairs(x: DataFrame, y: DataFrame, wanted: Column) -> DataFrame:
+        return x.alias("x").join(y.alias("y"), same & wanted & test).select(
+            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().checkpoint()
+
+    centres = members.groupBy("bucket").agg(
+        F.min_by(F.struct(*members.columns), F.xxhash64("bucket", "node")).alias("centre")).select("centre.*")
+    groups = connected_components(links(pairs(members, centres, F.col("x.node") != F.col("y.node"))))
+    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("bucket"))
+    unsettled = grouped.join(mixed, "bucket", "left_semi").checkpoint()
+    rest = pairs(unsettled, unsettled, (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")))
+    return connected_components(links(rest).union(groups.select("node", "component")))

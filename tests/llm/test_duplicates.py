@@ -72,6 +72,19 @@ def test_lines_equal_or_edited_keep_their_first_occurrence(spark):
     assert lines.drop_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_all_similar_lines_are_linked(spark):
+    r, texts = random.Random(5), []
+    for n in (10, 11, 15, 20, 37, 50, 100):
+        for _ in range(12):
+            line = [f"w{int(5000 * r.random() ** 3)}" for _ in range(n)]
+            other = list(line)
+            for place in r.sample(range(n), n // 5):  # as many edits as similarity 0.8 allows
+                other[place] = f"new{r.randint(0, 10**9)}"
+            texts += [line, other]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(x.doc_id for x in lines.repeated_lines(frame).collect()) == list(range(1, len(texts), 2))
+
+
 def plain_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
