@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.llm.components import connected_components
+from larder.llm.components import components_of_buckets
 from larder.llm.hashing import blocks, mix, word_hashes
 from larder.sources.tables import ensure_checkpoint_dir, load
 
@@ -120,29 +120,28 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     A class holds equal texts and all that verified links of at least
     ``similarity`` connect. Equal texts are folded into one before any join, so a
-    text that a third of all rows share is compared once. In each band bucket all
-    texts are compared with one of them, a different one in each band, never all
-    with all. Null texts count as empty. Empty texts, and texts without a word,
-    only match equal ones.
+    text that a third of all rows share is compared once. All texts that share a band
+    are compared, except those that other links connect already. Null texts count as
+    empty. Empty texts, and texts without a word, only match equal ones.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     plain = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
         "text_id", F.md5("text"))
     signed = plain.select("key", "text_id", _bands("text").alias("bands")).checkpoint()
-    buckets = (signed.dropDuplicates(["text_id"]).select("text_id", F.explode("bands").alias("band"))
-               .withColumn("draw", F.xxhash64("band", "text_id")))
-    centres = (buckets.groupBy("band").agg(F.min("draw").alias("centre"), F.max("draw").alias("other"))
-               .filter("centre < other").select("band", "centre"))
-    crowded = buckets.join(centres, "band").select("band", "text_id", "draw", "centre").checkpoint()
-    pairs = (crowded.filter("draw <> centre").select("band", F.col("text_id").alias("a"))
-             .join(crowded.filter("draw = centre").select("band", F.col("text_id").alias("b")), "band")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    wanted = crowded.select("text_id").distinct()
-    texts = plain.select("text_id", "text").join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
-    links = (pairs.join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
-             .filter(_similarity("text_a", "text_b") >= similarity).select("a", "b"))
-    groups = connected_components(links).withColumnRenamed("node", "text_id")
+    buckets = signed.dropDuplicates(["text_id"]).select(F.explode("bands").alias("bucket"), F.col("text_id").alias("node"))
+    shared = (buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+              .filter("low < high").select("bucket"))
+    members = buckets.join(shared, "bucket").checkpoint()
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of texts that are similar enough."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+        texts = plain.select("text_id", "text").join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
+        return (pairs.join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
+                .filter(_similarity("text_a", "text_b") >= similarity).select("a", "b"))
+
+    groups = components_of_buckets(members, links).withColumnRenamed("node", "text_id")
     grouped = signed.select("key", "text_id").join(groups, "text_id", "left").withColumn(
         "component", F.coalesce("component", "text_id"))
     smallest = grouped.groupBy("component").agg(F.min("key").alias("class_id"))

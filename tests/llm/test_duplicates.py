@@ -5,7 +5,7 @@ import random
 import pytest
 
 from larder.llm import decontamination, lines, near_duplicates
-from larder.llm.components import connected_components
+from larder.llm.components import components_of_buckets, connected_components
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -24,6 +24,12 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_buckets_of_several_groups_lose_no_link(spark):
+    members = [(bucket, node) for bucket in range(3) for node in range(40)]
+    found = components_of_buckets(spark.createDataFrame(members, "bucket long, node long"), lambda pairs: pairs.filter("a % 10 = b % 10"))
+    assert {r.node: r.component for r in found.collect()} == {i: i % 10 for i in range(40)}
+
+
 def test_near_duplicate_classes_match_brute_force(spark):
     bases = [words(i, 300) for i in range(30)]
     docs = [(i * 10, " ".join(b)) for i, b in enumerate(bases)]
