@@ -116,7 +116,9 @@ def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One row per row of ``docs``: its ``key``, ``text_id``, and ``class_id``, the smallest key of its class.
+    """One row per row of ``docs``: its ``key``, ``text_id``, ``component``, and ``class_id``, the smallest key of its class.
+
+    ``component`` tells classes apart even where keys are null or repeated.
 
     A class holds equal texts and all that verified links of at least
     ``similarity`` connect. Equal texts are folded into one before any join, so a
@@ -145,7 +147,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     grouped = signed.select("key", "text_id").join(groups, "text_id", "left").withColumn(
         "component", F.coalesce("component", "text_id"))
     smallest = grouped.groupBy("component").agg(F.min("key").alias("class_id"))
-    return grouped.join(smallest, "component").select(F.col("key").alias(key), "text_id", "class_id")
+    return grouped.join(smallest, "component").select(F.col("key").alias(key), "text_id", "component", "class_id")
 
 
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,8 +158,8 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep the row with the smallest ``key`` of each duplicate class; all columns stay as they are."""
     classes = duplicate_classes(docs, key, text)
-    kept = (classes.filter(F.col(key).eqNullSafe(F.col("class_id"))).groupBy("class_id")
-            .agg(F.min("text_id").alias("_text_id")).withColumnRenamed("class_id", "_key"))
+    first = F.min(F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("_key"), F.col("text_id").alias("_text_id")))
+    kept = classes.groupBy("component").agg(first.alias("first")).select("first._key", "first._text_id")
     marked = docs.withColumn("_text_id", F.md5(F.coalesce(F.col(text), F.lit(""))))
     return (marked.join(kept, marked[key].eqNullSafe(kept["_key"]) & (marked["_text_id"] == kept["_text_id"]))
             .select(marked["*"]).dropDuplicates([key, "_text_id"]).drop("_text_id"))

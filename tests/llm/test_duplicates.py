@@ -63,6 +63,12 @@ def test_repeated_rows_leave_one(spark):
     assert near_duplicates.keep_one_of_each(frame.limit(0)).count() == 0
 
 
+def test_different_texts_stay_despite_null_or_equal_keys(spark):
+    rows = [(None, "one text"), (None, "another text"), (None, "another text"), (7, "third text"), (7, "fourth text")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == ["another text", "fourth text", "one text", "third text"]
+
+
 def test_lines_equal_or_edited_keep_their_first_occurrence(spark):
     long = words(1, 200)
     docs = [
