@@ -2,13 +2,16 @@
 
 A seed is a fixed mask over a run of words. It ignores some positions, so a
 passage is found although words in it were replaced. The seeds of all positions
-of the benchmark are joined with those of every fourth position of the corpus.
+of the benchmark are joined with those of all positions of the corpus. Items
+shorter than the masks are looked up by masks cut to their own length.
 Around each hit, both texts are laid side by side and their equal words counted.
 All of it is column expressions and joins.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,7 @@ from larder.sources.tables import bounded_broadcast, ensure_checkpoint_dir, load
 
 #: Positions that count, in runs of 11 and 12 words.
 MASKS = ((0, 1, 2, 4, 7, 8, 10), (0, 1, 3, 5, 6, 9, 11))
-SPAN = 12
-STRIDE = 4
+SPAN = 11  # the shorter mask; the longer one ends after the last word once
 LEAST_SHARE = 0.5
 
 
@@ -27,20 +29,18 @@ def words_of(text: str | Column) -> Column:
     return F.split(F.trim(F.regexp_replace(column, r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def _seeds(words: Column, stride: int) -> Column:
-    """The hashes of all masks laid on every ``stride``-th position, mask after mask.
+def _seed_rows(frame: DataFrame, columns: list[str], length: int) -> DataFrame:
+    """One row for each seed of ``words``: the given narrow columns, the position and the seed.
 
-    A text that is shorter than the masks has one position.
+    The masks, cut to ``length`` words, are laid on every position with so many words.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SPAN, F.lit(0)), F.lit(stride))
-    return F.flatten(F.transform(starts, lambda at: F.array(*[
-        F.xxhash64(F.lit(number), *[F.get(words, at + i) for i in mask]) for number, mask in enumerate(MASKS)])))
-
-
-def _seed_rows(frame: DataFrame, columns: list[str], stride: int) -> DataFrame:
-    """One row for each seed of ``words``: the given narrow columns, the position and the seed."""
-    return frame.select(*columns, F.posexplode_outer(_seeds(F.col("words"), stride)).alias("place", "seed")).select(
-        *columns, (F.floor(F.col("place") / len(MASKS)) * stride).cast("int").alias("at"), "seed")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0)))
+    masks = [[i for i in mask if length == SPAN or i < length] for mask in MASKS]
+    seeds = F.flatten(F.transform(starts, lambda at: F.array(*[
+        F.xxhash64(F.lit(length * len(MASKS) + number), *[F.get("words", at + i) for i in mask])
+        for number, mask in enumerate(masks)])))
+    return frame.filter(F.size("words") >= length).select(*columns, F.posexplode(seeds).alias("place", "seed")).select(
+        *columns, F.floor(F.col("place") / len(MASKS)).cast("int").alias("at"), "seed")
 
 
 def _row_id(key: str, text: str) -> Column:
@@ -59,9 +59,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     """
     ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark.select(F.col(item).alias("item"), words_of(item_text).alias("words")).filter(F.get("words", F.lit(0)) != "")
-    seeds = _seed_rows(items, ["item"], 1).withColumnRenamed("at", "item_at")
+    length = F.least(F.size("words"), F.lit(SPAN))
+    lengths = sorted({SPAN, *(r[0] for r in items.select(length).distinct().collect())})
+    seeds = reduce(DataFrame.union, [_seed_rows(items.filter(length == n), ["item"], n) for n in lengths]).withColumnRenamed("at", "item_at")
     rows = docs.select(F.col(key).alias("key"), _row_id(key, text).alias("row_id"), F.col(text).alias("text"))
-    hits = (_seed_rows(rows.select("row_id", words_of("text").alias("words")), ["row_id"], STRIDE)
+    worded = rows.select("row_id", words_of("text").alias("words"))
+    hits = (reduce(DataFrame.union, [_seed_rows(worded, ["row_id"], n) for n in lengths])
             .join(bounded_broadcast(seeds), "seed")
             .select("row_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint())
     beside = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.size("item_words"))

@@ -125,3 +125,12 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [*range(20, 40), 60, 61]
     assert decontamination.find_overlaps(docs, items.limit(0)).count() == 0
+
+
+def test_short_benchmark_items_are_found_at_every_position(spark):
+    sizes = (4, 8, 11, 12, 13, 14)
+    items = [(n, " ".join(words(700 + n, n))) for n in sizes]
+    docs = [(10 * n + before, " ".join([*words(800 + n, before), text, *words(900 + n, 20)])) for n, text in items for before in range(4)]
+    docs, items = (spark.createDataFrame(rows, f"{key} long, text string") for rows, key in ((docs, "doc_id"), (items, "item_id")))
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_overlaps(docs, items).collect()}
+    assert found == {(10 * n + before, n) for n in sizes for before in range(4)}
