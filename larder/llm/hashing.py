@@ -7,6 +7,7 @@ and a long text never needs more than a small multiple of its own size.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,6 +24,16 @@ _KIND[[*range(33), 127]] = SPACE
 _KIND[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1),
        *range(128, 256)]] = WORD
 
+#: Letters of scripts written without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese), and their punctuation.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_WIDE_MARKS = re.compile("[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
+def comparable(text: str) -> str:
+    """The text in lower case, with each letter of a script without spaces as a word of its own."""
+    text = text.lower()
+    return text if text.isascii() else _UNSPACED.sub(r" \g<0> ", _WIDE_MARKS.sub(" ", text))
+
 
 def blocks(texts: Sequence[str | None], limit: int = BLOCK_CHARS, extra: int = 1) -> Iterator[list[str]]:
     """Cut a batch into runs of texts of about ``limit`` characters; null counts as empty.

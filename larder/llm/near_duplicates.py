@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.llm.components import components_of_buckets
-from larder.llm.hashing import blocks, mix, word_hashes
+from larder.llm.hashing import blocks, comparable, mix, word_hashes
 from larder.sources.tables import ensure_checkpoint_dir, load
 
 SHINGLE_WORDS = 5
@@ -96,7 +96,7 @@ def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in batches:
         found = []
         for texts in blocks(batch):
-            words, offsets = word_hashes([text.lower() for text in texts])
+            words, offsets = word_hashes([comparable(text) for text in texts])
             found += [band_keys(dart_signature(s)) if len(s := shingles(words[a:b])) else np.zeros(0, np.int64)
                       for a, b in zip(offsets, offsets[1:])]
         yield pd.Series(found)
@@ -104,7 +104,7 @@ def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 def jaccard(a: str, b: str) -> float:
     """The share of common five-word runs of two texts."""
-    words, offsets = word_hashes([a.lower(), b.lower()])
+    words, offsets = word_hashes([comparable(a), comparable(b)])
     x, y = shingles(words[: offsets[1]]), shingles(words[offsets[1]:])
     common = len(np.intersect1d(x, y, assume_unique=True))
     return common / max(1, len(x) + len(y) - common)

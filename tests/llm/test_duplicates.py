@@ -97,6 +97,14 @@ def test_all_similar_lines_are_linked(spark):
     assert sorted(x.doc_id for x in lines.repeated_lines(frame).collect()) == list(range(1, len(texts), 2))
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    long = "今天天气很好我们一起去公园散步然后回家吃饭"
+    texts = ["All rights reserved", long, "all rights reserved.", long + "。", long.replace("公园", "学校")]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in lines.repeated_lines(frame).collect()) == [2, 3, 4]
+    assert near_duplicates.jaccard(long, long + "吧") > 0.8
+
+
 def plain_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
