@@ -194,15 +194,14 @@ def redact_contacts(text: Column) -> Column:
     """Mask names, signatures, chat handles and mobile numbers in a text.
 
     Six ordered regex passes; a label and its colon stay and the rest of
-    the line is masked. No pass reaches beyond the end of a line.
+    the line is masked. White space after a label may hold line breaks, so a
+    label that ends its line masks the next line with text.
     """
     out = text
-    within_line = WS_CLASS.replace("\\u000a", "").replace("\\u000d", "")
-    space = within_line + "*"
     for label, mask in L.REDACT_AFTER_COLON:
-        out = F.regexp_replace(out, f"({regex_escape(label)}[：:]{space})([^\\n\\r]+)", "$1" + mask)
+        out = F.regexp_replace(out, f"({regex_escape(label)}[：:]{WS_CLASS}*)([^\\n]+)", "$1" + mask)
     handles = "|".join(regex_escape(h) for h in L.REDACT_HANDLES)
-    gap = "[：:" + within_line[1:-1] + "]*"
+    gap = "[：:" + WS_CLASS[1:-1] + "]*"
     out = F.regexp_replace(out, f"({handles})({gap})([^\\n\\r]*)", "$1$2" + L.REDACTION_MASK)
     return F.regexp_replace(out, L.MOBILE_PATTERN, L.REDACTION_MASK)
 

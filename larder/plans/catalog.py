@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import lexicon as L
-from larder.operators import catalog, datasets
+from larder.operators import catalog, datasets, matching, sketches
 from larder.plans import sql_parts as P
 from larder.plans import training_data
 from larder.sources.tables import load, output_dir
@@ -90,6 +90,27 @@ def catalog_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.leakage_hits(dedup_titles(spark, tables_dir), terms)
 
 
+def match_items_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closest catalog title, and with it a category, for every item name that users upload."""
+    from larder.plans import uploads
+
+    names = uploads.scoring_input(spark, tables_dir).select("item_name").distinct()
+    return matching.match_names(names, dedup_titles(spark, tables_dir))
+
+
+def catalog_sketches(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Titles, distinct titles and frequent terms of each catalog file and of all files together.
+
+    Every file's summary is kept at ``store`` (a new folder by default); with the folder of an
+    earlier run, only files that it lacks are read.
+    """
+    store = store or output_dir(spark, "catalog_sketches")
+    lines = load(spark, tables_dir, "catalog_lines").select("file_name", "line")
+    sketches.add_files(lines, store)
+    stored = sketches.stored_summaries(spark, store)
+    return sketches.describe(stored, ["file_name"]).unionByName(sketches.describe(stored))
+
+
 def catalog_train_rows(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, e: int = DEFAULT_E,
                        seed: int = DEFAULT_SEED) -> DataFrame:
     """The sample's external_train rows."""
@@ -140,6 +161,18 @@ SELECT DISTINCT d.source_id, t.term, d.category
 FROM deduped d JOIN terms t ON t.type IN ('holdout', 'similar') AND contains(replace(d.item_name, ' ', ''), t.term)"""
 
 
+MATCH_ITEMS_TO_CATALOG_SQL = _PARSED + ",\n" + P.SCORING_INPUT.strip() + r""",
+title_words AS (SELECT unnest(regexp_split_to_array(lower(item_name), '[^0-9a-z\x{4e00}-\x{9fff}]+')) AS word,
+  length(item_name) AS chars, source_id, item_name AS title, category FROM deduped),
+item_words AS (SELECT item_name, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM (
+  SELECT item_name, regexp_split_to_array(lower(item_name), '[^0-9a-z\x{4e00}-\x{9fff}]+') AS w FROM (SELECT DISTINCT item_name FROM typed))),
+endings AS (SELECT item_name, place, right(word, CAST(n AS INTEGER)) AS shared FROM item_words, LATERAL (SELECT unnest(range(2, length(word) + 1)) AS n)),
+hits AS (SELECT DISTINCT ON (shared) shared, source_id, title, category FROM (SELECT DISTINCT shared FROM endings) e
+  JOIN title_words t ON contains(t.word, e.shared) ORDER BY shared, chars, source_id),
+best AS (SELECT DISTINCT ON (item_name) * FROM endings JOIN hits USING (shared) ORDER BY item_name, length(shared) DESC, place DESC)
+SELECT i.item_name, shared, source_id, title, category FROM (SELECT DISTINCT item_name FROM typed) i LEFT JOIN best USING (item_name)"""
+
+
 def sample_balanced_sql(k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> str:
     """SQL for the seeded draw: per category, the k rows with the smallest SHA-256 of 'seed:source_id'."""
     return _PARSED + f"""

@@ -23,7 +23,7 @@ from larder.operators import catalog, datasets, evaluation, models, scoring
 from larder.operators import text_features as T
 from larder.plans import catalog as catalog_plan
 from larder.plans import training_data
-from larder.sources.tables import shared_dir
+from larder.sources.tables import load, shared_dir
 
 MAX_PER_CLASS = 7000
 EVAL_SHARE = 7
@@ -109,6 +109,23 @@ def _store_path(spark: SparkSession, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/larder-models/{digest}"
 
 
+TRAINING_TABLES = ("survey_rows", "blueprints", "holdout_terms", "catalog_lines", "taxonomy_map")
+
+
+def training_inputs(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """A fingerprint of each table that training reads, from the names, sizes and times of its files.
+
+    No column is read, so a large catalog costs next to nothing.
+    """
+    found = {}
+    for name in TRAINING_TABLES:
+        files = load(spark, tables_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        count, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        found[name] = f"{count}:{total}"
+    return found
+
+
 ALL_MODELS = ("enhanced", "baseline", "forest")
 
 
@@ -126,6 +143,7 @@ def train_all(spark: SparkSession, tables_dir: str, per_class: int | None = None
     split = catalog_split_for_training(spark, tables_dir, per_class).persist() if {"enhanced", "baseline"} & {*wanted} else None
     known_risk = F.coalesce(F.col("risk_label").isin(L.RISKS), F.lit(False))
     manifest = {"trained_at": dt.datetime.now().isoformat(timespec="seconds"), "source": tables_dir,
+                "inputs": training_inputs(spark, tables_dir),
                 "local_training_rows": train_local.count()}
     jobs = {}
     # The fits are independent; submitting them from separate threads lets
@@ -214,9 +232,9 @@ def evaluate_all(spark: SparkSession, tables_dir: str, enhanced, baseline, fores
 
 
 def trained(spark: SparkSession, tables_dir: str, wanted: tuple[str, ...] = ("enhanced", "forest")) -> dict:
-    """The ``wanted`` models from the store for this folder, or trained now if the store lacks one."""
+    """The ``wanted`` models from the store for this folder, or trained now if the store lacks one or its tables have changed."""
     loaded = models.load_models(spark, _store_path(spark, tables_dir))
-    if loaded is None or "baseline" in wanted and not loaded[2]["baseline_grid"]:
+    if loaded is None or loaded[2].get("inputs") != training_inputs(spark, tables_dir) or "baseline" in wanted and not loaded[2]["baseline_grid"]:
         return train_all(spark, tables_dir, wanted=wanted)
     enhanced, forest, manifest = loaded
     return {"enhanced": enhanced, "forest": forest, "manifest": manifest, "path": _store_path(spark, tables_dir),

@@ -15,6 +15,7 @@ from larder.sources.tables import load
 
 NO_DATE_DAYS = 90
 NO_SHELF_LIFE_DAYS = 999
+SPARE_DAYS = 14
 
 
 def real_date(text: Column) -> Column:
@@ -45,11 +46,16 @@ def _lists(spark: SparkSession, tables_dir: str, items: DataFrame) -> DataFrame:
     return files.filter("dorm_code is not null").join(items.select("upload_id"), "upload_id", "left_semi")
 
 
+def _latest_lists(spark: SparkSession, tables_dir: str, items: DataFrame) -> DataFrame:
+    """The last list of each dormitory."""
+    return _lists(spark, tables_dir, items).groupBy("dorm_code").agg(
+        F.max(F.struct("uploaded_at", "upload_id")).alias("last")).select("dorm_code", "last.*")
+
+
 def restock_demand_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When the items of every dormitory's latest list run out: items and dormitories by week and category."""
     items = scoring.with_rule_category(scoring.with_days_left(uploads.scoring_input(spark, tables_dir)))
-    latest = _lists(spark, tables_dir, items).groupBy("dorm_code").agg(
-        F.max(F.struct("uploaded_at", "upload_id")).alias("last")).select("dorm_code", "last.*")
+    latest = _latest_lists(spark, tables_dir, items)
     empty_on = F.date_add(F.to_date("uploaded_at"), F.col("estimated_remaining_days"))
     return items.join(latest, "upload_id").groupBy(
         F.trunc(empty_on, "week").alias("week"), F.col("rule_category").alias("category")).agg(
@@ -79,6 +85,62 @@ def stock_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("previous_pct").alias("previous_pct"), F.max("remaining_pct").alias("remaining_pct")).withColumn("change", change)
 
 
+def stock_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long stocks of each category last: the share that outlives a number of days (product-limit estimate).
+
+    A stock begins when an item is new or refilled and ends when it is refilled or
+    gone. One that has not ended counts for the days that it has been seen.
+    """
+    changes = stock_changes(spark, tables_dir).filter("change in ('new', 'refilled', 'gone')")
+    lists = load(spark, tables_dir, "upload_files").select("upload_id", "uploaded_at")
+    latest = _latest_lists(spark, tables_dir, uploads.scoring_input(spark, tables_dir)).select("dorm_code", F.to_date("uploaded_at").alias("seen"))
+    order = Window.partitionBy("dorm_code", "item_name").orderBy("uploaded_at", "upload_id")  # the lists of one dormitory
+    stocks = changes.join(lists, "upload_id").withColumn("ended_at", F.lead("uploaded_at").over(order)).filter("change <> 'gone'")
+    first = scoring.with_rule_category(uploads.scoring_input(spark, tables_dir)).groupBy("upload_id", "item_name").agg(
+        F.min_by("rule_category", "row_no").alias("category"))
+    lived = stocks.join(first, ["upload_id", "item_name"]).join(latest, "dorm_code").select(
+        "category", F.datediff(F.coalesce(F.to_date("ended_at"), "seen"), F.to_date("uploaded_at")).alias("days"), "ended_at")
+    return survival(lived.select("category", "days", F.col("ended_at").isNotNull().alias("over")), "category")
+
+
+def survival(lives: DataFrame, key: str) -> DataFrame:
+    """Product-limit estimate per ``key`` of lives (key, days, over); lives that are not over are censored."""
+    by_days = lives.groupBy(key, "days").agg(F.count(F.lit(1)).alias("n"), F.count_if("over").alias("ended"))
+    order = Window.partitionBy(key).orderBy("days")  # one row a day of age
+    at_risk = F.sum("n").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return by_days.withColumn("at_risk", at_risk).withColumn(
+        "surviving", F.product(1 - F.col("ended") / F.col("at_risk")).over(order)).filter("ended > 0").select(
+        key, "days", "at_risk", "ended", "surviving")
+
+
+def borrow_before_buying(spark: SparkSession, tables_dir: str, spare_days: int = SPARE_DAYS) -> DataFrame:
+    """For each item that needs restocking, the dormitory whose stock of it lasts longest beyond the day it runs out.
+
+    Lenders must hold the item in good state, in a list from before that day, for
+    at least ``spare_days`` more. An item's lenders are reduced to the best one
+    of each upload day, and the best so far is carried along the days, so borrowers and lenders never form pairs.
+    """
+    items = uploads.scoring_input(spark, tables_dir)
+    latest = _latest_lists(spark, tables_dir, items).select("upload_id", "dorm_code", F.to_date("uploaded_at").alias("day"))
+    row = F.min_by(F.struct("rule_risk", "estimated_remaining_days"), "row_no").alias("s")
+    held = scoring.with_days_left(scoring.with_rule_risk(items)).join(latest, "upload_id").groupBy(
+        "dorm_code", "item_name", "day").agg(row).select("dorm_code", "item_name", "day", "s.*").withColumns({
+            "days_left": F.col("estimated_remaining_days").cast("int"),
+            "until": F.date_add("day", F.col("estimated_remaining_days").cast("int"))})
+    needed = held.filter(F.col("rule_risk") == L.RESTOCK).select("dorm_code", "item_name", "days_left", F.col("until").alias("day"))
+    # The smallest of (days before the epoch, name) lasts longest, and has the smallest name on ties.
+    best = F.min(F.struct(F.datediff(F.lit("1970-01-01").cast("date"), "until").alias("end"), F.col("dorm_code").alias("lender")))
+    offers = held.filter(F.col("rule_risk") == L.OK).groupBy("item_name", "day").agg(best.alias("offer"))
+    days = offers.unionByName(needed.select("item_name", "day").distinct(), allowMissingColumns=True).groupBy("item_name", "day").agg(
+        F.min("offer").alias("offer"))
+    so_far = days.withColumn("offer", F.min("offer").over(Window.partitionBy("item_name").orderBy("day")))  # one row a day
+    left = -F.col("offer.end") - F.datediff("day", F.lit("1970-01-01").cast("date"))
+    enough = left >= spare_days
+    return needed.join(so_far, ["item_name", "day"]).select(
+        "dorm_code", "item_name", "days_left", F.when(enough, F.col("offer.lender")).alias("lender"),
+        F.when(enough, left).cast("long").alias("spare_days"))
+
+
 def upload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uploaded list and field: values that were missing, unreadable, out of range or usable."""
     rows = load(spark, tables_dir, "upload_rows").select("upload_id", *L.FEATURES).withColumns(cleaning.staged_numbers())
@@ -144,3 +206,30 @@ SELECT upload_id, item_name, previous_upload_id, dorm_code, b.pct AS previous_pc
        WHEN a.pct < b.pct THEN 'used' ELSE 'same' END AS change
 FROM names JOIN lists USING (upload_id) LEFT JOIN items a USING (upload_id, item_name)
 LEFT JOIN (SELECT upload_id AS previous_upload_id, item_name, pct FROM items) b USING (previous_upload_id, item_name)"""
+
+
+STOCK_SURVIVAL_SQL = f"""WITH changes AS ({STOCK_CHANGES_SQL}),
+{P.SCORING_INPUT.strip()},
+events AS (SELECT c.*, f.uploaded_at, lead(f.uploaded_at) OVER (PARTITION BY dorm_code, item_name ORDER BY f.uploaded_at, upload_id) AS ended_at
+  FROM changes c JOIN (SELECT DISTINCT upload_id, uploaded_at FROM upload_files) f USING (upload_id) WHERE change IN ('new', 'refilled', 'gone')),
+latest AS (SELECT dorm_code, max(uploaded_at) AS seen FROM upload_files
+  WHERE dorm_code IS NOT NULL AND upload_id IN (SELECT upload_id FROM typed) GROUP BY dorm_code),
+firsts AS (SELECT DISTINCT ON (upload_id, item_name) upload_id, item_name, {P.fallback_category(P.item_text('item_name', 'description'))} AS category
+  FROM typed ORDER BY upload_id, item_name, row_no),
+lives AS (SELECT category, CAST(coalesce(ended_at, seen) AS DATE) - CAST(uploaded_at AS DATE) AS days, ended_at IS NOT NULL AS over
+  FROM events JOIN latest USING (dorm_code) JOIN firsts USING (upload_id, item_name) WHERE change <> 'gone'),
+ages AS (SELECT category, days, count(*) FILTER (WHERE over) AS ended FROM lives GROUP BY ALL HAVING ended > 0),
+risks AS (SELECT a.*, (SELECT count(*) FROM lives l WHERE l.category = a.category AND l.days >= a.days) AS at_risk FROM ages a)
+SELECT category, days, at_risk, ended, (SELECT product(1 - b.ended / b.at_risk) FROM risks b WHERE b.category = a.category AND b.days <= a.days) AS surviving
+FROM risks a"""
+
+BORROW_BEFORE_BUYING_SQL = "WITH " + P.SCORING_INPUT.strip() + f""",
+latest AS (SELECT DISTINCT ON (dorm_code) dorm_code, upload_id, CAST(uploaded_at AS DATE) AS day FROM upload_files
+  WHERE dorm_code IS NOT NULL AND upload_id IN (SELECT upload_id FROM typed) ORDER BY dorm_code, uploaded_at DESC, upload_id DESC),
+held AS (SELECT DISTINCT ON (dorm_code, item_name) dorm_code, item_name, day, {P.rule_risk()} AS risk, CAST({P.days_left()} AS INTEGER) AS days_left
+  FROM typed JOIN latest USING (upload_id) ORDER BY dorm_code, item_name, row_no),
+pairs AS (SELECT b.dorm_code, b.item_name, b.days_left, l.dorm_code AS lender, (l.day + l.days_left) - (b.day + b.days_left) AS spare_days
+  FROM held b LEFT JOIN held l ON l.item_name = b.item_name AND l.dorm_code <> b.dorm_code AND l.risk = '{L.OK}'
+    AND l.day <= b.day + b.days_left AND l.day + l.days_left >= b.day + b.days_left + {SPARE_DAYS}
+  WHERE b.risk = '{L.RESTOCK}')
+SELECT DISTINCT ON (dorm_code, item_name) * FROM pairs ORDER BY dorm_code, item_name, spare_days DESC NULLS LAST, lender"""

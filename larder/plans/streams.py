@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions import lexicon as L
 from larder.plans import sql_parts as P
+from larder.plans import uploads
 from larder.sources.tables import load, output_dir
 from larder.streaming import feedback_stream as S
+from larder.streaming import restock_alerts
+from larder.streaming import review_sessions as sessions
 
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,6 +50,21 @@ def score_uploads_stream(spark: SparkSession, tables_dir: str, run_dir: str | No
     return S.stored_rows(spark, f"{base}/table")
 
 
+def restock_alerts_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """One alert when a dormitory's item needs restocking, and a reminder each week while it stays so."""
+    base = run_dir or output_dir(spark, "restock_alerts_stream")
+    restock_alerts.alerts_stream(_stream_of(spark, tables_dir, "upload_files"), uploads.upload_rows(spark, tables_dir), f"{base}/table",
+                                 f"{base}/checkpoint").awaitTermination()
+    return restock_alerts.stored_alerts(spark, f"{base}/table")
+
+
+def review_sessions(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Bursts of reviews of an item without a long pause, with the share of rejected ones."""
+    base = run_dir or output_dir(spark, "review_sessions")
+    sessions.sessions_stream(_stream_of(spark, tables_dir, "feedback_log"), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return sessions.stored_sessions(spark, f"{base}/table")
+
+
 # SQL (DuckDB) stating the final table each stream maintains.
 
 def _verdict(c: str) -> str:
@@ -71,3 +89,15 @@ SCORE_UPLOADS_STREAM_SQL = "WITH " + P.SCORING_INPUT.strip() + f"""
 SELECT upload_id, row_no, {P.rule_risk()} AS rule_risk, '{L.SOURCE_DEGRADED}' AS decision_source,
   {P.days_left()} AS estimated_remaining_days
 FROM typed"""
+
+
+REVIEW_SESSIONS_SQL = f"""
+WITH log AS (SELECT DISTINCT ON (event_seq) {P.trim('item_name')} AS item_name, timestamp, {_verdict('category_accepted')} AS cat,
+  {_verdict('risk_accepted')} AS risk FROM feedback_log),
+marked AS (SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY item_name ORDER BY timestamp) < INTERVAL 6 HOURS AS joined
+  FROM log WHERE item_name <> '' AND timestamp IS NOT NULL),
+numbered AS (SELECT *, count(*) FILTER (WHERE joined IS NOT TRUE) OVER (PARTITION BY item_name ORDER BY timestamp) AS session FROM marked)
+SELECT item_name, min(timestamp) AS started, max(timestamp) AS ended, count(*) AS reviews,
+  count(*) FILTER (WHERE cat = '{L.REJECTED}' OR risk = '{L.REJECTED}') / nullif(count(*) FILTER (WHERE coalesce(cat, risk) IS NOT NULL), 0)
+    AS rejected_share
+FROM numbered GROUP BY item_name, session"""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import cleaning
-from larder.plans import catalog, evaluation, feedback, stock, streams, training_data, uploads
+from larder.plans import catalog, evaluation, feedback, reviews, stock, streams, training_data, uploads
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -82,6 +82,13 @@ CASES = {
     "restock_demand_by_week": (stock.restock_demand_by_week, stock.RESTOCK_DEMAND_BY_WEEK_SQL),
     "write_dataset": (training_data.write_dataset, training_data.WRITE_DATASET_SQL),
     "stock_changes": (stock.stock_changes, stock.STOCK_CHANGES_SQL),
+    "match_items_to_catalog": (catalog.match_items_to_catalog, catalog.MATCH_ITEMS_TO_CATALOG_SQL),
+    "stock_survival": (stock.stock_survival, stock.STOCK_SURVIVAL_SQL),
+    "borrow_before_buying": (stock.borrow_before_buying, stock.BORROW_BEFORE_BUYING_SQL),
+    "reviews_with_scores": (reviews.reviews_with_scores, reviews.REVIEWS_WITH_SCORES_SQL),
+    "learned_confidence": (reviews.learned_confidence, reviews.LEARNED_CONFIDENCE_SQL),
+    "acceptance_shifts": (reviews.acceptance_shifts, reviews.ACCEPTANCE_SHIFTS_SQL),
+    "review_sessions": (streams.review_sessions, streams.REVIEW_SESSIONS_SQL),
     "score_uploads_stream": (streams.score_uploads_stream, streams.SCORE_UPLOADS_STREAM_SQL),
 }
 

@@ -9,13 +9,18 @@ same computation done in one batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from larder.plans import streams
+from larder.functions import lexicon as L
+from larder.plans import streams, uploads
 from larder.streaming import feedback_stream as S
+from tests.conftest import assert_same, duck
 
 
 def _two_batches(spark, tables_dir: str, name: str, split_col: str, order: str):
@@ -87,3 +92,61 @@ def test_rule_scores_survive_restart(spark, small):
     got = S.stored_rows(spark, f"{base}/out")
     expected = S.rule_scores(table)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_review_sessions_do_not_depend_on_batches(spark, small, tmp_path):
+    table = spark.read.parquet(f"{small}/feedback_log.parquet")
+    times = table.agg(F.expr("percentile(unix_micros(cast(written_at as timestamp)), array(0.3, 0.6))")).first()[0]
+    written = F.unix_micros(F.col("written_at").cast("timestamp"))
+    # In order of arrival, but for the oldest reviews, which come last, and with repeats of every batch.
+    parts = [written.between(*times), (written > times[1]) | written.between(*times), written < times[0]]
+    folder = f"{tmp_path}/in/feedback_log.parquet"
+    for part in parts:
+        table.filter(part).coalesce(1).write.mode("append").parquet(folder)
+        got = streams.review_sessions(spark, f"{tmp_path}/in", f"{tmp_path}/run")
+    assert_same(got, duck(small), streams.REVIEW_SESSIONS_SQL)
+
+
+def _plain_alerts(lists, items):
+    """Alerts and reminders by walking through every dormitory's lists; ``items`` gives the short names of each list."""
+    notices, noticed = [], {}
+    for at, upload, dorm in sorted(lists, key=lambda r: (r[0], r[1])):
+        if dorm is None or upload not in items:
+            continue
+        last = noticed.get(dorm, {})
+        noticed[dorm] = {}
+        for name in items[upload]:
+            before = last.get(name)
+            if before is None or at - before >= dt.timedelta(days=7):
+                notices.append((upload, name, dorm, "reminder" if before else "alert", at))
+                before = at
+            noticed[dorm][name] = before
+    return sorted(notices)
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_restock_alerts_do_not_depend_on_batches(spark, tmp_path, batches):
+    # Made-up lists of three dormitories, every three days, with items that run short by turns.
+    draw, start = random.Random(5), dt.datetime(2026, 3, 1, 8)
+    lists = [(n + 1, start + dt.timedelta(days=3 * (n // 3), hours=n % 2), ["A", "B", None][n % 3]) for n in range(45)]
+    rows = [(upload, row, name, str(draw.choice([5, 5, 5, 90])), "7") for upload, _, _ in lists if upload % 7
+            for row, name in enumerate(["牙膏", "抽纸", " 牙膏 ", "洗衣液", " "])]
+    columns = ["upload_id", "row_no", "item_name", "remaining_pct", "weekly_use_count"]
+    table = spark.createDataFrame(rows, "upload_id long, row_no int, item_name string, remaining_pct string, weekly_use_count string")
+    others = [c for c in uploads.ROW_COLUMNS if c not in columns]
+    table.select("*", *[F.lit(None).cast("string").alias(c) for c in others]).write.parquet(f"{tmp_path}/in/upload_rows.parquet")
+    for part in range(batches):
+        some = lists[part * len(lists) // batches:(part + 1) * len(lists) // batches]
+        spark.createDataFrame(some, "upload_id long, uploaded_at timestamp_ntz, dorm_code string").coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/in/upload_files.parquet")
+        got = streams.restock_alerts_stream(spark, f"{tmp_path}/in", f"{tmp_path}/run")
+    scored = uploads.rule_scored(spark, f"{tmp_path}/in").select("upload_id", "row_no", "item_name", "rule_risk").collect()
+    first = {}
+    for r in sorted(scored, key=lambda r: -r["row_no"]):
+        first[r["upload_id"], r["item_name"]] = r["rule_risk"]
+    items = {upload: [] for upload, _ in first}
+    for (upload, name), risk in first.items():
+        items[upload] += [name] if risk == L.RESTOCK else []
+    expected = _plain_alerts([(at, upload, dorm) for upload, at, dorm in lists], items)
+    assert {r[3] for r in expected} == {"alert", "reminder"}
+    assert sorted(map(tuple, got.collect())) == expected

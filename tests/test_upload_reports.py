@@ -36,6 +36,9 @@ def test_redact_contacts(spark):
         (5, None),
         (6, "微信\u00a0abc\n手机 13９１２３４５６７８"),
         (7, "电话\n下一行"),
+        (8, "签名：\n\n 王五\n正常"),
+        (9, "签名：\n"),
+        (10, "联系方式:\r\n微信 王五\r\n正常"),
     ]
     df = spark.createDataFrame(notes, "row_uid bigint, notes_cell string")
     got = {r[0]: r[1] for r in df.select("row_uid", cleaning.redact_contacts(F.col("notes_cell"))).collect()}
@@ -46,8 +49,11 @@ def test_redact_contacts(spark):
     assert got[5] is None
     # Any white space may follow a handle; the nine digits after 1 and 3-9 may be full-width.
     assert got[6] == "微信\u00a0[已脱敏]\n手机 [已脱敏]"
-    # A handle that ends its line leaves the next line alone.
-    assert got[7] == "电话[已脱敏]\n下一行"
+    # A label or handle that ends its line masks the next line with text.
+    assert got[7] == "电话\n[已脱敏]"
+    assert got[8] == "签名：\n\n [已脱敏]\n正常"
+    assert got[9] == "签名：\n"
+    assert got[10] == "联系方式:\r\n已脱敏，详见正式交付回执单\n正常"
 
 
 def test_scored_uploads_laws(spark, small):
