@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark import TaskContext
@@ -24,61 +26,72 @@ from larder.sources.tables import load
 CAPACITY = 2048
 WINDOW_TOKENS = 4_000_000
 END_OF_TEXT = 1
-MARK = "\x01"  # between words that are encoded together
 TOKENIZER = "word_bpe_49k.json"
 LINEAR_COST, QUADRATIC_COST = 1.0, 1.0 / 1024
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class CachedTokenizer:
-    """Token ids of texts; each distinct word is encoded once while it stays in a bounded cache.
+# Words of Latin letters, digits and common marks, and the pieces that the tokenizer cuts them into in lower case.
+_LATIN_RANGE = "!-~\xa1-\xff\u2010-\u2027"
+_LATIN = re.compile(f"[{_LATIN_RANGE}]*")
+_LETTERS, _DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe"
+_PIECE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+")
 
-    Words can be encoded apart only by tokenizers that drop white space. Others
-    are noticed by a probe and get the whole text.
+
+class CachedTokenizer(dict):
+    """Token ids of texts; a distinct word is encoded once while it stays in this bounded cache.
+
+    Words can be encoded apart only by tokenizers that drop white space. Words of
+    Latin letters go straight to the model, piece by piece, without the slow steps before it, where
+    letters, digits and marks never join. Probes notice other tokenizers, which get whole words or texts.
     """
 
-    def __init__(self, path: str, cached_words: int = 300_000) -> None:
+    def __init__(self, path: str, cached_words: int = 500_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.cached_words = cached_words
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        probe, mark = "It's 12 a\n b,  c.", self._encode([MARK])[0]
-        self.mark = mark[0] if len(mark) else None
-        self.by_word = len(mark) == 1 and self._encode([probe])[0].tolist() == [
-            i for word in probe.replace("\n", " ").split(" ") for i in self._encode([word])[0].tolist()]
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. Thousands are encoded as one text and parted at a mark that no word contains."""
-        plain = [word for word in words if MARK not in word]
-        texts = [f" {MARK} ".join([*plain[i: i + 2000], ""]) for i in range(0, len(plain), 2000)]
-        ids = np.concatenate([*self._encode(texts), np.zeros(0, np.uint32)])
-        ends = np.flatnonzero(ids == self.mark) * ids.itemsize
-        data = ids.tobytes()
-        parts = [data[a:b] for a, b in zip([0, *(ends[:-1] + ids.itemsize).tolist()], ends.tolist())]
-        found = dict(zip(plain, parts))
-        return [found[word] if word in found else self._encode([word])[0].tobytes() for word in words]
-
-    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """The ids of each text; null counts as empty."""
+        super().__init__()
+        self.tokenizer, self.cached_words, self.older = Tokenizer.from_file(path), cached_words, {}
+        self.model = self.tokenizer.model
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+        probe = "It's 12 a\n b,  c."
+        self.by_word = self._whole(probe) == [i for word in probe.lower().split() for i in self._whole(word)]
+        self.by_piece = False
+        if self.by_word and self.tokenizer.pre_tokenizer:
+            latin = [c for c in map(chr, range(0x2028)) if _LATIN.fullmatch(c)]
+            shown = [self.tokenizer.pre_tokenizer.pre_tokenize_str(c) for c in latin]
+            self.alphabet = {ord(c): parts[0][0] for c, parts in zip(latin, shown) if parts}  # as the model knows them
+            self.by_piece = all(self._whole(word) == self._by_piece(word) for word in (
+                "It's", "L'\xc9t\xe9,", "\"'s.", "x12-\xbd\xb2", "we'll've", "(A.B\u2026)!?", "'tis", "\xb5\xaa\xd7\xe5"))
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _by_piece(self, word: str) -> list[int]:
+        return [token.id for piece in _PIECE.findall(word.lower()) for token in self.model.tokenize(piece.translate(self.alphabet))]
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Encode a word that is not in the cache."""
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode()
+            fast = self.by_piece and _LATIN.fullmatch(text) and not self.special.search(text)
+            ids = array("I", self._by_piece(text) if fast else self._whole(text)).tobytes()
+        if len(self) >= self.cached_words:
+            self.older = dict(self)  # words that are still in use return from there
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a text; null counts as empty."""
         if not self.by_word:
-            return self._encode([text or "" for text in texts])
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*words).difference(self.cache)
-        if len(self.cache) + len(new) > self.cached_words:
-            self.older, self.cache = self.cache, {}  # words that are still in use return from there
-            new = set().union(*words)
-        again = new.intersection(self.older)
-        self.cache.update((word, self.older[word]) for word in again)
-        new = list(new - again)
-        self.cache.update(zip(new, self._encode_words(new)))
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, text)), np.uint32) for text in words]
+            return np.array(self._whole(text or ""), np.uint32)
+        words = (text or "").encode("utf-8", "replace")
+        # A to Z in lower case, but where that could part a letter from its accent or reveal a special token.
+        words = words if b"\xcc" in words or b"\xcd" in words or b"<" in words else words.lower()
+        return np.frombuffer(b"".join(map(self.__getitem__, words.split())), np.uint32)
 
 
 @functools.cache
@@ -155,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", te
             for at in range(0, len(batch), 256):
                 part = batch[at: at + 256]
                 keys += part.column(0).to_pylist()
-                tokens += [np.append(t, np.uint32(END_OF_TEXT)) for t in tokenizer.encode(part.column(1).to_pylist())]
+                tokens += [np.append(t, np.uint32(END_OF_TEXT)) for t in map(tokenizer.encode, part.column(1).to_pylist())]
                 held += sum(map(len, tokens[-len(part):]))
                 if held >= window_tokens:
                     yield flush()

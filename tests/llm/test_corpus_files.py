@@ -107,3 +107,32 @@ def test_pipeline_keeps_clean_documents(spark, small):
         assert docs.count() * 0.5 < kept.count() <= docs.count()
         assert stage(spark, docs.limit(0), small).count() == 0
     assert corpus_pipeline.run(spark, small).select("doc_id").distinct().count() > 100
+
+
+def test_cached_ids_equal_the_plain_tokenizer():
+    # Made-up strings of everything that could be cut or lowered in another way.
+    tokenizer = packing.CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), cached_words=50)
+    assert tokenizer.by_word and tokenizer.by_piece
+    draw, letters = random.Random(1), "aZéÉ'sLtd.,\" \n1²½“…\u0301J\u030c<|>\x01\xa0\x85漢Σß\x1c-"
+    texts = ["".join(draw.choice(letters) for _ in range(60)) for _ in range(500)]
+    texts += ["x<|endoftext|>y <|ENDOFTEXT|>", "we'll've 'TIS L'ÉTÉ, İstanbul", "", " \n\t"]
+    for text in texts:
+        assert tokenizer.encode(text).tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    other = packing.CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert not other.by_word and all(other.encode(t).tolist() == other.tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
+
+
+def test_each_document_goes_to_the_cheapest_sequence_with_room():
+    draw = random.Random(2)
+    lengths = np.array([draw.randrange(1, 100) for _ in range(300)])
+    room, cost, last = {}, {}, 100
+    pieces = packing.pack(lengths, capacity=100)
+    sequences = range(max(p[3] for p in pieces) + 1)
+    for doc, start, length, sequence, _ in pieces:
+        if start == 0 and length == lengths[doc]:  # placed whole
+            fits = [s for s in sequences if room.get(s, 100) >= length]
+            assert length <= last and sequence == min(fits, key=lambda s: (cost.get(s, 0), s))
+            last = length
+        room[sequence] = room.get(sequence, 100) - length
+        cost[sequence] = cost.get(sequence, 0) + packing.LINEAR_COST * length + packing.QUADRATIC_COST * length ** 2
+    assert len(sequences) == -(-lengths.sum() // 100)
