@@ -158,8 +158,10 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep the row with the smallest ``key`` of each duplicate class; all columns stay as they are."""
     classes = duplicate_classes(docs, key, text)
-    first = F.min(F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("_key"), F.col("text_id").alias("_text_id")))
-    kept = classes.groupBy("component").agg(first.alias("first")).select("first._key", "first._text_id")
-    marked = docs.withColumn("_text_id", F.md5(F.coalesce(F.col(text), F.lit(""))))
-    return (marked.join(kept, marked[key].eqNullSafe(kept["_key"]) & (marked["_text_id"] == kept["_text_id"]))
-            .select(marked["*"]).dropDuplicates([key, "_text_id"]).drop("_text_id"))
+    first = F.min(F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), "text_id"))
+    kept = classes.groupBy("component").agg(first.alias("first")).select("first.key", "first.text_id")
+    # The input columns stay in one struct, where their names cannot clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own"), F.md5(F.coalesce(F.col(text), F.lit(""))).alias("text_id"))
+    one = rows.join(kept, (rows["own"].eqNullSafe(kept["key"])) & (rows["text_id"] == kept["text_id"])).select(
+        "row", "own", rows["text_id"]).dropDuplicates(["own", "text_id"])
+    return one.select(*[F.col("row")[name].alias(name) for name in docs.columns])
