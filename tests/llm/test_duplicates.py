@@ -157,3 +157,32 @@ def test_short_benchmark_items_are_found_at_every_position(spark):
     docs, items = (spark.createDataFrame(rows, f"{key} long, text string") for rows, key in ((docs, "doc_id"), (items, "item_id")))
     found = {(r.doc_id, r.item_id) for r in decontamination.find_overlaps(docs, items).collect()}
     assert found == {(10 * n + before, n) for n in sizes for before in range(4)}
+
+
+def test_edited_items_and_parts_of_items_are_found(spark):
+    """Nine of ten items with a fifth of their words replaced, and every document that is a piece of an item."""
+    r, items, docs = random.Random(8), [], []
+    for n in (15, 17, 20, 30, 59):
+        for i in range(40):
+            text = words(10_000 + 100 * n + i, n)
+            items.append((100 * n + i, " ".join(text)))
+            docs.append((100 * n + i, " ".join([*words(r.random(), 12), edited(text, r.sample(range(n), n // 5)), *words(r.random(), 12)])))
+    docs += [(-key, " ".join(text.split()[3:13])) for key, text in items[:40]]  # ten words of fifteen
+    frame, benchmark = (spark.createDataFrame(rows, f"{key} long, text string") for rows, key in ((docs, "doc_id"), (items, "item_id")))
+    found = {(x.doc_id, x.item_id) for x in decontamination.find_overlaps(frame, benchmark).collect()}
+    assert found <= {(sign * key, key) for key, _ in items for sign in (1, -1)}
+    for n in (15, 17, 20, 30, 59):
+        assert sum(a == b and a // 100 == n for a, b in found) >= 36 - 2 * (n == 15)
+    assert sum(a < 0 for a, _ in found) == 40
+
+
+@pytest.mark.parametrize("stage", [near_duplicates.keep_one_of_each, lines.drop_repeated_lines,
+                                   lambda docs: decontamination.drop_contaminated(docs, docs.select(docs.doc_id.alias("item_id"), "text").filter("item_id = 3"))],
+                         ids=["near duplicates", "repeated lines", "decontamination"])
+def test_stages_return_all_columns_unchanged(spark, stage):
+    taken = ["_text_id", "text_id", "_row_id", "row_id", "_cut", "cut", "row", "own", "key", "component", "first", "line_no", "a.b"]
+    rows = [(i, " ".join(words(i, 30)), *[f"{name} {i}" for name in taken]) for i in range(5)]
+    frame = spark.createDataFrame(rows, ["doc_id", "text", *taken])
+    out = stage(frame)
+    assert out.columns == frame.columns
+    assert {*map(tuple, out.collect())} in ({*rows}, {*rows} - {rows[3]})
