@@ -47,9 +47,10 @@ def components_of_buckets(members: DataFrame, links: Callable[[DataFrame], DataF
 
     ``members`` has a bucket, a node and what ``may_link`` compares, a cheap test on
     the columns of ``x`` and ``y``. ``links`` keeps the linked ones of the pairs (a, b).
-    Each member is first compared with one of its bucket, another one in each bucket,
-    which connects most of a large group. Then all pairs follow that are still in
-    different components, so no connection is missed.
+    Each member is first compared with the busiest one of its bucket, the one that shares
+    its buckets with most others. Copies of one original resemble it more than each other,
+    and it is the busiest, so this connects most of a large group. Then all pairs follow that are still in
+    different components, so no connection is missed but those that ``may_link`` rejects.
     """
     test = F.lit(True) if may_link is None else may_link
     same = F.col("x.bucket") == F.col("y.bucket")
@@ -58,8 +59,10 @@ def components_of_buckets(members: DataFrame, links: Callable[[DataFrame], DataF
         return x.alias("x").join(y.alias("y"), same & wanted & test).select(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().checkpoint()
 
-    centres = members.groupBy("bucket").agg(
-        F.min_by(F.struct(*members.columns), F.xxhash64("bucket", "node")).alias("centre")).select("centre.*")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    busy = members.select("bucket", "node").join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("met"))
+    centres = members.join(busy, "node").groupBy("bucket").agg(
+        F.max_by(F.struct(*members.columns), F.struct("met", "node")).alias("centre")).select("centre.*")
     groups = connected_components(links(pairs(members, centres, F.col("x.node") != F.col("y.node"))))
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))

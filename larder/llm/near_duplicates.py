@@ -26,6 +26,7 @@ from larder.sources.tables import ensure_checkpoint_dir, load
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5  # finds a pair of similarity 0.8 with probability 0.9996
+MOST_CHANGED = 20  # of the lowest bits of all coordinates; 99.9% of pairs of similarity 0.8 differ in no more
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Where a uniform 32-bit number reaches the next count of a Poisson distribution with mean 1.
@@ -91,14 +92,23 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return key.view(np.int64)
 
 
+def sketch(signature: np.ndarray) -> np.ndarray:
+    """The lowest bit of each coordinate, in two numbers."""
+    bits = np.zeros(128, np.uint8)
+    bits[:len(signature)] = signature & np.uint64(1)
+    return np.packbits(bits).view(np.int64)
+
+
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The sketch of each text (two numbers) and its band keys; nothing for a text without a word."""
     for batch in batches:
         found = []
         for texts in blocks(batch):
             words, offsets = word_hashes([comparable(text) for text in texts])
-            found += [band_keys(dart_signature(s)) if len(s := shingles(words[a:b])) else np.zeros(0, np.int64)
-                      for a, b in zip(offsets, offsets[1:])]
+            for a, b in zip(offsets, offsets[1:]):
+                signature = dart_signature(shingles(words[a:b])) if a < b else None
+                found.append(np.zeros(0, np.int64) if signature is None else np.concatenate((sketch(signature), band_keys(signature))))
         yield pd.Series(found)
 
 
@@ -123,14 +133,17 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     A class holds equal texts and all that verified links of at least
     ``similarity`` connect. Equal texts are folded into one before any join, so a
     text that a third of all rows share is compared once. All texts that share a band
-    are compared, except those that other links connect already. Null texts count as
+    are compared, except those that other links connect already and those whose sketches
+    differ too much. Null texts count as
     empty. Empty texts, and texts without a word, only match equal ones.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     plain = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
         "text_id", F.md5("text"))
     signed = plain.select("key", "text_id", _bands("text").alias("bands")).checkpoint()
-    buckets = signed.dropDuplicates(["text_id"]).select(F.explode("bands").alias("bucket"), F.col("text_id").alias("node"))
+    buckets = signed.filter(F.size("bands") > 0).dropDuplicates(["text_id"]).select(
+        F.explode(F.slice("bands", 3, BANDS)).alias("bucket"), F.col("text_id").alias("node"),
+        F.col("bands")[0].alias("low"), F.col("bands")[1].alias("high"))
     shared = (buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .filter("low < high").select("bucket"))
     members = buckets.join(shared, "bucket").checkpoint()
@@ -143,7 +156,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
                 .filter(_similarity("text_a", "text_b") >= similarity).select("a", "b"))
 
-    groups = components_of_buckets(members, links).withColumnRenamed("node", "text_id")
+    changed = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("low", "high"))
+    groups = components_of_buckets(members, links, changed <= MOST_CHANGED).withColumnRenamed("node", "text_id")
     grouped = signed.select("key", "text_id").join(groups, "text_id", "left").withColumn(
         "component", F.coalesce("component", "text_id"))
     smallest = grouped.groupBy("component").agg(F.min("key").alias("class_id"))

@@ -57,6 +57,14 @@ def test_near_duplicate_classes_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({root(i) for i in texts})
 
 
+def test_many_edited_copies_of_one_text_are_one_class(spark):
+    r, text = random.Random(4), words(77, 300)
+    copies = [" ".join(text)] + [edited(text, r.sample(range(300), 6)) for _ in range(400)]  # 0.82 like the first, 0.68 like each other
+    assert min(near_duplicates.jaccard(copies[0], c) for c in copies) >= 0.8 > max(near_duplicates.jaccard(copies[1], c) for c in copies[2:])
+    frame = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    assert {x.class_id for x in near_duplicates.duplicate_classes(frame).collect()} == {0}
+
+
 def test_repeated_rows_leave_one(spark):
     frame = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "other words")], "doc_id long, text string")
     assert sorted((r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(frame).collect()) == [(1, "a b c"), (2, "other words")]
