@@ -21,8 +21,8 @@ from larder.sources.tables import bounded_broadcast, ensure_checkpoint_dir, load
 MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 7, 8, 10))
 SPAN = 11
 LEAST_SHARE = 0.5
-#: A text of ``SPAN`` words or more.
-_LONG = r"(?:[\p{L}\p{N}]+[^\p{L}\p{N}]+){%d}[\p{L}\p{N}]" % (SPAN - 1)
+#: A text of ``SPAN`` words or more. It never steps back, so a huge word costs one pass.
+_LONG = r"\A[^\p{L}\p{N}]*+(?:[\p{L}\p{N}]++[^\p{L}\p{N}]++){%d}[\p{L}\p{N}]" % (SPAN - 1)
 
 
 def words_of(text: str | Column) -> Column:
