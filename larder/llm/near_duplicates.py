@@ -26,7 +26,8 @@ from larder.sources.tables import ensure_checkpoint_dir, load
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5  # finds a pair of similarity 0.8 with probability 0.9996
-MOST_CHANGED = 20  # of the lowest bits of all coordinates; 99.9% of pairs of similarity 0.8 differ in no more
+SKETCH_BITS = 384  # coordinates of a signature; the bands use the first of them, the sketch the lowest bit of all
+MOST_CHANGED = 64  # bits of the sketch; nearly all pairs of similarity 0.8 differ in no more, 0.3% of those of 0.55 do
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Where a uniform 32-bit number reaches the next count of a Poisson distribution with mean 1.
@@ -44,7 +45,7 @@ def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, k: int = BANDS * BAND_ROWS) -> np.ndarray:
+def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, k: int = SKETCH_BITS) -> np.ndarray:
     """The earliest dart of each of ``k`` coordinates for a set of hashed elements.
 
     ``weights`` are positive numbers, 1 where not given. The plane is cut into
@@ -84,8 +85,8 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, k: i
 
 
 def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
-    """One hash for each band of the signature; the band's number is part of it."""
-    rows = signature.reshape(bands, -1)
+    """One hash for each band of ``BAND_ROWS`` coordinates; the band's number is part of it."""
+    rows = signature[:bands * BAND_ROWS].reshape(bands, -1)
     key = np.arange(bands, dtype=np.uint64)
     for i in range(rows.shape[1]):
         key = mix(key * np.uint64(0x100000001B3) + rows[:, i])
@@ -93,22 +94,20 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 
 def sketch(signature: np.ndarray) -> np.ndarray:
-    """The lowest bit of each coordinate, in two numbers."""
-    bits = np.zeros(128, np.uint8)
-    bits[:len(signature)] = signature & np.uint64(1)
-    return np.packbits(bits).view(np.int64)
+    """The lowest bit of each coordinate, 64 to a number."""
+    return np.packbits((signature & np.uint64(1)).astype(np.uint8)).view(np.int64)
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """The sketch of each text (two numbers) and its band keys; nothing for a text without a word."""
+    """The band keys of each text and then its sketch; nothing for a text without a word."""
     for batch in batches:
         found = []
         for texts in blocks(batch):
             words, offsets = word_hashes([comparable(text) for text in texts])
             for a, b in zip(offsets, offsets[1:]):
                 signature = dart_signature(shingles(words[a:b])) if a < b else None
-                found.append(np.zeros(0, np.int64) if signature is None else np.concatenate((sketch(signature), band_keys(signature))))
+                found.append(np.zeros(0, np.int64) if signature is None else np.concatenate((band_keys(signature), sketch(signature))))
         yield pd.Series(found)
 
 
@@ -139,14 +138,14 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     ensure_checkpoint_dir(docs.sparkSession)
     plain = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
-        "text_id", F.md5("text"))
+        "text_id", F.unhex(F.md5("text")))
     signed = plain.select("key", "text_id", _bands("text").alias("bands")).checkpoint()
-    buckets = signed.filter(F.size("bands") > 0).dropDuplicates(["text_id"]).select(
-        F.explode(F.slice("bands", 3, BANDS)).alias("bucket"), F.col("text_id").alias("node"),
-        F.col("bands")[0].alias("low"), F.col("bands")[1].alias("high"))
-    shared = (buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .filter("low < high").select("bucket"))
-    members = buckets.join(shared, "bucket").checkpoint()
+    nodes = signed.filter(F.size("bands") > 0).select(F.col("text_id").alias("node"), "bands").dropDuplicates(["node"])
+    buckets = nodes.select(F.explode(F.slice("bands", 1, BANDS)).alias("bucket"), "node")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("bucket")
+    # Most buckets hold one text. The sketches join only the rest, so they are not shuffled twenty times.
+    members = buckets.join(shared, "bucket").join(
+        nodes.select("node", F.slice("bands", BANDS + 1, SKETCH_BITS // 64).alias("sketch")), "node").checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of texts that are similar enough."""
@@ -156,7 +155,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
                 .filter(_similarity("text_a", "text_b") >= similarity).select("a", "b"))
 
-    changed = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("low", "high"))
+    changed = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64))
     groups = components_of_buckets(members, links, changed <= MOST_CHANGED).withColumnRenamed("node", "text_id")
     grouped = signed.select("key", "text_id").join(groups, "text_id", "left").withColumn(
         "component", F.coalesce("component", "text_id"))
@@ -175,7 +174,8 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     first = F.min(F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), "text_id"))
     kept = classes.groupBy("component").agg(first.alias("first")).select("first.key", "first.text_id")
     # The input columns stay in one struct, where their names cannot clash.
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own"), F.md5(F.coalesce(F.col(text), F.lit(""))).alias("text_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own"),
+                       F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("text_id"))
     one = rows.join(kept, (rows["own"].eqNullSafe(kept["key"])) & (rows["text_id"] == kept["text_id"])).select(
         "row", "own", rows["text_id"]).dropDuplicates(["own", "text_id"])
     return one.select(*[F.col("row")[name].alias(name) for name in docs.columns])
