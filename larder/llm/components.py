@@ -42,31 +42,44 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.select(a.alias("node"), b.alias("component")).union(stars.select(b, b)).distinct()
 
 
-def components_of_buckets(members: DataFrame, links: Callable[[DataFrame], DataFrame], may_link: Column | None = None) -> DataFrame:
+def components_of_buckets(members: DataFrame, links: Callable[[DataFrame], DataFrame], distance: Column | None = None,
+                          farthest: int = 0) -> DataFrame:
     """The connected components of all links between any two members of one bucket.
 
-    ``members`` has a bucket, a node and what ``may_link`` compares, a cheap test on
-    the columns of ``x`` and ``y``. ``links`` keeps the linked ones of the pairs (a, b).
-    Each member is first compared with the busiest one of its bucket, the one that shares
-    its buckets with most others. Copies of one original resemble it more than each other,
-    and it is the busiest, so this connects most of a large group. Then all pairs follow that are still in
-    different components, so no connection is missed but those that ``may_link`` rejects.
+    ``members`` has a bucket, a node and what ``distance`` compares, a cheap estimate on
+    the columns of ``x`` and ``y``; pairs beyond ``farthest`` are no links. ``links``, the costly
+    test, keeps the linked ones of the pairs (a, b). It sees a pair only while its nodes are in different components:
+
+    1. Each member is compared with the busiest one of its bucket, the one that shares
+       its buckets with most others. Copies of one original resemble it more than each other,
+       and it is the busiest, so this connects most of a large group.
+    2. Each node is compared with the nearest one of another component.
+    3. All pairs follow that are still in different components, so no link within ``farthest`` is missed.
     """
-    test = F.lit(True) if may_link is None else may_link
+    apart = F.lit(0) if distance is None else distance
     same = F.col("x.bucket") == F.col("y.bucket")
 
     def pairs(x: DataFrame, y: DataFrame, wanted: Column) -> DataFrame:
-        return x.alias("x").join(y.alias("y"), same & wanted & test).select(
-            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().checkpoint()
+        return x.alias("x").join(y.alias("y"), same & wanted & (apart <= farthest)).select(
+            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), apart.alias("apart")).distinct().checkpoint()
 
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     busy = members.select("bucket", "node").join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("met"))
     centres = members.join(busy, "node").groupBy("bucket").agg(
         F.max_by(F.struct(*members.columns), F.struct("met", "node")).alias("centre")).select("centre.*")
-    groups = connected_components(links(pairs(members, centres, F.col("x.node") != F.col("y.node"))))
+    groups = connected_components(links(pairs(members, centres, F.col("x.node") != F.col("y.node")).select("a", "b")))
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("bucket"))
     unsettled = grouped.join(mixed, "bucket", "left_semi").checkpoint()
     rest = pairs(unsettled, unsettled, (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")))
-    return connected_components(links(rest).union(groups.select("node", "component")))
+
+    near_a, near_b = (rest.groupBy(F.col(end).alias("node")).agg(F.min(F.struct("apart", F.col(other).alias("other"))).alias("to"))
+                      for end, other in (("a", "b"), ("b", "a")))
+    nearest = near_a.union(near_b).groupBy("node").agg(F.min("to").alias("to")).select(
+        F.least("node", "to.other").alias("a"), F.greatest("node", "to.other").alias("b")).distinct().checkpoint()
+    groups = connected_components(links(nearest).union(groups.select("node", "component")))
+    of_a, of_b = (groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")) for end in ("a", "b"))
+    left = (rest.select("a", "b").join(nearest, ["a", "b"], "left_anti").join(of_a, "a", "left").join(of_b, "b", "left")
+            .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b").checkpoint())
+    return connected_components(links(left).union(groups.select("node", "component")))

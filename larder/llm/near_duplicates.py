@@ -26,8 +26,8 @@ from larder.sources.tables import ensure_checkpoint_dir, load
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5  # finds a pair of similarity 0.8 with probability 0.9996
-SKETCH_BITS = 384  # coordinates of a signature; the bands use the first of them, the sketch the lowest bit of all
-MOST_CHANGED = 64  # bits of the sketch; nearly all pairs of similarity 0.8 differ in no more, 0.3% of those of 0.55 do
+COORDINATES = 384  # of a signature; the bands use the first of them, the sketch the two lowest bits of all
+MOST_CHANGED = 84  # coordinates of the sketch; nearly all pairs of similarity 0.8 differ in no more
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Where a uniform 32-bit number reaches the next count of a Poisson distribution with mean 1.
@@ -45,7 +45,7 @@ def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, k: int = SKETCH_BITS) -> np.ndarray:
+def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, k: int = COORDINATES) -> np.ndarray:
     """The earliest dart of each of ``k`` coordinates for a set of hashed elements.
 
     ``weights`` are positive numbers, 1 where not given. The plane is cut into
@@ -94,8 +94,8 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 
 def sketch(signature: np.ndarray) -> np.ndarray:
-    """The lowest bit of each coordinate, 64 to a number."""
-    return np.packbits((signature & np.uint64(1)).astype(np.uint8)).view(np.int64)
+    """The lowest bit of each coordinate, 64 to a number, and then the next bit of each."""
+    return np.packbits(np.concatenate((signature & np.uint64(1), signature >> np.uint64(1) & np.uint64(1))).astype(np.uint8)).view(np.int64)
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -145,7 +145,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("bucket")
     # Most buckets hold one text. The sketches join only the rest, so they are not shuffled twenty times.
     members = buckets.join(shared, "bucket").join(
-        nodes.select("node", F.slice("bands", BANDS + 1, SKETCH_BITS // 64).alias("sketch")), "node").checkpoint()
+        nodes.select("node", F.slice("bands", BANDS + 1, COORDINATES // 32).alias("sketch")), "node").checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of texts that are similar enough."""
@@ -155,8 +155,10 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
                 .filter(_similarity("text_a", "text_b") >= similarity).select("a", "b"))
 
-    changed = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64))
-    groups = components_of_buckets(members, links, changed <= MOST_CHANGED).withColumnRenamed("node", "text_id")
+    half = COORDINATES // 64
+    differ = [F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i]) for i in range(2 * half)]
+    changed = sum(F.bit_count(low.bitwiseOR(high)) for low, high in zip(differ, differ[half:]))
+    groups = components_of_buckets(members, links, changed, MOST_CHANGED).withColumnRenamed("node", "text_id")
     grouped = signed.select("key", "text_id").join(groups, "text_id", "left").withColumn(
         "component", F.coalesce("component", "text_id"))
     smallest = grouped.groupBy("component").agg(F.min("key").alias("class_id"))
