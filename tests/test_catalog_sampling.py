@@ -96,3 +96,8 @@ def test_stratified_split_matches_sql(spark, small):
     assert_same(got, duck(small), catalog_plan.split_stratified_sql(200, 50, 42))
     rows = [(r["dataset_split"], r["category"], r["source_id"]) for r in got.collect()]
     assert rows == sorted(rows)
+
+
+def test_the_profile_reads_the_catalog_once(spark, small, capsys):
+    catalog_plan.profile_splits(spark, small).explain()
+    assert capsys.readouterr().out.count("catalog_lines.parquet") == 1
