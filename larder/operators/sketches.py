@@ -13,9 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.text import WS_CLASS
 from larder.operators.catalog import parse_catalog_lines, title_key
-from larder.sources.tables import bounded_broadcast
+from larder.sources.tables import bounded_broadcast, ensure_checkpoint_dir
 
 SKETCH_BITS = 14  # a standard error of under 1% in 16 kB
 KEPT_SHARE = 0.005
@@ -25,11 +24,13 @@ SUMMARY = "file_name string, titles long, distinct_titles binary, terms array<st
 
 def summarize(lines: DataFrame) -> DataFrame:
     """One summary for each ``file_name`` of catalog lines (file_name, line); files without a parsed line have none."""
+    ensure_checkpoint_dir(lines.sparkSession)
     # Parsing carries one column along to tell lines apart; here that is the file.
     parsed = parse_catalog_lines(lines.select(F.col("file_name").alias("line_id"), "line")).select(F.col("line_id").alias("file_name"), "title")
     counts = parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("titles"), F.hll_sketch_agg(title_key(F.col("title")), SKETCH_BITS).alias("distinct_titles"))
-    terms = F.filter(F.array_distinct(F.split(F.lower("title"), WS_CLASS + "+")), lambda t: t != "")
+        F.count(F.lit(1)).alias("titles"), F.hll_sketch_agg(title_key(F.col("title")), SKETCH_BITS).alias("distinct_titles")).checkpoint()  # read twice below
+    # A parsed title holds no white space but single ASCII spaces.
+    terms = F.filter(F.array_distinct(F.split(F.lower("title"), " ")), lambda t: t != "")
     by_term = parsed.select("file_name", F.explode(terms).alias("term")).groupBy("file_name", "term").agg(F.count(F.lit(1)).alias("n"))
     kept = by_term.join(counts.select("file_name", "titles"), "file_name").filter(F.col("n") >= KEPT_SHARE * F.col("titles")).groupBy(
         "file_name").agg(F.collect_list(F.struct("term", F.col("n").alias("titles"))).alias("terms"))  # 200 for each term of a title at most

@@ -38,3 +38,9 @@ def test_given_catalog(spark, small, tmp_path):
     assert sum(r["titles"] for r in first) == 2 * catalog.ingest_catalog_lines(spark, small).count()
     again = catalog.catalog_sketches(spark, small, f"{tmp_path}/store").collect()
     assert sorted(map(repr, first)) == sorted(map(repr, again))
+
+
+def test_a_summary_parses_its_lines_once_for_the_titles_and_once_for_the_terms(spark, small, capsys):
+    lines = spark.read.parquet(f"{small}/catalog_lines.parquet").select("file_name", "line")
+    sketches.summarize(lines).explain()
+    assert capsys.readouterr().out.count("catalog_lines.parquet") == 1  # the titles are counted by then
