@@ -11,6 +11,7 @@ group of lines, over the whole table, only the first occurrence stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,9 @@ HASH_BITS, BLOCKS, BLOCK_BITS = 256, 24, 20
 MOST_CHANGED = 14  # bits of the first 64 that may differ between similar lines
 _BLOCKS = np.stack([np.random.default_rng(seed).permutation(HASH_BITS)[:BLOCK_BITS] for seed in range(BLOCKS)])
 _LANES = np.array([sum((byte >> bit & 1) << 8 * bit for bit in range(8)) for byte in range(256)], np.uint64)  # a byte's bits, one to a byte
-SMALL_BUCKET, LARGEST_BUCKET = 8, 1 << 20
+SLICE = 256  # rows of a bucket that are compared at once
+FEW_PAIRS = 4  # for each row of a slice; all of so few are compared by their words
+TILE = 2048  # about the most lines of one bucket that a task compares with as many others
 
 
 def _chosen(words: np.ndarray, offsets: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,60 +79,91 @@ def block_keys(bits: np.ndarray) -> np.ndarray:
     return np.stack([bits[:, block] @ places + (number << BLOCK_BITS) for number, block in enumerate(_BLOCKS)], axis=1).astype(np.int32)
 
 
-def bucket_pairs(bucket: np.ndarray, node: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of nodes that share a bucket and whose sketches are close, and the rows to which these lead.
+def bucket_pairs(bucket: np.ndarray, node: np.ndarray, sketch: np.ndarray, cut: tuple = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of nodes (a, b) that share a bucket and have close sketches, and the rows (bucket, node) to look at again.
 
-    Rows lie in the order of their buckets. In small buckets all pairs are compared. In a large
-    one, each cluster of close sketches is compared with its centre, the member nearest to the majority of its bits,
-    which is the line that the others were made from, if it is there. Centres and lone rows are the third result.
+    Rows lie in the order of bucket and node, and are compared in slices of a bucket. Where few pairs of a slice are
+    close, all of them are returned. Where many are, as among edited copies of one line, each node is paired with
+    the neighbour that is closest to all others, mostly the line that the copies were made from. The rest of these pairs
+    is left to a second search, which needs the rows; so are the pairs between the slices of a bucket.
+    ``cut`` names buckets with more rows than are given here.
     """
-    edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
-    sizes = np.diff(edges)
-    small = np.repeat(sizes <= SMALL_BUCKET, sizes)
-    a, b, centres = [], [], [np.flatnonzero(small)]
-    for step in range(1, SMALL_BUCKET):
-        x = np.flatnonzero(small[:-step] & (bucket[:-step] == bucket[step:])) if len(bucket) > step else np.zeros(0, int)
-        close = x[np.bitwise_count(sketch[x] ^ sketch[x + step]) <= MOST_CHANGED]
-        a.append(close)
-        b.append(close + step)
-    for start, size in zip(edges[:-1][sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET]):
-        rest = np.arange(start, start + size)
-        while len(rest):
-            near = rest[np.bitwise_count(sketch[rest] ^ sketch[rest[0]]) <= MOST_CHANGED]
-            bits = np.unpackbits(sketch[near].view(np.uint8).reshape(-1, 8), axis=1)
-            centre = near[np.abs(bits - bits.mean(axis=0).round()).sum(axis=1).argmin()]
-            close = np.bitwise_count(sketch[rest] ^ sketch[centre]) <= MOST_CHANGED
-            a.append(np.full(close.sum(), centre))
-            b.append(rest[close])
-            centres.append(np.array([centre]))
-            rest = rest[~close]
-    a, b = np.concatenate(a), np.concatenate(b)
-    return node[a], node[b], np.sort(np.concatenate(centres))
+    new = np.ones(len(bucket), bool)
+    new[1:] = (bucket[1:] != bucket[:-1]) | (node[1:] != node[:-1])
+    bucket, node, sketch = bucket[new], node[new], sketch[new].view(np.uint64)
+    row = np.arange(len(bucket), dtype=np.int32)
+    start, end = np.searchsorted(bucket, bucket), np.searchsorted(bucket, bucket, "right")
+    part = np.cumsum((row - start) % SLICE == 0) - 1
+    left = np.searchsorted(part, part, "right") - row
+    a, b, far = [row[:0]], [row[:0]], [np.zeros(0, np.uint8)]
+    x = row
+    for step in range(1, SLICE):
+        x = x[left[x] > step]
+        if not len(x):
+            break
+        changed = np.bitwise_count(sketch[x] ^ sketch[x + step])
+        close = changed <= MOST_CHANGED
+        a.append(x[close])
+        b.append(x[close] + np.int32(step))
+        far.append(changed[close])
+    a, b, near = np.concatenate(a), np.concatenate(b), MOST_CHANGED + 1.0 - np.concatenate(far)
+    again = (end - start > SLICE) | np.isin(bucket, cut)
+    many = (np.bincount(part[a], minlength=len(row)) > FEW_PAIRS * np.bincount(part, minlength=len(row)))[part[a]]
+    if many.any():
+        a, b, dense_a, dense_b, near = a[~many], b[~many], a[many], b[many], near[many]
+        central = np.bincount(dense_a, near, len(row)) + np.bincount(dense_b, near, len(row))
+        one, other = np.concatenate((dense_a, dense_b)), np.concatenate((dense_b, dense_a))
+        order = np.lexsort((central[other], one))
+        one, other = one[order], other[order]
+        best = np.append(one[1:] != one[:-1], True)
+        again[one] = True
+        a, b = (np.concatenate((old, end(one[best], other[best]))) for old, end in ((a, np.minimum), (b, np.maximum)))
+    return node[a], node[b], bucket[again], node[again]
 
 
 def _candidates(batches: Iterator) -> Iterator:
-    """The pairs of lines to compare, from rows (bucket, node, sketch) in the order of their buckets."""
+    """``bucket_pairs`` of rows (bucket, node, sketch) in the order of bucket and node: pairs (a, b), and rows (a, bucket)."""
     import pyarrow as pa
 
-    held = tuple(np.zeros(0, t) for t in (np.int32, np.int64, np.int64))
+    held, cut = tuple(np.zeros(0, t) for t in (np.int32, np.int64, np.int64)), -1
+    for batch in chain(batches, [None]):
+        rows, before = held, cut
+        whole = len(rows[0])
+        if batch is not None:
+            rows = tuple(np.concatenate((old, new.to_numpy())) for old, new in zip(held, batch.columns))
+            whole = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0  # the last bucket may go on
+            if len(rows[0]) - whole > SLICE:  # of a large one, only the last slice waits for the rest
+                whole, cut = whole + (len(rows[0]) - whole - 1) // SLICE * SLICE, int(rows[0][-1])
+        held = tuple(column[whole:] for column in rows)
+        if whole:
+            a, b, bucket, node = bucket_pairs(*(column[:whole] for column in rows), (before, cut))
+            a, b = np.unique(np.stack((a, b)), axis=1) if len(a) else (a, b)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate((a, node))), pa.concat_arrays([pa.array(b), pa.nulls(len(node), pa.int64())]),
+                 pa.concat_arrays([pa.nulls(len(a), pa.int32()), pa.array(bucket)])], names=["a", "b", "bucket"])
 
-    def pairs(rows: tuple) -> tuple[pa.RecordBatch, np.ndarray]:
-        a, b, centres = bucket_pairs(rows[0], rows[1], rows[2].view(np.uint64))
-        found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"]), centres
 
-    for batch in batches:
-        rows = tuple(np.concatenate((old, new.to_numpy())) for old, new in zip(held, batch.columns))
-        whole = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0  # the last bucket may go on
-        if whole:
-            yield pairs(tuple(column[:whole] for column in rows))[0]
-        held = tuple(column[whole:] for column in rows)
-        if len(held[0]) > LARGEST_BUCKET:  # of a huge bucket, only the centres wait for the rest of it
-            found, centres = pairs(held)
-            yield found
-            held = tuple(column[centres] for column in held)
-    if len(held[0]):
-        yield pairs(held)[0]
+def missing_links(node: np.ndarray, component: np.ndarray, lines: list[str], similarity: float) -> list[tuple[int, int]]:
+    """Links between similar lines of different components, as many as it takes to connect these.
+
+    Lines that have too few words in common cannot be similar; only the others are compared word by word.
+    """
+    words, offsets = word_hashes([comparable(line) for line in lines])
+    code, sizes, label = np.unique(words, return_inverse=True)[1], np.diff(offsets), component.copy()
+    mine, found = np.zeros(len(words), bool), []
+    for x in range(len(lines) - 1):
+        if (label[x + 1:] == label[x]).all():
+            continue
+        own = code[offsets[x]:offsets[x + 1]]
+        mine[own] = True
+        common = np.add.reduceat(mine[code[offsets[x + 1]:]], offsets[x + 1:-1] - offsets[x + 1], dtype=np.int64)
+        mine[own] = False
+        enough = common >= similarity * np.maximum(sizes[x + 1:], sizes[x]) - 1e-6
+        for y in np.flatnonzero(enough & (label[x + 1:] != label[x])) + x + 1:
+            if label[y] != label[x] and edit_similarity(own.tolist(), code[offsets[y]:offsets[y + 1]].tolist()) >= similarity - 1e-9:
+                found.append((int(node[x]), int(node[y])))
+                label[label == label[y]] = label[x]
+    return found
 
 
 def edit_similarity(a: list, b: list) -> float:
@@ -219,23 +253,49 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     plain.mapInArrow(occurrences, schema).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
     buckets = found.select(F.explode("blocks").alias("bucket"), F.col("line_id").alias("node"), "sketch")
-    pairs = (buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_candidates, "a long, b long")
-             .distinct().checkpoint())
+    candidates = (buckets.repartition("bucket").sortWithinPartitions("bucket", "node")
+                  .mapInArrow(_candidates, "a long, b long, bucket int").checkpoint())
+    pairs = candidates.filter("b is not null").select("a", "b").distinct().checkpoint()
 
-    def links(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of lines that are similar enough."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    def texts(wanted: DataFrame) -> DataFrame:
+        """One line for each line_id of ``wanted``."""
         samples = (found.join(wanted, "line_id", "left_semi").groupBy("line_id")
                    .agg(F.min(F.struct("row_id", "line_no")).alias("at")).select("line_id", "at.*"))
-        texts = (plain.join(bounded_broadcast(samples), "row_id")
-                 .select("line_id", F.element_at(F.split("text", "\n", -1), F.col("line_no")).alias("line"))
-                 .dropDuplicates(["line_id"]))
-        return (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
-                .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
+        return (plain.join(bounded_broadcast(samples), "row_id")
+                .select("line_id", F.element_at(F.split("text", "\n", -1), F.col("line_no")).alias("line"))
+                .dropDuplicates(["line_id"]))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of lines that are similar enough."""
+        both = texts(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
+        return (pairs.join(both.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
+                .join(both.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
                 .filter(_similarity("line_a", "line_b") >= similarity - 1e-9).select("a", "b"))
 
-    groups = connected_components(links(pairs)).select(
-        F.col("node").alias("line_id"), F.col("component").alias("line_group"))
+    def rest(groups: DataFrame) -> DataFrame:
+        """The links (a, b) that ``groups`` lack, from all pairs of lines in the buckets with too many of them."""
+        members = (candidates.filter("b is null").select("bucket", F.col("a").alias("node")).distinct()
+                   .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        # Any two tiles of a bucket meet in one task, so its size bounds no task.
+        mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
+                 .filter("low < high").select("bucket", "tiles"))
+        unsettled = members.join(mixed, "bucket").withColumn("own", F.expr("pmod(node, tiles)")).checkpoint()
+        lines = texts(unsettled.select(F.col("node").alias("line_id")).distinct()).withColumnRenamed("line_id", "node")
+        tiled = unsettled.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)"))).select(
+            "bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "component")
+
+        def compared(group: pd.DataFrame) -> pd.DataFrame:
+            found = missing_links(group["node"].to_numpy(), group["component"].to_numpy(), group["line"].tolist(), similarity)
+            return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+        return tiled.join(lines, "node").groupBy("bucket", "x", "y").applyInPandas(compared, "a long, b long").distinct().checkpoint()
+
+    groups = connected_components(links(pairs))
+    more = rest(groups)
+    if not more.isEmpty():
+        groups = connected_components(groups.select("node", "component").union(more).toDF("a", "b"))
+    groups = groups.select(F.col("node").alias("line_id"), F.col("component").alias("line_group"))
     grouped = found.select("key", "row_id", "line_no", "line_id").join(groups, "line_id", "left").withColumn(
         "line_group", F.coalesce("line_group", "line_id"))
     place = F.struct("key", "row_id", "line_no")

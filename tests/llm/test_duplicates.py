@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from larder.llm import decontamination, lines, near_duplicates
@@ -120,6 +122,31 @@ def test_many_edited_copies_of_a_line_leave_one(spark):
     assert len({x.doc_id for x in lines.repeated_lines(frame).collect()} - {0}) >= 0.9 * 599
 
 
+def test_lines_far_from_the_centre_of_a_large_group_keep_their_links(spark, monkeypatch):
+    """Pairs of equal lines but for one word, each pair too unlike the line that all were made from."""
+    monkeypatch.setattr(lines, "TILE", 16)  # so that lines of one bucket meet in several tasks
+    r, line = random.Random(7), words(10, 60)
+    made = [line]
+    for _ in range(60):
+        copy = [*line]
+        for place in r.sample(range(59), 5):
+            copy[place] = f"new{r.randint(0, 10**9)}"
+        made += [copy, [*copy[:59], f"new{r.randint(0, 10**9)}"]]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    found = lines.repeated_lines(frame).collect()
+    assert sorted(x.doc_id for x in found) == list(range(2, 121, 2))
+    assert len({x.line_group for x in found}) == 60
+
+
+def test_slices_of_a_bucket_lose_no_row():
+    bucket, node = np.repeat(np.arange(3, dtype=np.int32), [5, 3 * lines.SLICE, 7]), np.arange(12 + 3 * lines.SLICE)
+    batches = [pa.RecordBatch.from_arrays([pa.array(bucket[i:i + 100]), pa.array(node[i:i + 100]), pa.array(node[i:i + 100] * 0)],
+                                          names=["bucket", "node", "sketch"]) for i in range(0, len(node), 100)]
+    out = pa.Table.from_batches(lines._candidates(iter(batches))).to_pylist()
+    assert {x["a"] for x in out if x["bucket"] == 1} == {*range(5, 5 + 3 * lines.SLICE)}
+    assert {(x["a"], x["b"]) for x in out if x["b"] is not None and x["b"] < 5} == {(i, j) for j in range(5) for i in range(j)}
+
+
 def test_short_lines_and_lines_without_spaces_repeat_too(spark):
     long = "今天天气很好我们一起去公园散步然后回家吃饭"
     texts = ["All rights reserved", long, "all rights reserved.", long + "。", long.replace("公园", "公圆"), long.replace("公园", "学校")]
