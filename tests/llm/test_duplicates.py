@@ -136,6 +136,7 @@ def test_lines_far_from_the_centre_of_a_large_group_keep_their_links(spark, monk
     found = lines.repeated_lines(frame).collect()
     assert sorted(x.doc_id for x in found) == list(range(2, 121, 2))
     assert len({x.line_group for x in found}) == 60
+    assert sorted(x.doc_id for x in lines.drop_repeated_lines(frame).collect()) == [0, *range(1, 121, 2)]
 
 
 def test_slices_of_a_bucket_lose_no_row():
