@@ -25,7 +25,7 @@ from larder.sources.tables import bounded_broadcast, ensure_checkpoint_dir, load
 
 SIMILARITY = 0.95  # a SimHash finds nine of ten such pairs; of less similar ones it would miss most
 LEAST_WORDS = 1
-LEAST_FUZZY_WORDS = 20  # one other word in fewer words is less similar than that
+LEAST_FUZZY_WORDS = 19  # with one word more they are just that similar; shorter lines are less so
 
 HASH_BITS, BLOCKS, BLOCK_BITS = 256, 24, 20
 MOST_CHANGED = 14  # bits of the first 64 that may differ between similar lines
@@ -212,8 +212,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 
     The first occurrence, by key and line number, is not listed. Lines of fewer
     than ``least_words`` words are left alone, and those of fewer than
-    ``least_fuzzy_words`` only repeat equal lines, as one other word makes them
-    another line. Repeated rows of a document count as one.
+    ``least_fuzzy_words`` only repeat equal lines, as one word more or less makes
+    them another line. Repeated rows of a document count as one.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema[key].dataType

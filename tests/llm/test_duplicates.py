@@ -112,6 +112,15 @@ def test_similar_lines_are_found(spark):
     assert found <= {j for _, j in near} and len(found) >= 0.9 * len(near)
 
 
+def test_a_word_more_in_the_shortest_lines_is_found(spark):
+    """Lines of 19 words and the same with one word more are just similar enough."""
+    texts = [" ".join(t) for i in range(60) for line in [words(2000 + i, 19)] for t in (line, [*line[:9], f"more{i}", *line[9:]])]
+    assert lines.edit_similarity(texts[0].split(), texts[1].split()) == pytest.approx(lines.SIMILARITY)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.doc_id for x in lines.repeated_lines(frame).collect()}
+    assert found <= {*range(1, 120, 2)} and len(found) >= 54
+
+
 def test_many_edited_copies_of_a_line_leave_one(spark):
     r, line = random.Random(6), words(9, 60)
     copies = [[*line] for _ in range(600)]
