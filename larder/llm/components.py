@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def components_of_buckets(members: DataFrame, links: Callable[[DataFrame], DataFrame], distance: Column | None = None,
-                          farthest: int = 0) -> DataFrame:
+                          farthest: int = 0, rest: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The connected components of all links between any two members of one bucket.
 
     ``members`` has a bucket, a node and what ``distance`` compares, a cheap estimate on
@@ -53,34 +53,28 @@ def components_of_buckets(members: DataFrame, links: Callable[[DataFrame], DataF
     1. Each member is compared with the busiest one of its bucket, the one that shares
        its buckets with most others. Copies of one original resemble it more than each other,
        and it is the busiest, so this connects most of a large group.
-    2. Each node is compared with the nearest one of another component.
-    3. All pairs follow whose components no link connects yet, so no link within ``farthest`` is missed.
+    2. All pairs follow whose components no link connects yet, so no link within ``farthest`` is missed.
+
+    ``rest`` may do the second step in a cheaper way: it gets the members left, each with its ``component``
+    and the ``centre`` of its bucket, and returns the links (a, b) between different components.
     """
     apart = F.lit(0) if distance is None else distance
-    same = F.col("x.bucket") == F.col("y.bucket")
 
-    def pairs(x: DataFrame, y: DataFrame, wanted: Column, *columns: Column) -> DataFrame:
-        return x.alias("x").join(y.alias("y"), same & wanted & (apart <= farthest)).select(
-            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), *columns).distinct().checkpoint()
+    def pairs(x: DataFrame, y: DataFrame, wanted: Column) -> DataFrame:
+        return x.alias("x").join(y.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & wanted & (apart <= farthest)).select(
+            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().checkpoint()
 
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     busy = members.select("bucket", "node").join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("met"))
     centres = members.join(busy, "node").groupBy("bucket").agg(
-        F.max_by(F.struct(*members.columns), F.struct("met", "node")).alias("centre")).select("centre.*")
+        F.max_by(F.struct(*members.columns), F.struct("met", "node")).alias("centre")).select("centre.*").checkpoint()
     groups = connected_components(links(pairs(members, centres, F.col("x.node") != F.col("y.node"))))
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("bucket"))
-    unsettled = grouped.join(mixed, "bucket", "left_semi").checkpoint()
-    rest = pairs(unsettled, unsettled, (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")),
-                 apart.alias("apart"), F.least("x.component", "y.component").alias("low"),
-                 F.greatest("x.component", "y.component").alias("high"))
-
-    near_a, near_b = (rest.groupBy(F.col(end).alias("node")).agg(F.min(F.struct("apart", F.col(other).alias("other"))).alias("to"))
-                      for end, other in (("a", "b"), ("b", "a")))
-    nearest = near_a.union(near_b).groupBy("node").agg(F.min("to").alias("to")).select(
-        F.least("node", "to.other").alias("a"), F.greatest("node", "to.other").alias("b")).distinct().checkpoint()
-    linked = links(nearest).checkpoint()
-    connected = rest.join(linked, ["a", "b"]).select("low", "high").distinct()
-    left = (rest.join(nearest, ["a", "b"], "left_anti").join(connected, ["low", "high"], "left_anti").select("a", "b").checkpoint())
-    return connected_components(links(left).union(linked).union(groups.select("node", "component")))
+    # Two members alone have been compared: one of them is the centre.
+    mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
+             .filter("low < high and size > 2").select("bucket"))
+    unsettled = (grouped.join(mixed, "bucket", "left_semi")
+                 .join(centres.select("bucket", F.col("node").alias("centre")), "bucket").checkpoint())
+    more = rest(unsettled) if rest else links(pairs(
+        unsettled, unsettled, (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))))
+    return connected_components(more.union(groups.select("node", "component")))

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from larder.llm.components import components_of_buckets
 from larder.llm.hashing import blocks, comparable, mix, word_hashes
-from larder.sources.tables import ensure_checkpoint_dir, load
+from larder.sources.tables import bounded_broadcast, ensure_checkpoint_dir, load
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -124,6 +124,17 @@ def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([jaccard(x, y) for x, y in zip(a, b)], dtype=float)
 
 
+@F.pandas_udf(T.StructType().add("shingles", T.IntegerType()).add("differing", T.ArrayType(T.LongType())))
+def _differences(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+    """The number of five-word runs of each text ``a``, and the runs that only one of ``a`` and ``b`` has."""
+    found = []
+    for x, y in zip(a, b):
+        words, offsets = word_hashes([comparable(x), comparable(y)])
+        own = shingles(words[: offsets[1]])
+        found.append((len(own), np.setxor1d(own, shingles(words[offsets[1]:]), assume_unique=True).view(np.int64)))
+    return pd.DataFrame(found, columns=["shingles", "differing"])
+
+
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs``: its ``key``, ``text_id``, ``component``, and ``class_id``, the smallest key of its class.
 
@@ -147,18 +158,40 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     members = buckets.join(shared, "bucket").join(
         nodes.select("node", F.slice("bands", BANDS + 1, COORDINATES // 32).alias("sketch")), "node").checkpoint()
 
-    def links(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of texts that are similar enough."""
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) with their texts."""
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-        texts = plain.select("text_id", "text").join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
+        texts = plain.select("text_id", "text").join(bounded_broadcast(wanted), "text_id", "left_semi").dropDuplicates(["text_id"])
         return (pairs.join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
-                .filter(_similarity("text_a", "text_b") >= similarity).select("a", "b"))
+                .join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b"))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of texts that are similar enough."""
+        return with_texts(pairs).filter(_similarity("text_a", "text_b") >= similarity).select("a", "b")
 
     half = COORDINATES // 64
     differ = [F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i]) for i in range(2 * half)]
     changed = sum(F.bit_count(low.bitwiseOR(high)) for low, high in zip(differ, differ[half:]))
-    groups = components_of_buckets(members, links, changed, MOST_CHANGED).withColumnRenamed("node", "text_id")
+
+    def rest(members: DataFrame) -> DataFrame:
+        """The links (a, b) between texts around one centre that are in different components.
+
+        Where two texts differ from their centre tells exactly where they differ from each other. So each text is
+        read once for each of its centres, not once for each pair, and only links leave the join.
+        """
+        around = members.groupBy("node", "centre").agg(F.first("component").alias("component"), F.first("sketch").alias("sketch")).checkpoint()
+        compared = with_texts(around.select(F.col("node").alias("a"), F.col("centre").alias("b"))).select(
+            F.col("a").alias("node"), F.col("b").alias("centre"), _differences("text_a", "text_b").alias("to"))
+        known = around.join(compared, ["node", "centre"]).select("node", "centre", "component", "sketch", "to.*").checkpoint()
+        both = F.col("x.shingles") + F.col("y.shingles")
+        apart = (F.size("x.differing") + F.size("y.differing")
+                 - 2 * F.size(F.array_intersect("x.differing", "y.differing")))
+        return known.alias("x").join(known.alias("y"), (
+            (F.col("x.centre") == F.col("y.centre")) & (F.col("x.node") < F.col("y.node"))
+            & (F.col("x.component") != F.col("y.component")) & (changed <= MOST_CHANGED)
+            & ((both - apart) / (both + apart) >= similarity))).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+    groups = components_of_buckets(members, links, changed, MOST_CHANGED, rest).withColumnRenamed("node", "text_id")
     grouped = signed.select("key", "text_id").join(groups, "text_id", "left").withColumn(
         "component", F.coalesce("component", "text_id"))
     smallest = grouped.groupBy("component").agg(F.min("key").alias("class_id"))
@@ -174,10 +207,10 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """Keep the row with the smallest ``key`` of each duplicate class; all columns stay as they are."""
     classes = duplicate_classes(docs, key, text)
     first = F.min(F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), "text_id"))
-    kept = classes.groupBy("component").agg(first.alias("first")).select("first.key", "first.text_id")
-    # The input columns stay in one struct, where their names cannot clash.
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own"),
-                       F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("text_id"))
-    one = rows.join(kept, (rows["own"].eqNullSafe(kept["key"])) & (rows["text_id"] == kept["text_id"])).select(
-        "row", "own", rows["text_id"]).dropDuplicates(["own", "text_id"])
+    kept = classes.groupBy("component").agg(first.alias("first")).select(F.struct("first.key", "first.text_id").alias("id"))
+    # The input columns stay in one struct, where their names cannot clash. One column tells rows apart, nulls too,
+    # so the texts are shuffled once for the join and for the repeated rows.
+    rows = docs.select(F.struct("*").alias("row"), F.struct(
+        F.col(key).alias("key"), F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("text_id")).alias("id"))
+    one = rows.join(kept, "id", "left_semi").dropDuplicates(["id"])
     return one.select(*[F.col("row")[name].alias(name) for name in docs.columns])

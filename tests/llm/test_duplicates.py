@@ -67,6 +67,29 @@ def test_many_edited_copies_of_one_text_are_one_class(spark):
     assert {x.class_id for x in near_duplicates.duplicate_classes(frame).collect()} == {0}
 
 
+def test_texts_far_from_the_centre_of_a_large_group_are_linked_without_comparing_all_pairs(spark, monkeypatch):
+    """Pairs of equal texts but for one word, each pair too unlike the text that all were made from."""
+    r, text, seen = random.Random(11), words(78, 300), []
+    made = [" ".join(text)]
+    for _ in range(80):
+        places = range(r.randint(5, 30), 290, 35)
+        copy = [f"new{r.randint(0, 10**9)}" if i in places else w for i, w in enumerate(text)]
+        made += [" ".join(copy), edited(copy, [299])]
+    assert max(near_duplicates.jaccard(made[0], x) for x in made[1:]) < 0.8 <= near_duplicates.jaccard(made[1], made[2])
+
+    def counted(members, links, *others):
+        def counting(pairs):
+            seen.append(pairs.count())
+            return links(pairs)
+
+        return components_of_buckets(members, counting, *others)
+
+    monkeypatch.setattr(near_duplicates, "components_of_buckets", counted)
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert {x.doc_id: x.class_id for x in found} == {i: i - (i > 0 and i % 2 == 0) for i in range(161)}
+    assert sum(seen) < 161 * 5
+
+
 def test_repeated_rows_leave_one(spark):
     frame = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "other words")], "doc_id long, text string")
     assert sorted((r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(frame).collect()) == [(1, "a b c"), (2, "other words")]
