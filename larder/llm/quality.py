@@ -86,18 +86,23 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, bits: int
     return QualityModel(w[:-1].astype(np.float32), float(w[-1]))
 
 
-def train(rows: DataFrame, bits: int = BITS) -> QualityModel:
-    """Fit on the ``text`` and 0/1 ``label`` of a bounded set of rows."""
-
-    def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            buckets, offsets = zip(*(hashed_ngrams(t, bits) for t in blocks(batch["text"])))
-            bags = [np.unique(b[i:j], return_counts=True) for b, o in zip(buckets, offsets) for i, j in zip(o, o[1:])]
+def training_bags(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
+    """The buckets and shares of each ``text``, and its ``label``; a block of texts at a time, as bags take more memory than texts."""
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        for texts in blocks(batch["text"]):
+            buckets, offsets = hashed_ngrams(texts, bits)
+            bags = [np.unique(buckets[i:j], return_counts=True) for i, j in zip(offsets, offsets[1:])]
             yield pd.DataFrame({"buckets": [b.astype(np.int32) for b, _ in bags],
                                 "shares": [(n / max(1, n.sum())).astype(np.float32) for _, n in bags],
-                                "label": batch["label"]})
+                                "label": labels[:len(texts)]})
+            labels = labels[len(texts):]
 
-    return fit(*collect_examples(rows.mapInPandas(examples, "buckets array<int>, shares array<float>, label int")), bits)
+
+def train(rows: DataFrame, bits: int = BITS) -> QualityModel:
+    """Fit on the ``text`` and 0/1 ``label`` of a bounded set of rows."""
+    return fit(*collect_examples(rows.mapInPandas(
+        lambda batches: training_bags(batches, bits), "buckets array<int>, shares array<float>, label int")), bits)
 
 
 def quality_score(text: str | Column, model: QualityModel) -> Column:

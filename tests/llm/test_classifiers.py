@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from larder.llm import language, quality, toxicity
@@ -72,3 +73,10 @@ def test_equal_words_have_equal_hashes_anywhere():
 def test_null_keys_are_not_held_out(spark):
     rows = spark.createDataFrame([(None,), (1,)], "k long").select(held_out("k", 1, 0).alias("h")).collect()
     assert [r.h for r in rows] == [False, True]
+
+
+def test_quality_examples_are_made_from_a_block_of_texts_at_a_time():
+    texts = ["a b " * 300_000, None, "c", "d " * 600_000, "e"]
+    found = list(quality.training_bags(iter([pd.DataFrame({"text": texts, "label": [1, 0, 1, 0, 1]})]), quality.BITS))
+    assert [list(frame["label"]) for frame in found] == [[1], [0, 1, 0], [1]]
+    assert all(sum(shares) == pytest.approx(1, abs=1e-5) for frame in found for shares in frame["shares"] if len(shares))
