@@ -63,14 +63,16 @@ def simhash(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sizes = np.diff(offsets)
     if not len(sizes):
         return np.zeros((0, HASH_BITS), np.uint8)
-    lanes = _LANES[np.stack([mix(words + np.uint64(i)) for i in range(HASH_BITS // 64)], axis=1).view(np.uint8)]
     # Eight counters of one byte share a number, so a line is summed in parts of at most 255 words.
     parts = -(-sizes // 255)
     first = np.cumsum(parts) - parts
     starts = np.repeat(offsets[:-1], parts) + 255 * (np.arange(parts.sum()) - np.repeat(first, parts))
-    counts = np.add.reduceat(lanes, starts, axis=0).view(np.uint8)
-    votes = np.add.reduceat(counts, first, axis=0, dtype=np.int64)
-    return (2 * votes > sizes[:, None]).astype(np.uint8)
+    bits = np.empty((len(sizes), HASH_BITS), np.uint8)
+    for i in range(HASH_BITS // 64):  # one after another, as the votes take eight times the memory of the hashes
+        lanes = _LANES[mix(words + np.uint64(i)).view(np.uint8).reshape(-1, 8)]
+        counts = np.add.reduceat(lanes, starts, axis=0).view(np.uint8)
+        bits[:, 64 * i:64 * i + 64] = 2 * np.add.reduceat(counts, first, axis=0, dtype=np.int64) > sizes[:, None]
+    return bits
 
 
 def block_keys(bits: np.ndarray) -> np.ndarray:
@@ -169,13 +171,20 @@ def missing_links(node: np.ndarray, component: np.ndarray, lines: list[str], sim
 def edit_similarity(a: list, b: list) -> float:
     """1 minus the share of words to insert, delete or replace to turn one list into the other.
 
-    The columns of the edit table are single large integers, so a row costs a
-    few additions even for very long lines.
+    Words that both lists begin or end with need no edit, so only the part between
+    them is compared. The columns of the edit table are single large integers, so a
+    row costs a few additions even for very long lines.
     """
     if len(a) < len(b):
         a, b = b, a
+    longest, start, end = len(a), 0, 0
+    while start < len(b) and a[start] == b[start]:
+        start += 1
+    while end < len(b) - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    a, b = a[start:len(a) - end], b[start:len(b) - end]
     if not b:
-        return float(not a)
+        return 1 - len(a) / max(longest, 1)
     where: dict[object, int] = {}
     for i, word in enumerate(b):
         where[word] = where.get(word, 0) | 1 << i
@@ -188,7 +197,7 @@ def edit_similarity(a: list, b: list) -> float:
         distance += bool(rise & top) - bool(fall & top)
         rise, fall = (rise << 1 | 1) & full, fall << 1 & full
         up, down = fall | ~(zero | rise) & full, rise & zero
-    return 1 - distance / len(a)
+    return 1 - distance / longest
 
 
 @F.pandas_udf(T.DoubleType())
@@ -253,14 +262,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     plain.mapInArrow(occurrences, schema).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
     buckets = found.select(F.explode("blocks").alias("bucket"), F.col("line_id").alias("node"), "sketch")
-    candidates = (buckets.repartition("bucket").sortWithinPartitions("bucket", "node")
+    # One number that orders rows by bucket and node is sorted much faster than two columns.
+    order = F.shiftleft(F.col("bucket").cast("long"), 38) + F.shiftright("node", 26)
+    candidates = (buckets.repartition("bucket").sortWithinPartitions(order)
                   .mapInArrow(_candidates, "a long, b long, bucket int").checkpoint())
     pairs = candidates.filter("b is not null").select("a", "b").distinct().checkpoint()
 
     def texts(wanted: DataFrame) -> DataFrame:
         """One line for each line_id of ``wanted``."""
-        samples = (found.join(wanted, "line_id", "left_semi").groupBy("line_id")
-                   .agg(F.min(F.struct("row_id", "line_no")).alias("at")).select("line_id", "at.*"))
+        samples = (found.join(bounded_broadcast(wanted.checkpoint()), "line_id", "left_semi").groupBy("line_id")
+                   .agg(F.min(F.struct("row_id", "line_no")).alias("at")).select("line_id", "at.*").checkpoint())
         return (plain.join(bounded_broadcast(samples), "row_id")
                 .select("line_id", F.element_at(F.split("text", "\n", -1), F.col("line_no")).alias("line"))
                 .dropDuplicates(["line_id"]))
@@ -296,13 +307,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     if not more.isEmpty():
         groups = connected_components(groups.select("node", "component").union(more).toDF("a", "b"))
     groups = groups.select(F.col("node").alias("line_id"), F.col("component").alias("line_group"))
-    grouped = found.select("key", "row_id", "line_no", "line_id").join(groups, "line_id", "left").withColumn(
-        "line_group", F.coalesce("line_group", "line_id"))
-    place = F.struct("key", "row_id", "line_no")
-    firsts = (grouped.groupBy("line_group").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .filter(F.col("first") != F.col("last")).drop("last"))
-    return grouped.join(firsts, "line_group").filter(~place.eqNullSafe(F.col("first"))).select(
-        F.col("key").alias(key), "row_id", "line_no", "line_group")
+    # All lines are shuffled once, by line_id; only those with similar lines also meet by group.
+    every, place = found.select("key", "row_id", "line_no", "line_id").repartition("line_id"), F.struct("key", "row_id", "line_no")
+    firsts = every.groupBy("line_id").agg(F.min(place).alias("first"))
+    group_firsts = groups.join(firsts, "line_id").groupBy("line_group").agg(F.min("first").alias("group_first"))
+    return (every.join(firsts, "line_id").join(groups.join(group_firsts, "line_group"), "line_id", "left")
+            .filter(~place.eqNullSafe(F.coalesce("group_first", "first")))
+            .select(F.col("key").alias(key), "row_id", "line_no", F.coalesce("line_group", "line_id").alias("line_group")))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 """Near duplicates, repeated lines, benchmark overlaps and links, against brute force on small tables made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -205,6 +206,28 @@ def test_edit_similarity_matches_the_plain_table():
         assert lines.edit_similarity(a, b) == pytest.approx(want)
 
 
+def test_words_that_both_lines_begin_or_end_with_are_not_compared_again():
+    class Word(str):
+        looked_up = 0
+
+        def __hash__(self):
+            Word.looked_up += 1
+            return super().__hash__()
+
+    a, b = ([Word(w) for w in edited(words(5, 1000), places).split()] for places in ([], [400, 402]))
+    assert lines.edit_similarity(a, b) == pytest.approx(0.998)
+    assert Word.looked_up < 20
+
+
+def test_line_hashes_take_little_memory():
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, 100_000).astype(np.uint64)
+    tracemalloc.start()
+    bits = lines.simhash(hashes, np.arange(0, 100_001, 50))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert bits.shape == (2000, lines.HASH_BITS) and peak < 200 * len(hashes)
+
+
 def test_benchmark_items_are_found_despite_replaced_words(spark):
     items = [(i, " ".join(words(100 + i, 20 + i))) for i in range(20)] + [(90, None), (91, "")]
     docs = [(i, " ".join([*words(i, 30 + i), edited(words(100 + i, 20 + i), [9]), *words(50 + i, 25)])) for i in range(20)]
