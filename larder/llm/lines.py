@@ -31,6 +31,7 @@ HASH_BITS, BLOCKS, BLOCK_BITS = 256, 24, 20
 MOST_CHANGED = 14  # bits of the first 64 that may differ between similar lines
 _BLOCKS = np.stack([np.random.default_rng(seed).permutation(HASH_BITS)[:BLOCK_BITS] for seed in range(BLOCKS)])
 _LANES = np.array([sum((byte >> bit & 1) << 8 * bit for bit in range(8)) for byte in range(256)], np.uint64)  # a byte's bits, one to a byte
+SHARED = 25  # bits of a long line's id that repeat its sketch; a bucket's number has as many
 SLICE = 256  # rows of a bucket that are compared at once
 FEW_PAIRS = 4  # for each row of a slice; all of so few are compared by their words
 TILE = 2048  # about the most lines of one bucket that a task compares with as many others
@@ -123,6 +124,20 @@ def bucket_pairs(bucket: np.ndarray, node: np.ndarray, sketch: np.ndarray, cut:
     return node[a], node[b], bucket[again], node[again]
 
 
+def with_sketch(line_id: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """The ids with their last ``SHARED`` bits replaced by those of the sketch, so that a row with the sketch needs only the others."""
+    return line_id >> SHARED << SHARED | sketch & (1 << SHARED) - 1
+
+
+def _unpacked(batch):
+    """Rows (bucket, node, sketch) of rows (place, sketch): a place is the bucket's number and what the node has besides its sketch."""
+    import pyarrow as pa
+
+    place, sketch = (column.to_numpy() for column in batch.columns)
+    return pa.RecordBatch.from_arrays([pa.array((place >> 64 - SHARED).astype(np.int32)), pa.array(with_sketch(place << SHARED, sketch)),
+                                       batch.column(1)], names=["bucket", "node", "sketch"])
+
+
 def _candidates(batches: Iterator) -> Iterator:
     """``bucket_pairs`` of rows (bucket, node, sketch) in the order of bucket and node: pairs (a, b), and rows (a, bucket)."""
     import pyarrow as pa
@@ -227,7 +242,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema[key].dataType
     schema = T.StructType([T.StructField("key", kind), *T.StructType.fromDDL(
-        "row_id long, line_no int, line_id long, sketch long, blocks array<int>").fields])
+        "row_id long, line_no int, line_id long, node long, sketch long, blocks array<int>").fields])
     plain = docs.select(F.col(key).alias("key"), _row_id(key, text).alias("row_id"), F.coalesce(text, F.lit("")).alias("text"))
 
     def occurrences(batches: Iterator) -> Iterator:
@@ -245,42 +260,44 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
                 words, offsets = _chosen(words, offsets, used)
                 line_id, sizes = line_ids(words, offsets), np.diff(offsets)
                 new = np.zeros(len(used), bool)  # the hash goes with a line's first occurrence here
-                new[np.unique(line_id, return_index=True)[1]] = True
+                first, same = np.unique(line_id, return_index=True, return_inverse=True)[1:]
+                new[first] = True
                 new &= sizes >= least_fuzzy_words
                 bits = simhash(*distinct_words(*_chosen(words, offsets, np.flatnonzero(new))))
                 sketch = np.zeros(len(used), np.int64)
                 sketch[new] = np.packbits(bits[:, :64], axis=1).view(np.int64)[:, 0]
+                node = np.where(sizes >= least_fuzzy_words, with_sketch(line_id, sketch[first][same]), line_id)
                 ends = np.concatenate(([0], np.cumsum(new) * BLOCKS)).astype(np.int32)
                 source = pa.array(row[used] + at)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(source), batch.column(1).take(source), pa.array(number[used], pa.int32()),
-                     pa.array(line_id), pa.array(sketch), pa.ListArray.from_arrays(pa.array(ends), pa.array(block_keys(bits).ravel()))],
+                     pa.array(line_id), pa.array(node), pa.array(sketch), pa.ListArray.from_arrays(pa.array(ends), pa.array(block_keys(bits).ravel()))],
                     names=schema.names)
                 at += len(texts)
 
     path = output_dir(docs.sparkSession, "lines")
     plain.mapInArrow(occurrences, schema).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
-    buckets = found.select(F.explode("blocks").alias("bucket"), F.col("line_id").alias("node"), "sketch")
-    # One number that orders rows by bucket and node is sorted much faster than two columns.
-    order = F.shiftleft(F.col("bucket").cast("long"), 38) + F.shiftright("node", 26)
-    candidates = (buckets.repartition("bucket").sortWithinPartitions(order)
-                  .mapInArrow(_candidates, "a long, b long, bucket int").checkpoint())
+    # A row for each block of each line is most of what is shuffled, so bucket and line share one number.
+    buckets = found.select(F.explode("blocks").alias("bucket"), "node", "sketch").select(
+        F.shiftleft(F.col("bucket").cast("long"), 64 - SHARED).bitwiseOR(F.shiftrightunsigned("node", SHARED)).alias("place"), "sketch")
+    candidates = (buckets.repartition(F.shiftright("place", 64 - SHARED)).sortWithinPartitions("place")
+                  .mapInArrow(lambda batches: _candidates(map(_unpacked, batches)), "a long, b long, bucket int").checkpoint())
     pairs = candidates.filter("b is not null").select("a", "b").distinct().checkpoint()
 
     def texts(wanted: DataFrame) -> DataFrame:
-        """One line for each line_id of ``wanted``."""
-        samples = (found.join(bounded_broadcast(wanted.checkpoint()), "line_id", "left_semi").groupBy("line_id")
-                   .agg(F.min(F.struct("row_id", "line_no")).alias("at")).select("line_id", "at.*").checkpoint())
+        """One line for each node of ``wanted``."""
+        samples = (found.join(bounded_broadcast(wanted.checkpoint()), "node", "left_semi").groupBy("node")
+                   .agg(F.min(F.struct("row_id", "line_no")).alias("at")).select("node", "at.*").checkpoint())
         return (plain.join(bounded_broadcast(samples), "row_id")
-                .select("line_id", F.element_at(F.split("text", "\n", -1), F.col("line_no")).alias("line"))
-                .dropDuplicates(["line_id"]))
+                .select("node", F.element_at(F.split("text", "\n", -1), F.col("line_no")).alias("line"))
+                .dropDuplicates(["node"]))
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of lines that are similar enough."""
-        both = texts(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
-        return (pairs.join(both.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
-                .join(both.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
+        both = texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        return (pairs.join(both.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
+                .join(both.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
                 .filter(_similarity("line_a", "line_b") >= similarity - 1e-9).select("a", "b"))
 
     def rest(groups: DataFrame) -> DataFrame:
@@ -292,7 +309,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
                                                F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
                  .filter("low < high").select("bucket", "tiles"))
         unsettled = members.join(mixed, "bucket").withColumn("own", F.expr("pmod(node, tiles)")).checkpoint()
-        lines = texts(unsettled.select(F.col("node").alias("line_id")).distinct()).withColumnRenamed("line_id", "node")
+        lines = texts(unsettled.select("node").distinct())
         tiled = unsettled.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)"))).select(
             "bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "component")
 
@@ -306,12 +323,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     more = rest(groups)
     if not more.isEmpty():
         groups = connected_components(groups.select("node", "component").union(more).toDF("a", "b"))
-    groups = groups.select(F.col("node").alias("line_id"), F.col("component").alias("line_group"))
-    # All lines are shuffled once, by line_id; only those with similar lines also meet by group.
-    every, place = found.select("key", "row_id", "line_no", "line_id").repartition("line_id"), F.struct("key", "row_id", "line_no")
-    firsts = every.groupBy("line_id").agg(F.min(place).alias("first"))
-    group_firsts = groups.join(firsts, "line_id").groupBy("line_group").agg(F.min("first").alias("group_first"))
-    return (every.join(firsts, "line_id").join(groups.join(group_firsts, "line_group"), "line_id", "left")
+    # All lines are shuffled once, by node; only those with similar lines also meet by group.
+    every, place = found.select("key", "row_id", "line_no", "line_id", "node").repartition("node"), F.struct("key", "row_id", "line_no")
+    firsts = every.groupBy("node").agg(F.min(place).alias("first"), F.min("line_id").alias("least"))
+    group_firsts = groups.join(firsts, "node").groupBy("component").agg(F.min("first").alias("group_first"), F.min("least").alias("line_group"))
+    return (every.join(firsts, "node").join(groups.join(group_firsts, "component"), "node", "left")
             .filter(~place.eqNullSafe(F.coalesce("group_first", "first")))
             .select(F.col("key").alias(key), "row_id", "line_no", F.coalesce("line_group", "line_id").alias("line_group")))
 

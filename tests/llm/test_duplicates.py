@@ -219,6 +219,18 @@ def test_words_that_both_lines_begin_or_end_with_are_not_compared_again():
     assert Word.looked_up < 20
 
 
+def test_bucket_and_line_share_one_number():
+    r = np.random.default_rng(2)
+    sketch = r.integers(-1 << 63, 1 << 63, 500)
+    node, bucket = lines.with_sketch(r.integers(-1 << 63, 1 << 63, 500), sketch), r.integers(0, lines.BLOCKS << lines.BLOCK_BITS, 500)
+    place = bucket << 64 - lines.SHARED | (node.view(np.uint64) >> np.uint64(lines.SHARED)).view(np.int64)
+    order = np.argsort(place)
+    out = lines._unpacked(pa.record_batch([pa.array(place[order]), pa.array(sketch[order])], names=["place", "sketch"]))
+    assert out.column(1).to_pylist() == node[order].tolist() and out.column(2).to_pylist() == sketch[order].tolist()
+    found = out.column(0).to_numpy()
+    assert (np.diff(found) >= 0).all() and (found % (1 << lines.SHARED) == bucket[order]).all()
+
+
 def test_line_hashes_take_little_memory():
     hashes = np.random.default_rng(1).integers(0, 1 << 63, 100_000).astype(np.uint64)
     tracemalloc.start()
