restock_list: type and score each uploaded item once

Symptom: restock_list took 7457 CPU seconds a GB to list 477,376 of 900,000 uploaded items.
Evidence: two stages of 41 and 30 seconds both read all rows, one to find the bounds of the range partitioning and one to deal the rows out. In their plan, the filter on the risk had been rewritten as a filter on the raw cells with 60 number patterns, and the rule category and all other columns were carried along.
Fix: only the listed columns go into the list, a join with the two urgent risks takes the place of the filter, and the scored items stay on disk until their positions are stored.
Effect: at 1 GB of input CPU 1204 -> 531 s, shuffle 0.38 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.14 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 36 -> 38 MB; at 6 GB of input CPU 5720 -> 2149 s, shuffle 2.25 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.85 GB, longest task 159 -> 107 s, peak JVM execution memory of a task 71 -> 62 MB; with hot keys, at 1 GB of input CPU 1037 -> 508 s, shuffle 0.37 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.14 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 36 -> 38 MB.

@@ -8,6 +8,7 @@ aggregation and never collect rows to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -277,11 +278,18 @@ def restock_list(scored: DataFrame) -> DataFrame:
     upload and row. Positions come from ``global_positions`` (range
     partitioning), so no single task sorts the whole list.
     """
-    urgent = scored.filter(F.col("rule_risk").isin(PRIORITY)).withColumn(
-        "_risk_rank", _risk_rank(F.col("rule_risk"))
-    )
+    # One row per risk that needs action. A join keeps ``rule_risk`` a computed column; a filter on it
+    # would be rewritten as a filter on the raw cells, which parses each of them many times.
+    ranks = scored.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(risk).alias("rule_risk"), F.lit(RISK_ORDER[risk]).alias("_risk_rank")) for risk in PRIORITY])))
+    urgent = scored.join(F.broadcast(ranks), "rule_risk").select(*scored.columns, "_risk_rank")
+    # Range partitioning reads its input twice, to find the bounds and to deal out the rows. Kept on disk
+    # until the positions are stored, the items are scored once.
+    urgent = urgent.persist(StorageLevel.DISK_ONLY)
     order = [F.col("_risk_rank"), F.col("estimated_remaining_days"), F.col("upload_id"), F.col("row_no")]
-    return global_positions(urgent, order).drop("_risk_rank")
+    listed = global_positions(urgent, order).drop("_risk_rank")
+    urgent.unpersist()
+    return listed
 
 
 def dorm_priority_top(scored: DataFrame, top: int = 10) -> DataFrame:

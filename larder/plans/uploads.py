@@ -180,8 +180,8 @@ def rank_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restock_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item needing action, most urgent first, with its position."""
-    df = scoring.restock_list(rule_scored(spark, tables_dir, with_dorm=True))
-    return df.select("position", *UPLOAD_KEY, "dorm_code", "item_name", "rule_risk", "estimated_remaining_days")
+    columns = [*UPLOAD_KEY, "dorm_code", "item_name", "rule_risk", "estimated_remaining_days"]
+    return scoring.restock_list(rule_scored(spark, tables_dir, with_dorm=True).select(*columns)).select("position", *columns)
 
 
 def dorm_priority_top(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from larder.functions import lexicon as L
-from larder.operators import cleaning
+from larder.operators import cleaning, scoring
 from larder.plans import uploads
 
 
@@ -77,6 +77,26 @@ def test_report_is_sorted_most_urgent_first(spark, small):
     assert all(r["完整原因"].split("\n")[0] == r["原因摘要"] for r in report)
 
 
+def test_restock_list_reads_items_once_and_keeps_odd_rows(spark):
+    items = [(2, 1, L.RESTOCK, 5, "a"), (1, 1, L.RESTOCK, 5, None), (1, 2, L.DANGER, 9, "b"), (1, 3, L.DANGER, None, "c"),
+             (1, 4, L.OK, 1, "d"), (1, 5, None, 1, "e"), (1, 6, "?", 1, "f"), (3, 1, L.RESTOCK, 2, "g"), (3, 1, L.RESTOCK, 2, "g")]
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(item):
+        reads.add(1)
+        return item
+
+    scored = spark.createDataFrame(
+        spark.sparkContext.parallelize(items, 2).map(read),
+        "upload_id bigint, row_no int, rule_risk string, estimated_remaining_days int, note string")
+    listed = scoring.restock_list(scored)
+    assert listed.columns == [*scored.columns, "position"]
+    assert [r[:5] for r in sorted(listed.collect(), key=lambda r: r["position"])] == [
+        items[3], items[2], items[7], items[8], items[1], items[0]]
+    assert reads.value == len(items)
+    assert scoring.restock_list(scored.limit(0)).count() == 0
+
+
 def test_days_left_quantiles_within_rank_tolerance(spark, small):
     scored = uploads.rule_scored(spark, small)
     got = {r["rule_risk"]: r for r in uploads.approx_days_left_quantiles(spark, small).collect()}
