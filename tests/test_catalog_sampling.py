@@ -101,3 +101,17 @@ def test_stratified_split_matches_sql(spark, small):
 def test_the_profile_reads_the_catalog_once(spark, small, capsys):
     catalog_plan.profile_splits(spark, small).explain()
     assert capsys.readouterr().out.count("catalog_lines.parquet") == 1
+
+
+def test_only_lines_with_two_fields_and_a_title_are_parsed(spark):
+    # Made-up lines; the last two are not valid UTF-8.
+    lines = ["a,b,cd", " a , b ,c  d ", "a,b,c,d", "a,b,c", "a,b,\u3000c\t", "a,b,\U0001f600", "a,b,\U0001f600纸", "a,\u3000,cd", " ,b,cd",
+             "a,,cd", ",b,cd", "a,b", "a,b,", "", None, "a\n,\nb,c\n,", ",,,,", "a b,c d, , x", ",,ab,cd"]
+    raw = [None if x is None else x.encode() for x in lines] + [b"a,b,\xffc", b"\xff,b,cd"]
+    df = spark.createDataFrame([*enumerate(raw)], "line_id int, line binary")
+    parsed = catalog.parse_catalog_lines(df)
+    assert {r["line_id"]: (r["level2"], r["level3"], r["title"]) for r in parsed.collect()} == {
+        0: ("a", "b", "cd"), 1: ("a", "b", "c d"), 2: ("a", "b", "c,d"), 6: ("a", "b", "\U0001f600纸"), 15: ("a", "b", "c ,"),
+        17: ("a b", "c d", ", x")}
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
